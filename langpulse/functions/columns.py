@@ -72,6 +72,24 @@ def log_request_time(line: str | Column) -> Column:
     return parsed.cast("timestamp_ntz")
 
 
+def log_request_instant(line: str | Column) -> Column:
+    """Request time of a web-log line as a zone-aware instant (its stamp is UTC); null when unreadable.
+
+    Streaming watermarks need zone-aware timestamps; :func:`utc_wall_clock`
+    turns an instant back into the zone-less UTC time.
+    """
+    col = F.col(line) if isinstance(line, str) else line
+    stamp = F.regexp_extract(col, LOG_STAMP_PATTERN, 1)
+    text = F.concat(F.nullif(stamp, F.lit("")), F.lit(" +0000"))
+    return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
+
+
+def utc_wall_clock(instant: str | Column, session_zone: str) -> Column:
+    """The zone-less UTC date-time of an instant, whatever the session time zone."""
+    col = F.col(instant) if isinstance(instant, str) else instant
+    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), col.cast("timestamp_ntz"))
+
+
 def first_csv_field(line: str | Column) -> Column:
     """Text before the first comma, untrimmed."""
     col = F.col(line) if isinstance(line, str) else line

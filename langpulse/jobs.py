@@ -359,3 +359,165 @@ def account_ips(spark: SparkSession, root: str, out: str | None = None) -> DataF
     sinks.write_lines(weblog.account_ip_lines(per_user), f"{base}/analysis/account_ips")
     return per_user
 
+
+
+# Forks, trends, versions ---------------------------------------------------------------------
+
+def fork_roots(spark: SparkSession, root: str) -> DataFrame:
+    """Resolve every fork chain of the raw projects to its original project; forks and depth per root."""
+    from langpulse.operators.forks import fork_roots as resolve
+
+    return resolve(read_raw(spark, root, "projects"))
+
+
+def language_trend_fit(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N, origin_year: int = 2013) -> DataFrame:
+    """Least-squares trend of yearly new projects per listed language; intercept at ``origin_year``."""
+    from langpulse.operators.trend import linear_trend
+
+    projects = cleaned(spark, root, "projects")
+    per_year = repositories.num_projects(projects, lang.top_languages(projects, n))
+    fit = linear_trend(per_year, "language", "year", "num_projects", x_origin=origin_year)
+    return fit.withColumnRenamed("num_points", "num_years")
+
+
+def upsert_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Merge all raw post versions into the stored current-state table ``current/posts``.
+
+    The stored table is read, merged with the incoming versions by post id
+    (the greatest ``last_activity_date`` wins) and committed as a new snapshot;
+    merging the same input again yields the same rows.
+    """
+    from langpulse.operators.versions import VersionedTable, merge_versions
+    from langpulse.sources.schemas import RAW_SCHEMAS
+
+    table = VersionedTable(spark, f"{output_root(spark, root, out)}/current/posts", RAW_SCHEMAS["posts"])
+    merged = merge_versions(table.read(), read_raw(spark, root, "posts"), ["id"], "last_activity_date")
+    version = table.next_version()
+    table.write(merged, version)
+    return table.read()
+
+
+# Streaming ----------------------------------------------------------------------------------
+
+def _stream_out(spark: SparkSession, root: str, name: str, out: str | None) -> str:
+    return f"{output_root(spark, root, out)}/streams/{name}"
+
+
+def stream_clean_commits(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS):
+    """Clean the commit stream under ``root`` into ``streams/stream_clean_commits``."""
+    from langpulse.streaming import jobs as s
+
+    return s.stream_clean_commits(spark, s.raw_stream_path(root, "commits"),
+                                  _stream_out(spark, root, "stream_clean_commits", out), years)
+
+
+def stream_num_commits(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
+                       n: int = DEFAULT_TOP_N):
+    from langpulse.streaming import jobs as s
+
+    return s.stream_num_commits(spark, s.raw_stream_path(root, "commits"), read_raw(spark, root, "projects"),
+                                _stream_out(spark, root, "stream_num_commits", out), years, n)
+
+
+def stream_requests_per_user(spark: SparkSession, root: str, out: str | None = None):
+    from langpulse.streaming import jobs as s
+
+    return s.stream_requests_per_user(spark, s.raw_stream_path(root, "weblog"),
+                                      _stream_out(spark, root, "stream_requests_per_user", out))
+
+
+def stream_requests_per_hour(spark: SparkSession, root: str, out: str | None = None):
+    from langpulse.streaming import jobs as s
+
+    return s.stream_requests_per_hour(spark, s.raw_stream_path(root, "weblog"),
+                                      _stream_out(spark, root, "stream_requests_per_hour", out))
+
+
+def stream_qa_metrics(spark: SparkSession, root: str, out: str | None = None, n: int = DEFAULT_TOP_N):
+    from langpulse.streaming import jobs as s
+
+    return s.stream_qa_metrics(spark, s.raw_stream_path(root, "posts"), read_raw(spark, root, "projects"),
+                               _stream_out(spark, root, "stream_qa_metrics", out), n)
+
+
+def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None):
+    from langpulse.streaming import jobs as s
+
+    return s.stream_upsert_posts(spark, s.raw_stream_path(root, "posts"),
+                                 _stream_out(spark, root, "stream_upsert_posts", out))
+
+
+def unanswered_question_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Train the unanswered-question model on the raw posts, save it, and report train and held-out scores."""
+    from langpulse.plans import model
+
+    examples = model.question_examples(read_raw(spark, root, "posts"))
+    fitted = model.train_unanswered_model(examples)
+    fitted.write().overwrite().save(f"{output_root(spark, root, out)}/models/unanswered_question")
+    return model.evaluate(fitted, examples)
+
+
+# Full refresh --------------------------------------------------------------------------------
+
+def refresh_all_reports(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
+                        n: int = DEFAULT_TOP_N, resume: bool = True) -> DataFrame:
+    """Run raw files to reports in stages, each reading only what earlier stages wrote.
+
+    Stages: clean the eight repository tables; write the language list; clean
+    posts; profile every cleaned table; write the five single-metric reports,
+    the repository panel and the Q&A panel. With ``resume``, a stage whose
+    output is already committed is skipped, so a rerun after a stop redoes only
+    unfinished stages; once a stage is redone, every later stage is redone too.
+    Returns one row per written report with its row count.
+    """
+    base = output_root(spark, root, out)
+    redo = not resume
+
+    def stage(path: str, build) -> None:
+        nonlocal redo
+        if redo or not sinks.is_complete(spark, path):
+            build(path)
+            redo = True
+
+    for table in REPOSITORY_TABLES:
+        stage(f"{base}/cleaned/{table}",
+              lambda p, t=table: sinks.write_table(cleaned(spark, root, t, years), p))
+    zone = {t: spark.read.parquet(f"{base}/cleaned/{t}") for t in REPOSITORY_TABLES}
+
+    stage(f"{base}/analysis/languages", lambda p: sinks.write_lines(
+        lang.top_languages(zone["projects"], n).select(F.col("language").alias("value")), p))
+    languages = read_language_list(spark, f"{base}/analysis/languages")
+
+    stage(f"{base}/cleaned/posts", lambda p: sinks.write_table(
+        cleaning.clean_posts(read_raw(spark, root, "posts"), languages), p))
+    posts = spark.read.parquet(f"{base}/cleaned/posts")
+
+    reports = {"languages": f"{base}/analysis/languages"}
+    for table in REPOSITORY_TABLES:
+        path = f"{base}/stats/profile_{table}"
+        stage(path, lambda p, t=table: sinks.write_report(profiling.profile_columns(zone[t]), p))
+        reports[f"profile_{table}"] = path
+    stage(f"{base}/stats/profile_posts", lambda p: sinks.write_report(
+        profiling.profile_columns(posts, list(profiling.POSTS_PROFILED)), p))
+    reports["profile_posts"] = f"{base}/stats/profile_posts"
+
+    metrics = repositories.all_metrics(zone, languages)
+    for name, _ in repositories.METRIC_COLUMNS:
+        stage(f"{base}/analysis/{name}",
+              lambda p, m=name: sinks.write_report(metrics[m], p, _largest_first(m)))
+        reports[name] = f"{base}/analysis/{name}"
+    stage(f"{base}/analysis/repository_metrics", lambda p: sinks.write_report(
+        repositories.repository_panel(read_metric_reports(spark, f"{base}/analysis")), p, ["year", "language"]))
+    reports["repository_metrics"] = f"{base}/analysis/repository_metrics"
+    stage(f"{base}/analysis/qa_metrics", lambda p: sinks.write_report(
+        questions.qa_panel(posts), p, ["year", "language"]))
+    reports["qa_metrics"] = f"{base}/analysis/qa_metrics"
+
+    counts = []
+    for report, path in reports.items():
+        if report == "languages":
+            rows = spark.read.text(path)
+        else:
+            rows = spark.read.option("header", "true").csv(path)
+        counts.append(rows.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(report).alias("report"), "num_rows"))
+    return reduce(DataFrame.unionByName, counts)
