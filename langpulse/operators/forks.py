@@ -53,3 +53,19 @@ def fork_roots(projects: DataFrame, max_rounds: int = 64) -> DataFrame:
     forks = roots.where(F.col("id") != F.col("root_id"))
     return forks.groupBy("root_id").agg(
         F.count(F.lit(1)).alias("num_forks"), F.max("depth").cast("int").alias("max_depth"))
+
+
+# Reference SQL (DuckDB) over the raw projects table, for tests -----------------------------
+
+FORK_ROOTS_SQL = """
+WITH RECURSIVE
+nodes AS (
+  SELECT p.id, q.id AS parent FROM projects p LEFT JOIN projects q ON p.forked_from = q.id
+  WHERE p.id IS NOT NULL),
+walk(id, cur, depth) AS (
+  SELECT id, id, 0 FROM nodes
+  UNION ALL
+  SELECT w.id, n.parent, w.depth + 1 FROM walk w JOIN nodes n ON n.id = w.cur WHERE n.parent IS NOT NULL),
+ends AS (SELECT id, arg_max(cur, depth) AS root_id, max(depth) AS depth FROM walk GROUP BY id)
+SELECT root_id, count(*) AS num_forks, CAST(max(depth) AS INT) AS max_depth
+FROM ends WHERE id <> root_id GROUP BY root_id"""

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from langpulse.operators.cleaning import with_cleaned_sql
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -87,3 +88,62 @@ def profile_columns(df: DataFrame, cols: list[str] | None = None,
 
 POSTS_PROFILED = ("answer_count", "post_id", "owner_id", "post_type", "score", "language", "year")
 """Cleaned post columns that are profiled; the two timestamps are not."""
+
+
+# Reference SQL (DuckDB), for tests ----------------------------------------------------------
+
+def profile_sql(source: str, columns: list[tuple[str, str]]) -> str:
+    """SQL profiling ``columns`` (name, Spark type class name) of the relation ``source``."""
+    parts = []
+    for name, dtype in columns:
+        c = f'"{name}"'
+        nulls = f"{c} IS NULL OR isnan({c})" if dtype in ("DoubleType", "FloatType") else f"{c} IS NULL"
+        if dtype == "StringType":
+            spaces, blanks = f"count(*) FILTER (WHERE {c} = ' ')", f"count(*) FILTER (WHERE {c} = '')"
+            lo, hi = f"min(length({c}))", f"max(length({c}))"
+        else:
+            spaces = blanks = "0"
+            integral = dtype in ("ByteType", "ShortType", "IntegerType", "LongType")
+            lo, hi = (f"min({c})", f"max({c})") if integral else ("NULL", "NULL")
+        parts.append(
+            f"SELECT '{name}' AS col_name, '{dtype}' AS data_type, count(*) AS num_rows, "
+            f"count(*) FILTER (WHERE {nulls}) AS num_nulls, CAST({spaces} AS BIGINT) AS num_spaces, "
+            f"CAST({blanks} AS BIGINT) AS num_blanks, "
+            f"count(*) - count(*) FILTER (WHERE {nulls}) - {spaces} - {blanks} AS count, "
+            f"CAST({lo} AS BIGINT) AS min, CAST({hi} AS BIGINT) AS max, "
+            f"count(DISTINCT {c}) AS num_distinct FROM {source}")
+    return "\nUNION ALL\n".join(parts)
+
+
+RAW_USERS_PROFILE_SQL = profile_sql("users", [
+    ("id", "LongType"), ("login", "StringType"), ("name", "StringType"), ("created_at", "TimestampNTZType"),
+    ("type", "StringType"), ("fake", "ShortType"), ("deleted", "ShortType"), ("long", "DoubleType"),
+    ("lat", "DoubleType"), ("country_code", "StringType"), ("company", "StringType"), ("state", "StringType"),
+    ("city", "StringType"),
+])
+
+CLEANED_PROFILE_COLUMNS = {
+    "users": [("user_id", "LongType"), ("year", "IntegerType")],
+    "projects": [("project_id", "LongType"), ("owner_id", "LongType"), ("language", "StringType"),
+                 ("year", "IntegerType")],
+    "project_languages": [("project_id", "LongType"), ("language", "StringType"), ("year", "IntegerType")],
+    "commits": [("commit_id", "LongType"), ("author_id", "LongType"), ("committer_id", "LongType"),
+                ("project_id", "LongType"), ("year", "IntegerType")],
+    "pull_requests": [("pr_id", "LongType"), ("head_project_id", "LongType"), ("project_id", "LongType"),
+                      ("head_commit_id", "LongType"), ("base_commit_id", "LongType"), ("pr_number", "LongType")],
+    "pull_request_history": [("event_id", "LongType"), ("pr_id", "LongType"), ("action", "StringType"),
+                             ("actor_id", "LongType"), ("year", "IntegerType")],
+    "issues": [("issue_id", "LongType"), ("project_id", "LongType"), ("issue_number", "LongType"),
+               ("year", "IntegerType")],
+    "issue_events": [("event_id", "LongType"), ("issue_id", "LongType"), ("action", "StringType"),
+                     ("year", "IntegerType")],
+}
+
+PROFILE_REPOSITORY_TABLES_SQL = with_cleaned_sql("\nUNION ALL\n".join(
+    f"SELECT '{t}' AS table_name, * FROM ({profile_sql(f'cl_{t}', cols)})"
+    for t, cols in CLEANED_PROFILE_COLUMNS.items()))
+
+PROFILE_POSTS_SQL = with_cleaned_sql(profile_sql("cl_posts", [
+    ("answer_count", "LongType"), ("post_id", "LongType"), ("owner_id", "LongType"), ("post_type", "LongType"),
+    ("score", "LongType"), ("language", "StringType"), ("year", "IntegerType"),
+]))

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langpulse.operators.cleaning import with_cleaned_sql
+
 
 def linear_trend(df: DataFrame, group: str, x: str, y: str, x_origin: float = 0.0,
                  min_points: int = 2) -> DataFrame:
@@ -25,3 +27,17 @@ def linear_trend(df: DataFrame, group: str, x: str, y: str, x_origin: float = 0.
     )
     r2 = F.when(F.col("__vy") > 0, F.col("__r2"))
     return fit.where(F.col("__nx") >= min_points).select(group, "num_points", "slope", "intercept", r2.alias("r2"))
+
+
+# Reference SQL (DuckDB) for the yearly new-project trend of listed languages, for tests -------
+
+LANGUAGE_TREND_FIT_SQL_BODY = """
+SELECT language, CAST(count(*) AS INT) AS num_years,
+       regr_slope(num_projects, year - 2013) AS slope,
+       regr_intercept(num_projects, year - 2013) AS intercept,
+       CASE WHEN var_pop(num_projects) > 0 THEN regr_r2(num_projects, year - 2013) END AS r2
+FROM (SELECT year, language, count(*) AS num_projects FROM cl_projects
+      WHERE language IN (SELECT language FROM top_langs) GROUP BY year, language)
+GROUP BY language HAVING count(DISTINCT year) >= 2"""
+
+LANGUAGE_TREND_FIT_SQL = with_cleaned_sql(LANGUAGE_TREND_FIT_SQL_BODY)

@@ -82,3 +82,13 @@ class VersionedTable:
     def next_version(self) -> int:
         latest = self.latest_version()
         return 0 if latest is None else latest + 1
+
+
+# Reference SQL (DuckDB) over the raw posts table, for tests --------------------------------
+
+UPSERT_POSTS_SQL = """
+SELECT DISTINCT * FROM posts p
+WHERE last_activity_date = (SELECT max(last_activity_date) FROM posts q WHERE q.id = p.id)"""
+
+STREAM_UPSERT_POSTS_SQL = """
+SELECT id, post_type_id, score, answer_count, last_activity_date, tags, body FROM (""" + UPSERT_POSTS_SQL + ")"

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from langpulse.operators.cleaning import with_cleaned_sql
 from langpulse.plans.languages import listed_projects
+from langpulse.plans.questions import QA_PANEL_CTE
 
 METRIC_COLUMNS = (
     ("num_projects", "num_projects"),
@@ -265,3 +266,17 @@ COMMIT_YEAR_HISTOGRAM_SQL = """
 SELECT CAST(year(created_at) AS INT) AS year, count(*) AS num_commits,
        CASE WHEN created_at IS NULL THEN NULL ELSE year(created_at) BETWEEN 2007 AND 2019 END AS in_range
 FROM commits GROUP BY 1, 3"""
+
+LANGUAGE_PANEL_SQL = with_cleaned_sql("""
+SELECT year, language, r.num_projects, r.num_commits, r.num_users, r.num_pull_req, r.num_pending_issues,
+       qa.so_num_questions, qa.so_num_answers, qa.so_num_users, qa.so_total_score, qa.so_unanswered_questions,
+       qa.so_avg_response_time
+FROM repo r FULL OUTER JOIN qa USING (year, language)""",
+    *METRIC_CTES,
+    """k AS (SELECT year, language FROM m1 UNION SELECT year, language FROM m2 UNION SELECT year, language FROM m3
+      UNION SELECT year, language FROM m4 UNION SELECT year, language FROM m5)""",
+    """repo AS (SELECT k.year, k.language, m1.v AS num_projects, m2.v AS num_commits, m3.v AS num_users,
+       m4.v AS num_pull_req, m5.v AS num_pending_issues
+FROM k LEFT JOIN m1 USING (year, language) LEFT JOIN m2 USING (year, language)
+LEFT JOIN m3 USING (year, language) LEFT JOIN m4 USING (year, language) LEFT JOIN m5 USING (year, language))""",
+    QA_PANEL_CTE)

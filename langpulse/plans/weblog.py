@@ -84,3 +84,11 @@ FROM (SELECT string_split(line, ' ')[1] AS ip, string_split(line, ' ')[3] AS use
       FROM weblog WHERE len(string_split(line, ' ')) >= 3)
 WHERE user_id IN (SELECT split_part(line, ',', 1) FROM accounts)
 GROUP BY user_id"""
+
+REQUESTS_PER_HOUR_SQL = r"""
+SELECT CAST(date_trunc('hour', ts) AS TIMESTAMP) AS hour_start, user_id, count(*) AS num_requests
+FROM (SELECT try_strptime(regexp_extract(line, '\[(\d{2}/[A-Za-z]{3}/\d{4}:\d{2}:\d{2}:\d{2}) \+0000\]', 1),
+                          '%d/%b/%Y:%H:%M:%S') AS ts,
+             string_split(line, ' ')[3] AS user_id
+      FROM weblog WHERE len(string_split(line, ' ')) >= 3)
+WHERE ts IS NOT NULL GROUP BY 1, 2"""
