@@ -154,9 +154,9 @@ def profile_raw_users(spark: SparkSession, root: str) -> DataFrame:
     return profiling.profile_columns(read_raw(spark, root, "users"))
 
 
-def approx_profile(spark: SparkSession, root: str, rsd: float = 0.01) -> DataFrame:
-    """Profile the raw commits with HyperLogLog++ distinct counts."""
-    return profiling.profile_columns(read_raw(spark, root, "commits"), approx_rsd=rsd)
+def approx_profile(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
+    """Profile the raw commits with sketch-estimated distinct counts."""
+    return profiling.profile_columns(read_raw(spark, root, "commits"), approx_lg_k=lg_k)
 
 
 # Repository metrics -------------------------------------------------------------------------

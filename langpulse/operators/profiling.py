@@ -30,7 +30,18 @@ _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FLOATING = (FloatType, DoubleType)
 
 
-def _column_stats(name: str, dtype: DataType, approx_rsd: float | None) -> list[Column]:
+def _sketch_input(c: Column, dtype: DataType) -> Column:
+    """A value the HLL sketch accepts (integers and strings as they are, other types as text)."""
+    if isinstance(dtype, (StringType, IntegerType, LongType)):
+        return c
+    if isinstance(dtype, (ByteType, ShortType)):
+        return c.cast("bigint")
+    if isinstance(dtype, _FLOATING):
+        return F.when(c == 0, F.lit(0.0)).otherwise(c).cast("string")
+    return c.cast("string")
+
+
+def _column_stats(name: str, dtype: DataType, approx_lg_k: int | None) -> list[Column]:
     """Aggregate expressions for one column: nulls, spaces, blanks, min, max, distinct."""
     c = F.col(name)
     missing = c.isNull() | F.isnan(c) if isinstance(dtype, _FLOATING) else c.isNull()
@@ -43,28 +54,30 @@ def _column_stats(name: str, dtype: DataType, approx_rsd: float | None) -> list[
             lo, hi = F.min(c).cast("bigint"), F.max(c).cast("bigint")
         else:
             lo = hi = F.lit(None).cast("bigint")
-    if approx_rsd is None:
+    if approx_lg_k is None:
         distinct = F.count_distinct(c)
     else:
-        distinct = F.approx_count_distinct(c, approx_rsd)
+        distinct = F.hll_sketch_estimate(F.hll_sketch_agg(_sketch_input(c, dtype), approx_lg_k))
     return [F.count_if(missing), spaces, blanks, lo, hi, distinct]
 
 
 def profile_columns(df: DataFrame, cols: list[str] | None = None,
-                    approx_rsd: float | None = None) -> DataFrame:
+                    approx_lg_k: int | None = None) -> DataFrame:
     """Profile ``cols`` of ``df`` (all columns by default), one output row per column, in order.
 
     ``num_nulls`` counts nulls and, for floating columns, NaN; ``num_spaces`` and
     ``num_blanks`` count strings equal to one space and to the empty string;
     ``min``/``max`` are lengths for strings, values for integers and null for
-    other types; ``num_distinct`` counts distinct non-null values, exactly, or by
-    HyperLogLog++ with relative error ``approx_rsd`` when given.
+    other types; ``num_distinct`` counts distinct non-null values, exactly, or,
+    when ``approx_lg_k`` is given, estimated by a mergeable HLL sketch of
+    ``2**approx_lg_k`` buckets (relative standard error about ``1.04/sqrt(2**k)``),
+    whose size does not grow with the data.
     """
     cols = list(cols or df.columns)
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, name in enumerate(cols):
-        for j, expr in enumerate(_column_stats(name, types[name], approx_rsd)):
+        for j, expr in enumerate(_column_stats(name, types[name], approx_lg_k)):
             aggs.append(expr.alias(f"__{i}_{j}"))
     one_row = df.select(*cols).agg(*aggs)
     structs = []

@@ -42,7 +42,7 @@ def question_examples(raw_posts: DataFrame) -> DataFrame:
     )
 
 
-def unanswered_pipeline(num_tag_features: int = 1 << 18, max_iter: int = 50) -> Pipeline:
+def unanswered_pipeline(num_tag_features: int = 1 << 16, max_iter: int = 20) -> Pipeline:
     return Pipeline(stages=[
         HashingTF(inputCol="tag_list", outputCol="tag_vec", numFeatures=num_tag_features),
         StringIndexer(inputCol="year_text", outputCol="year_idx", handleInvalid="keep"),

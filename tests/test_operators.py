@@ -49,3 +49,54 @@ def test_linear_trend(spark):
     assert set(got) == {"a", "c"}
     assert got["a"].slope == pytest.approx(2.0) and got["a"].intercept == pytest.approx(3.0)
     assert got["a"].r2 == pytest.approx(1.0) and got["c"].r2 is None and got["c"].num_points == 2
+
+
+def test_approximate_profile_within_bounds(spark, sf001):
+    from langpulse import jobs
+    from langpulse.operators.profiling import profile_columns
+    from langpulse.sources.raw import read_raw
+
+    approx = {r.col_name: r for r in jobs.approx_profile(spark, sf001).collect()}
+    exact = {r.col_name: r for r in profile_columns(read_raw(spark, sf001, "commits")).collect()}
+    assert set(approx) == set(exact)
+    for name, e in exact.items():
+        a = approx[name]
+        assert (a.num_rows, a.num_nulls, a["min"], a["max"]) == (e.num_rows, e.num_nulls, e["min"], e["max"])
+        tolerance = 1 if e.num_distinct <= 100 else 0.08 * e.num_distinct
+        assert abs(a.num_distinct - e.num_distinct) <= tolerance, name
+
+
+def test_approximate_user_counts_within_bounds(spark, sf001):
+    from langpulse import jobs
+
+    approx = {(r.year, r.language): r.num_users_est for r in jobs.approx_num_users(spark, sf001).collect()}
+    exact = {(r.year, r.language): r.num_users for r in jobs.num_users(spark, sf001, out=None).collect()}
+    assert set(approx) == set(exact)
+    for key, e in exact.items():
+        assert abs(approx[key] - e) <= (1 if e <= 100 else 0.08 * e), key
+    so_approx = {(r.year, r.language): r.so_num_users_est for r in jobs.approx_so_num_users(spark, sf001).collect()}
+    so_exact = {(r.year, r.language): r.so_num_users for r in jobs.so_num_users(spark, sf001).collect()}
+    assert set(so_approx) == set(so_exact)
+    for key, e in so_exact.items():
+        assert abs(so_approx[key] - e) <= (1 if e <= 100 else 0.08 * e), key
+
+
+def test_response_time_quantiles_rank_bounds(spark, sf001):
+    from pyspark.sql import functions as F
+
+    from langpulse import jobs
+    from langpulse.plans.questions import response_days
+
+    got = {r.language: r for r in jobs.response_time_quantiles(spark, sf001).collect()}
+    posts = jobs.cleaned_posts(spark, sf001).where(F.col("created_at").isNotNull() & F.col("closed_at").isNotNull())
+    values = {}
+    for r in posts.select("language", response_days().alias("d")).collect():
+        values.setdefault(r.language, []).append(r.d)
+    assert set(got) == set(values)
+    for lang, ds in values.items():
+        ds.sort()
+        n = len(ds)
+        assert got[lang].num_closed == n
+        for q, v in ((0.5, got[lang].p50_days), (0.9, got[lang].p90_days)):
+            ranks = [i for i, d in enumerate(ds) if d == v]
+            assert ranks and min(abs(i - q * n) for i in ranks + [ranks[-1] + 1]) <= max(1, 0.01 * n), lang
