@@ -157,10 +157,19 @@ def keep_condition(spec: CleaningSpec, years: tuple[int, int] = DEFAULT_YEARS) -
         cond = cond & (F.col("language") != "") & ~F.col("language").contains(NULL_MARKER)
     if spec.year_range:
         lo, hi = years
-        cond = cond & _year().between(lo, hi)
+        cond = cond & _year().between(lo, hi) & year_bounds("created_at", years)
     return cond
 
 
+def year_bounds(ts: str, years: tuple[int, int]) -> Column:
+    """``lo-01-01 <= ts < (hi+1)-01-01`` on the raw timestamp: the year range as a predicate the
+    Parquet scan can push down and use to skip row groups."""
+    lo, hi = years
+    start = F.lit(f"{lo:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    end = F.lit(f"{hi + 1:04d}-01-01 00:00:00").cast("timestamp_ntz")
+    return (F.col(ts) >= start) & (F.col(ts) < end)
+
+
 def clean_table(raw: DataFrame, table: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
     """Clean one raw repository table: filter by its rules, then derive and rename its columns."""
     spec = cleaning_specs()[table]
