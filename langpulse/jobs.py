@@ -20,6 +20,7 @@ the lineage of the plan that produced it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -27,15 +28,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
-from langpulse.operators import cleaning, profiling
+from langpulse.operators import cleaning, forks, profiling, trend, versions
 from langpulse.plans import languages as lang
-from langpulse.plans import quality, questions, repositories, weblog
+from langpulse.plans import model, quality, questions, repositories, weblog
 from langpulse.sources import sinks
 from langpulse.sources.raw import read_raw
-from langpulse.sources.schemas import ALL_RAW_TABLES, REPOSITORY_TABLES, metric_schema
+from langpulse.sources.dumpcsv import read_metric_csv
+from langpulse.sources.schemas import ALL_RAW_TABLES, RAW_SCHEMAS, REPOSITORY_TABLES
+from langpulse.streaming import jobs as streams
 
 Years = tuple[int, int]
 
+PROFILE_SCHEMA = (
+    "col_name string, data_type string, num_rows bigint, num_nulls bigint, num_spaces bigint, "
+    "num_blanks bigint, count bigint, min bigint, max bigint, num_distinct bigint"
+)
+
 
 def output_root(spark: SparkSession, root: str, out: str | None = None) -> str:
     return (out or sinks.default_output_root(spark, root)).rstrip("/")
@@ -105,12 +113,12 @@ def clean_repository_dump(spark: SparkSession, root: str, out: str | None = None
                           years: Years = DEFAULT_YEARS) -> DataFrame:
     """Clean all eight repository tables and report rows read and kept per table."""
     base = output_root(spark, root, out)
-    counts = []
-    for table in REPOSITORY_TABLES:
-        raw = read_raw(spark, root, table)
-        sinks.write_table(cleaning.clean_table(raw, table, years), f"{base}/cleaned/{table}")
-        counts.append(quality.cleaning_counts(raw, table, years))
-    return _table(spark, reduce(DataFrame.unionByName, counts).coalesce(1), f"{base}/stats/cleaning_counts")
+    raws = {t: read_raw(spark, root, t) for t in REPOSITORY_TABLES}
+    sinks.run_concurrently([
+        (lambda t=t: sinks.write_table(cleaning.clean_table(raws[t], t, years), f"{base}/cleaned/{t}"))
+        for t in REPOSITORY_TABLES])
+    counts = reduce(DataFrame.unionByName, [quality.cleaning_counts(raws[t], t, years) for t in REPOSITORY_TABLES])
+    return _table(spark, counts.coalesce(1), f"{base}/stats/cleaning_counts")
 
 
 REJECTABLE_TABLES = ("projects", "commits", "pull_requests", "pull_request_history", "issues", "issue_events")
@@ -119,12 +127,12 @@ REJECTABLE_TABLES = ("projects", "commits", "pull_requests", "pull_request_histo
 def rejected_rows(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Quarantine the raw rows cleaning removes, with their reason, and count them per table and reason."""
     base = output_root(spark, root, out)
-    counts = []
-    for table in REJECTABLE_TABLES:
-        path = f"{base}/quarantine/{table}"
-        sinks.write_table(cleaning.rejected_rows(read_raw(spark, root, table), table, years), path)
-        counts.append(spark.read.parquet(path).groupBy("reason").agg(F.count(F.lit(1)).alias("num_rows"))
-                      .select(F.lit(table).alias("table_name"), "reason", "num_rows"))
+    sinks.run_concurrently([
+        (lambda t=t: sinks.write_table(cleaning.rejected_rows(read_raw(spark, root, t), t, years),
+                                       f"{base}/quarantine/{t}"))
+        for t in REJECTABLE_TABLES])
+    counts = [spark.read.parquet(f"{base}/quarantine/{t}").groupBy("reason").agg(F.count(F.lit(1)).alias("num_rows"))
+              .select(F.lit(t).alias("table_name"), "reason", "num_rows") for t in REJECTABLE_TABLES]
     return reduce(DataFrame.unionByName, counts)
 
 
@@ -134,11 +142,12 @@ def profile_repository_tables(spark: SparkSession, root: str, out: str | None =
                               years: Years = DEFAULT_YEARS) -> DataFrame:
     """Profile every cleaned column of the eight repository tables; one report per table."""
     base = output_root(spark, root, out)
-    frames = []
-    for table in REPOSITORY_TABLES:
-        prof = _report(spark, profiling.profile_columns(cleaned(spark, root, table, years)),
-                       f"{base}/stats/profile_{table}")
-        frames.append(prof.select(F.lit(table).alias("table_name"), "*"))
+    sinks.run_concurrently([
+        (lambda t=t: sinks.write_report(profiling.profile_columns(cleaned(spark, root, t, years)),
+                                        f"{base}/stats/profile_{t}"))
+        for t in REPOSITORY_TABLES])
+    frames = [sinks.read_report(spark, f"{base}/stats/profile_{t}", PROFILE_SCHEMA).select(
+        F.lit(t).alias("table_name"), "*") for t in REPOSITORY_TABLES]
     return reduce(DataFrame.unionByName, frames)
 
 
@@ -211,18 +220,16 @@ PANEL_SCHEMA_ORDER = ["year", "language"] + [c for _, c in repositories.METRIC_C
 
 def write_metric_reports(spark: SparkSession, tables: dict[str, DataFrame], languages: DataFrame,
                          analysis: str) -> None:
-    """Write the five single-metric reports under ``analysis``."""
-    for name, metric in repositories.all_metrics(tables, languages).items():
-        sinks.write_report(metric, f"{analysis}/{name}", _largest_first(name))
+    """Write the five single-metric reports under ``analysis``, as concurrent jobs."""
+    metrics = repositories.all_metrics(tables, languages)
+    sinks.run_concurrently([
+        (lambda name=name: sinks.write_report(metrics[name], f"{analysis}/{name}", _largest_first(name)))
+        for name in metrics])
 
 
 def read_metric_reports(spark: SparkSession, analysis: str) -> dict[str, DataFrame]:
     """Read the five single-metric reports back by position, dropping rows with a null field."""
-    frames = {}
-    for name, _ in repositories.METRIC_COLUMNS:
-        report = sinks.read_report(spark, f"{analysis}/{name}", metric_schema(name))
-        frames[name] = report.dropna()
-    return frames
+    return {name: read_metric_csv(spark, f"{analysis}/{name}", name) for name, _ in repositories.METRIC_COLUMNS}
 
 
 def merge_metric_reports(spark: SparkSession, root: str, out: str | None = None,
@@ -365,18 +372,14 @@ def account_ips(spark: SparkSession, root: str, out: str | None = None) -> DataF
 
 def fork_roots(spark: SparkSession, root: str) -> DataFrame:
     """Resolve every fork chain of the raw projects to its original project; forks and depth per root."""
-    from langpulse.operators.forks import fork_roots as resolve
-
-    return resolve(read_raw(spark, root, "projects"))
+    return forks.fork_roots(read_raw(spark, root, "projects"))
 
 
 def language_trend_fit(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N, origin_year: int = 2013) -> DataFrame:
     """Least-squares trend of yearly new projects per listed language; intercept at ``origin_year``."""
-    from langpulse.operators.trend import linear_trend
-
     projects = cleaned(spark, root, "projects")
     per_year = repositories.num_projects(projects, lang.top_languages(projects, n))
-    fit = linear_trend(per_year, "language", "year", "num_projects", x_origin=origin_year)
+    fit = trend.linear_trend(per_year, "language", "year", "num_projects", x_origin=origin_year)
     return fit.withColumnRenamed("num_points", "num_years")
 
 
@@ -387,11 +390,8 @@ def upsert_posts(spark: SparkSession, root: str, out: str | None = None) -> Data
     (the greatest ``last_activity_date`` wins) and committed as a new snapshot;
     merging the same input again yields the same rows.
     """
-    from langpulse.operators.versions import VersionedTable, merge_versions
-    from langpulse.sources.schemas import RAW_SCHEMAS
-
-    table = VersionedTable(spark, f"{output_root(spark, root, out)}/current/posts", RAW_SCHEMAS["posts"])
-    merged = merge_versions(table.read(), read_raw(spark, root, "posts"), ["id"], "last_activity_date")
+    table = versions.VersionedTable(spark, f"{output_root(spark, root, out)}/current/posts", RAW_SCHEMAS["posts"])
+    merged = versions.merge_versions(table.read(), read_raw(spark, root, "posts"), ["id"], "last_activity_date")
     version = table.next_version()
     table.write(merged, version)
     return table.read()
@@ -403,54 +403,47 @@ def _stream_out(spark: SparkSession, root: str, name: str, out: str | None) -> s
     return f"{output_root(spark, root, out)}/streams/{name}"
 
 
-def stream_clean_commits(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS):
-    """Clean the commit stream under ``root`` into ``streams/stream_clean_commits``."""
-    from langpulse.streaming import jobs as s
-
-    return s.stream_clean_commits(spark, s.raw_stream_path(root, "commits"),
-                                  _stream_out(spark, root, "stream_clean_commits", out), years)
+def stream_clean_commits(spark: SparkSession, root: str, out: str | None = None,
+                         years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Clean commits as they arrive under ``root``, appending to ``streams/stream_clean_commits``."""
+    return streams.stream_clean_commits(spark, streams.raw_stream_path(root, "commits"),
+                                        _stream_out(spark, root, "stream_clean_commits", out), years)
 
 
 def stream_num_commits(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
-                       n: int = DEFAULT_TOP_N):
-    from langpulse.streaming import jobs as s
-
-    return s.stream_num_commits(spark, s.raw_stream_path(root, "commits"), read_raw(spark, root, "projects"),
-                                _stream_out(spark, root, "stream_num_commits", out), years, n)
-
-
-def stream_requests_per_user(spark: SparkSession, root: str, out: str | None = None):
-    from langpulse.streaming import jobs as s
+                       n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Maintain commits per year and listed language as commits arrive; projects are read once, statically."""
+    return streams.stream_num_commits(spark, streams.raw_stream_path(root, "commits"),
+                                      read_raw(spark, root, "projects"),
+                                      _stream_out(spark, root, "stream_num_commits", out), years, n)
 
-    return s.stream_requests_per_user(spark, s.raw_stream_path(root, "weblog"),
-                                      _stream_out(spark, root, "stream_requests_per_user", out))
 
+def stream_requests_per_user(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Maintain request counts per user field as web-log files arrive."""
+    return streams.stream_requests_per_user(spark, streams.raw_stream_path(root, "weblog"),
+                                            _stream_out(spark, root, "stream_requests_per_user", out))
 
-def stream_requests_per_hour(spark: SparkSession, root: str, out: str | None = None):
-    from langpulse.streaming import jobs as s
 
-    return s.stream_requests_per_hour(spark, s.raw_stream_path(root, "weblog"),
-                                      _stream_out(spark, root, "stream_requests_per_hour", out))
+def stream_requests_per_hour(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Count requests per hour and user as web-log files arrive, lines up to three hours late included."""
+    return streams.stream_requests_per_hour(spark, streams.raw_stream_path(root, "weblog"),
+                                            _stream_out(spark, root, "stream_requests_per_hour", out))
 
 
-def stream_qa_metrics(spark: SparkSession, root: str, out: str | None = None, n: int = DEFAULT_TOP_N):
-    from langpulse.streaming import jobs as s
+def stream_qa_metrics(spark: SparkSession, root: str, out: str | None = None, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Maintain the Q&A panel as post files arrive; the language list comes from the static projects."""
+    return streams.stream_qa_metrics(spark, streams.raw_stream_path(root, "posts"), read_raw(spark, root, "projects"),
+                                     _stream_out(spark, root, "stream_qa_metrics", out), n)
 
-    return s.stream_qa_metrics(spark, s.raw_stream_path(root, "posts"), read_raw(spark, root, "projects"),
-                               _stream_out(spark, root, "stream_qa_metrics", out), n)
 
-
-def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None):
-    from langpulse.streaming import jobs as s
-
-    return s.stream_upsert_posts(spark, s.raw_stream_path(root, "posts"),
-                                 _stream_out(spark, root, "stream_upsert_posts", out))
+def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
+    """Keep the current-state posts table up to date as post-version files arrive."""
+    return streams.stream_upsert_posts(spark, streams.raw_stream_path(root, "posts"),
+                                       _stream_out(spark, root, "stream_upsert_posts", out))
 
 
 def unanswered_question_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
     """Train the unanswered-question model on the raw posts, save it, and report train and held-out scores."""
-    from langpulse.plans import model
-
     examples = model.question_examples(read_raw(spark, root, "posts"))
     fitted = model.train_unanswered_model(examples)
     fitted.write().overwrite().save(f"{output_root(spark, root, out)}/models/unanswered_question")
@@ -473,44 +466,45 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str | None = None,
     base = output_root(spark, root, out)
     redo = not resume
 
-    def stage(path: str, build) -> None:
+    def stages(items: list[tuple[str, Callable[[str], None]]]) -> None:
+        """Run the unfinished stages of one group side by side; a redone group forces later ones."""
         nonlocal redo
-        if redo or not sinks.is_complete(spark, path):
-            build(path)
-            redo = True
+        todo = [(p, build) for p, build in items if redo or not sinks.is_complete(spark, p)]
+        sinks.run_concurrently([(lambda p=p, build=build: build(p)) for p, build in todo])
+        redo = redo or bool(todo)
 
-    for table in REPOSITORY_TABLES:
-        stage(f"{base}/cleaned/{table}",
-              lambda p, t=table: sinks.write_table(cleaned(spark, root, t, years), p))
+    stages([(f"{base}/cleaned/{t}", lambda p, t=t: sinks.write_table(cleaned(spark, root, t, years), p))
+            for t in REPOSITORY_TABLES])
     zone = {t: spark.read.parquet(f"{base}/cleaned/{t}") for t in REPOSITORY_TABLES}
 
-    stage(f"{base}/analysis/languages", lambda p: sinks.write_lines(
-        lang.top_languages(zone["projects"], n).select(F.col("language").alias("value")), p))
+    stages([(f"{base}/analysis/languages", lambda p: sinks.write_lines(
+        lang.top_languages(zone["projects"], n).select(F.col("language").alias("value")), p))])
     languages = read_language_list(spark, f"{base}/analysis/languages")
 
-    stage(f"{base}/cleaned/posts", lambda p: sinks.write_table(
-        cleaning.clean_posts(read_raw(spark, root, "posts"), languages), p))
+    stages([(f"{base}/cleaned/posts", lambda p: sinks.write_table(
+        cleaning.clean_posts(read_raw(spark, root, "posts"), languages), p))])
     posts = spark.read.parquet(f"{base}/cleaned/posts")
 
     reports = {"languages": f"{base}/analysis/languages"}
-    for table in REPOSITORY_TABLES:
-        path = f"{base}/stats/profile_{table}"
-        stage(path, lambda p, t=table: sinks.write_report(profiling.profile_columns(zone[t]), p))
-        reports[f"profile_{table}"] = path
-    stage(f"{base}/stats/profile_posts", lambda p: sinks.write_report(
-        profiling.profile_columns(posts, list(profiling.POSTS_PROFILED)), p))
+    metrics = repositories.all_metrics(zone, languages)
+    group = [(f"{base}/stats/profile_{t}", lambda p, t=t: sinks.write_report(profiling.profile_columns(zone[t]), p))
+             for t in REPOSITORY_TABLES]
+    group.append((f"{base}/stats/profile_posts", lambda p: sinks.write_report(
+        profiling.profile_columns(posts, list(profiling.POSTS_PROFILED)), p)))
+    group += [(f"{base}/analysis/{m}", lambda p, m=m: sinks.write_report(metrics[m], p, _largest_first(m)))
+              for m, _ in repositories.METRIC_COLUMNS]
+    group.append((f"{base}/analysis/qa_metrics", lambda p: sinks.write_report(
+        questions.qa_panel(posts), p, ["year", "language"])))
+    stages(group)
+    for t in REPOSITORY_TABLES:
+        reports[f"profile_{t}"] = f"{base}/stats/profile_{t}"
     reports["profile_posts"] = f"{base}/stats/profile_posts"
+    for m, _ in repositories.METRIC_COLUMNS:
+        reports[m] = f"{base}/analysis/{m}"
 
-    metrics = repositories.all_metrics(zone, languages)
-    for name, _ in repositories.METRIC_COLUMNS:
-        stage(f"{base}/analysis/{name}",
-              lambda p, m=name: sinks.write_report(metrics[m], p, _largest_first(m)))
-        reports[name] = f"{base}/analysis/{name}"
-    stage(f"{base}/analysis/repository_metrics", lambda p: sinks.write_report(
-        repositories.repository_panel(read_metric_reports(spark, f"{base}/analysis")), p, ["year", "language"]))
+    stages([(f"{base}/analysis/repository_metrics", lambda p: sinks.write_report(
+        repositories.repository_panel(read_metric_reports(spark, f"{base}/analysis")), p, ["year", "language"]))])
     reports["repository_metrics"] = f"{base}/analysis/repository_metrics"
-    stage(f"{base}/analysis/qa_metrics", lambda p: sinks.write_report(
-        questions.qa_panel(posts), p, ["year", "language"]))
     reports["qa_metrics"] = f"{base}/analysis/qa_metrics"
 
     counts = []
@@ -521,3 +515,19 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str | None = None,
             rows = spark.read.option("header", "true").csv(path)
         counts.append(rows.agg(F.count(F.lit(1)).alias("num_rows")).select(F.lit(report).alias("report"), "num_rows"))
     return reduce(DataFrame.unionByName, counts)
+
+
+def _refresh_inventory_sql() -> str:
+    parts = {"languages": lang.TOP_LANGUAGES_SQL, "profile_posts": profiling.PROFILE_POSTS_SQL,
+             "repository_metrics": repositories.REPOSITORY_METRICS_SQL, "qa_metrics": questions.QA_METRICS_SQL,
+             "num_projects": repositories.NUM_PROJECTS_SQL, "num_commits": repositories.NUM_COMMITS_SQL,
+             "num_users": repositories.NUM_USERS_SQL, "num_pull_requests": repositories.NUM_PULL_REQUESTS_SQL,
+             "num_pending_issues": repositories.NUM_PENDING_ISSUES_SQL}
+    for t, cols in profiling.CLEANED_PROFILE_COLUMNS.items():
+        parts[f"profile_{t}"] = cleaning.with_cleaned_sql(profiling.profile_sql(f"cl_{t}", cols))
+    return "\nUNION ALL\n".join(f"SELECT '{name}' AS report, count(*) AS num_rows FROM ({sql})"
+                                for name, sql in parts.items())
+
+
+REFRESH_ALL_REPORTS_SQL = _refresh_inventory_sql()
+"""Reference SQL (DuckDB) of the report inventory: each report's row count, for tests."""

@@ -9,6 +9,8 @@ to tell a finished output from an unfinished one.
 from __future__ import annotations
 
 import hashlib
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -94,3 +96,18 @@ def read_report(spark: SparkSession, path: str, schema: StructType, header: bool
 def write_lines(df: DataFrame, path: str) -> None:
     """Overwrite a text output of one line per row of a single string column."""
     df.write.mode("overwrite").text(path)
+
+
+def run_concurrently(actions: list[Callable[[], object]], max_parallel: int = 8) -> list[object]:
+    """Submit independent Spark jobs (usually writes) from several driver threads at once.
+
+    Each job is still distributed by Spark; running them side by side keeps the
+    cluster busy when single jobs are small (one-file tables, per-table
+    profiles) instead of leaving executors idle between them. The first error
+    is raised after all submitted jobs finish.
+    """
+    if len(actions) <= 1 or max_parallel <= 1:
+        return [a() for a in actions]
+    with ThreadPoolExecutor(max_workers=min(max_parallel, len(actions))) as pool:
+        futures = [pool.submit(a) for a in actions]
+        return [f.result() for f in futures]

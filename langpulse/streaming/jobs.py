@@ -26,7 +26,6 @@ from langpulse.operators.versions import VersionedTable, latest_versions, replac
 from langpulse.plans import languages as lang
 from langpulse.plans import weblog
 from langpulse.plans.questions import response_days
-from langpulse.sources.raw import read_raw
 from langpulse.sources.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS
 
 
@@ -209,6 +208,3 @@ def stream_upsert_posts(spark: SparkSession, source: str, out: str,
     run_available(query)
     return table.read()
 
-
-def static_table(spark: SparkSession, root: str, table: str) -> DataFrame:
-    return read_raw(spark, root, table)

@@ -64,6 +64,7 @@ CASES = [
     (jobs.stream_requests_per_hour, weblog.REQUESTS_PER_HOUR_SQL),
     (jobs.stream_qa_metrics, questions.QA_METRICS_SQL),
     (jobs.stream_upsert_posts, versions.STREAM_UPSERT_POSTS_SQL),
+    (jobs.refresh_all_reports, jobs.REFRESH_ALL_REPORTS_SQL),
 ]
 
 def _run(job, spark, root, out):
