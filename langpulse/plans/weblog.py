@@ -37,14 +37,15 @@ def account_ids(accounts: DataFrame) -> DataFrame:
 def account_ips(log: DataFrame, accounts: DataFrame) -> DataFrame:
     """Every IP of each account holder's lines, sorted, one entry per line.
 
-    Lines are first counted per ``(user, ip)``, so the shuffle carries one row
-    per distinct address of a user rather than one per request; each list is
+    Lines are first counted per ``(user, ip)`` (with map-side combining), so a
+    very busy user reaches the account join and the list-building shuffle as
+    one row per distinct address rather than one per request; each list is
     expanded back to one entry per line only in its final row. The account set
-    is joined, not collected to the driver.
+    is joined, never collected to the driver.
     """
-    known = log_fields(log).join(account_ids(accounts), "user_id", "left_semi")
-    pairs = known.groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"))
-    per_user = pairs.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("ip", "n"))).alias("p"))
+    pairs = log_fields(log).groupBy("user_id", "ip").agg(F.count(F.lit(1)).alias("n"))
+    known = pairs.join(account_ids(accounts), "user_id", "left_semi")
+    per_user = known.groupBy("user_id").agg(F.sort_array(F.collect_list(F.struct("ip", "n"))).alias("p"))
     ips = F.flatten(F.transform("p", lambda x: F.array_repeat(x["ip"], x["n"].cast("int"))))
     return per_user.select("user_id", ips.alias("ips"))
 

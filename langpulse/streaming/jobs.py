@@ -5,9 +5,14 @@ folder), keeps its progress and aggregation state in a checkpoint folder, and
 writes each micro-batch's result with a sink that is idempotent per batch id:
 
 * appends go to Spark's file sink, whose metadata log commits each batch once;
-* aggregates run in ``update`` mode on Spark's state store and are merged into
-  a :class:`~langpulse.operators.versions.VersionedTable` whose snapshot number
-  is the batch id, so a batch replayed after a stop rewrites its own snapshot.
+* aggregates whose state is small or must be exact per key (distinct owners,
+  per-user counts) run in ``update`` mode on Spark's state store and are
+  merged into a :class:`~langpulse.operators.versions.VersionedTable`;
+* additive totals (commit counts) are pre-aggregated inside each micro-batch
+  and added to the previous snapshot, keeping the state store out of the path.
+
+Snapshot numbers are batch ids, so a batch replayed after a stop rewrites its
+own snapshot from the one before it.
 
 A restart with the same checkpoint folder resumes after the last committed
 batch: no input is skipped or applied twice.
@@ -26,6 +31,7 @@ from langpulse.operators.versions import VersionedTable, latest_versions, replac
 from langpulse.plans import languages as lang
 from langpulse.plans import weblog
 from langpulse.plans.questions import response_days
+from langpulse.sources import sinks
 from langpulse.sources.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS
 
 
@@ -72,19 +78,34 @@ def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, ou
                        n: int = DEFAULT_TOP_N, max_files_per_trigger: int | None = None) -> DataFrame:
     """Maintain commits per year and listed language as commits stream in.
 
-    ``projects`` is the raw project table, read as a static table: the language
-    list is computed from it once. Each micro-batch joins the listed projects
-    (a stream-static join) and the counts per ``(year, language)`` live in the
-    state store, one row per group.
+    ``projects`` is the raw project table, read as a static table; the language
+    list is computed from it once and written to ``out/languages``. Each
+    micro-batch is cleaned and counted per ``(year, project_id)`` before it meets
+    the listed projects, so a very busy project adds one row per year to the
+    join, and its per-language counts are added to the stored totals. Snapshot
+    ``k`` of the totals is snapshot ``k-1`` plus batch ``k``, so a replayed batch
+    recomputes the same snapshot and nothing is counted twice.
     """
     clean_p = cleaning.clean_table(projects, "projects")
-    listed = lang.listed_projects(clean_p, lang.top_languages(clean_p, n))
-    commits = cleaning.clean_table(stream_source(spark, source, "commits", max_files_per_trigger), "commits", years)
-    counts = commits.join(listed, "project_id").groupBy("year", "language").agg(
-        F.count(F.lit(1)).alias("num_commits"))
+    lang_path = f"{out}/languages"
+    if not sinks.is_complete(spark, lang_path):
+        sinks.write_table(lang.top_languages(clean_p, n), lang_path)
+    listed = lang.listed_projects(clean_p, spark.read.parquet(lang_path))
     table = VersionedTable(spark, f"{out}/table", "year int, language string, num_commits bigint")
-    query = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(_upsert_sink(table, ["year", "language"])).trigger(availableNow=True).start())
+
+    def add_batch(batch: DataFrame, batch_id: int) -> None:
+        commits = cleaning.clean_table(batch, "commits", years)
+        per_project = commits.groupBy("year", "project_id").agg(F.count(F.lit(1)).alias("n"))
+        delta = per_project.join(listed, "project_id").groupBy("year", "language").agg(
+            F.sum("n").alias("num_commits"))
+        current = table.read(before=batch_id)
+        totals = current.unionByName(delta).groupBy("year", "language").agg(
+            F.sum("num_commits").cast("bigint").alias("num_commits"))
+        table.write(totals, batch_id)
+
+    raw = stream_source(spark, source, "commits", max_files_per_trigger)
+    query = (raw.writeStream.option("checkpointLocation", f"{out}/checkpoint")
+             .foreachBatch(add_batch).trigger(availableNow=True).start())
     run_available(query)
     return table.read()
 
