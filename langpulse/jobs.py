@@ -266,6 +266,20 @@ def approx_num_users(spark: SparkSession, root: str, years: Years = DEFAULT_YEAR
                                          t["projects"], lang.top_languages(t["projects"], n))
 
 
+def contributor_retention(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS,
+                          n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Contributors per year and listed language, and how many stay active in that language the next year."""
+    t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
+    return repositories.contributor_retention(t["commits"], t["pull_request_history"], t["pull_requests"],
+                                              t["projects"], lang.top_languages(t["projects"], n))
+
+
+def language_rank_changes(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Yearly rank of each listed language by new projects, with the change from the year before."""
+    projects = cleaned(spark, root, "projects")
+    return repositories.language_rank_changes(repositories.num_projects(projects, lang.top_languages(projects, n)))
+
+
 def project_commits_per_year(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     return repositories.project_commits_per_year(cleaned(spark, root, "commits", years))
 
@@ -328,6 +342,16 @@ def tag_counts(spark: SparkSession, root: str) -> DataFrame:
     return questions.tag_counts(read_raw(spark, root, "posts"))
 
 
+def time_to_first_answer(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Days from a question to its first answer, per question year and listed language."""
+    return questions.time_to_first_answer(read_raw(spark, root, "posts"), language_list(spark, root, n))
+
+
+def accepted_answer_rate(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Share of questions whose accepted answer is in the dump, per question year and listed language."""
+    return questions.accepted_answer_rate(read_raw(spark, root, "posts"), language_list(spark, root, n))
+
+
 def language_tag_gap(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     return lang.language_tag_gap(cleaned(spark, root, "projects"), read_raw(spark, root, "posts"), n)
 
@@ -530,4 +554,4 @@ def _refresh_inventory_sql() -> str:
 
 
 REFRESH_ALL_REPORTS_SQL = _refresh_inventory_sql()
-"""Reference SQL (DuckDB) of the report inventory: each report's row count, for tests."""
+"""Equivalent SQL (DuckDB) of the report inventory: each report's row count, for tests."""

@@ -216,7 +216,7 @@ def clean_posts(raw_posts: DataFrame, languages: DataFrame) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) ---------------------------------------------------------------------
+# Equivalent SQL (DuckDB) ---------------------------------------------------------------------
 # The same cleaning rules in plain SQL over the raw tables registered under their own names;
 # tests run each query's SQL in DuckDB and compare it with the Spark result.
 

@@ -55,7 +55,7 @@ def fork_roots(projects: DataFrame, max_rounds: int = 64) -> DataFrame:
         F.count(F.lit(1)).alias("num_forks"), F.max("depth").cast("int").alias("max_depth"))
 
 
-# Reference SQL (DuckDB) over the raw projects table, for tests -----------------------------
+# Equivalent SQL (DuckDB) over the raw projects table, for tests -----------------------------
 
 FORK_ROOTS_SQL = """
 WITH RECURSIVE

@@ -103,7 +103,7 @@ POSTS_PROFILED = ("answer_count", "post_id", "owner_id", "post_type", "score", "
 """Cleaned post columns that are profiled; the two timestamps are not."""
 
 
-# Reference SQL (DuckDB), for tests ----------------------------------------------------------
+# Equivalent SQL (DuckDB), for tests ----------------------------------------------------------
 
 def profile_sql(source: str, columns: list[tuple[str, str]]) -> str:
     """SQL profiling ``columns`` (name, Spark type class name) of the relation ``source``."""

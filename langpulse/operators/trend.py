@@ -29,7 +29,7 @@ def linear_trend(df: DataFrame, group: str, x: str, y: str, x_origin: float = 0.
     return fit.where(F.col("__nx") >= min_points).select(group, "num_points", "slope", "intercept", r2.alias("r2"))
 
 
-# Reference SQL (DuckDB) for the yearly new-project trend of listed languages, for tests -------
+# Equivalent SQL (DuckDB) for the yearly new-project trend of listed languages, for tests -------
 
 LANGUAGE_TREND_FIT_SQL_BODY = """
 SELECT language, CAST(count(*) AS INT) AS num_years,

@@ -84,7 +84,7 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
 
-# Reference SQL (DuckDB) over the raw posts table, for tests --------------------------------
+# Equivalent SQL (DuckDB) over the raw posts table, for tests --------------------------------
 
 UPSERT_POSTS_SQL = """
 SELECT DISTINCT * FROM posts p

@@ -51,7 +51,7 @@ def language_tag_gap(projects: DataFrame, raw_posts: DataFrame, n: int = DEFAULT
     return listed.join(distinct_tags(raw_posts), "language", "left_anti").select("language", "num_projects")
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests -------------------------------------
+# Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 TOP_LANGUAGES_SQL = with_cleaned_sql("SELECT language FROM top_langs")
 

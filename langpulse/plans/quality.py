@@ -34,7 +34,7 @@ ORPHAN_CHECKS = (
     ("issue_events.issue_id", "issue_events", "issue_id", "issues", "issue_id"),
     ("projects.owner_id", "projects", "owner_id", "users", "id"),
 )
-"""Each reference check: its name, the source table and column, the target table and column."""
+"""Each reference-integrity check: its name, the source table and column, the target table and column."""
 
 
 def orphan_count(source: DataFrame, column: str, target: DataFrame, target_column: str, name: str) -> DataFrame:
@@ -81,7 +81,7 @@ def repeat_count(raw: DataFrame, table: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests -------------------------------------
+# Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 def _count_sql(table: str) -> str:
     return f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS rows_read, " \

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from langpulse.functions.columns import as_timestamp, calendar_year, date_boundaries, tag_items
 from langpulse.operators.cleaning import with_cleaned_sql
+from langpulse.operators.versions import latest_versions
 
 KEYS = ["year", "language"]
 
@@ -139,7 +140,58 @@ def approx_so_num_users(posts: DataFrame, lg_config_k: int = 14) -> DataFrame:
     return agg.select(*KEYS, F.hll_sketch_estimate("sk").alias("so_num_users_est"))
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests -------------------------------------
+
+def latest_posts(raw_posts: DataFrame) -> DataFrame:
+    """Each post at its latest version (greatest ``last_activity_date``), typed as cleaning types it."""
+    cols = ["id", "post_type_id", "parent_id", "accepted_answer_id", "creation_date", "tags", "last_activity_date"]
+    latest = latest_versions(raw_posts.select(*cols), ["id"], "last_activity_date")
+    return latest.select("id", "post_type_id", "parent_id", "accepted_answer_id", "tags",
+                         as_timestamp("creation_date").alias("created_at"))
+
+
+def tagged_questions(latest: DataFrame, languages: DataFrame) -> DataFrame:
+    """Latest-version questions with a readable creation date, one row per distinct listed language tag."""
+    questions = latest.where((F.col("post_type_id") == 1) & F.col("created_at").isNotNull())
+    tagged = questions.select("id", "accepted_answer_id", "created_at",
+                              F.explode(F.array_distinct(tag_items("tags"))).alias("language"))
+    listed = tagged.join(F.broadcast(languages.select("language")), "language", "left_semi")
+    return listed.withColumn("year", calendar_year("created_at"))
+
+
+def time_to_first_answer(raw_posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Per question year and listed language: questions, answered questions, mean and median days to the first answer.
+
+    Posts are taken at their latest version. Answers are reduced to the
+    earliest creation time per parent question before the join, so a question
+    with very many answers reaches the join as one row.
+    """
+    latest = latest_posts(raw_posts)
+    first = (latest.where((F.col("post_type_id") == 2) & F.col("parent_id").isNotNull()
+                          & F.col("created_at").isNotNull())
+             .groupBy(F.col("parent_id").alias("id")).agg(F.min("created_at").alias("answered_at")))
+    joined = tagged_questions(latest, languages).join(first, "id", "left")
+    days = date_boundaries("created_at", "answered_at")
+    return joined.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("num_questions"),
+        F.count("answered_at").alias("num_answered"),
+        F.avg(days).alias("avg_days_to_first_answer"),
+        F.percentile_approx(days, 0.5, 10000).cast("bigint").alias("p50_days_to_first_answer"),
+    )
+
+
+def accepted_answer_rate(raw_posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Per question year and listed language: questions, those whose accepted answer is in the dump, and the share."""
+    latest = latest_posts(raw_posts)
+    answers = latest.where(F.col("post_type_id") == 2).select(
+        F.col("id").alias("accepted_answer_id"), F.lit(1).alias("a"))
+    flagged = tagged_questions(latest, languages).join(answers, "accepted_answer_id", "left")
+    return flagged.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("num_questions"),
+        F.count("a").alias("num_accepted"),
+        (F.count("a") / F.count(F.lit(1))).alias("accepted_rate"),
+    )
+
+# Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 QA_PANEL_CTE = """
 qa AS (
@@ -174,3 +226,30 @@ TAG_COUNTS_SQL = """
 SELECT tag, count(*) AS num_posts
 FROM (SELECT unnest(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag FROM posts WHERE tags IS NOT NULL)
 GROUP BY tag"""
+
+LATEST_POSTS_CTES = (
+    """latest AS (
+  SELECT DISTINCT id, post_type_id, parent_id, accepted_answer_id, tags,
+         TRY_CAST(creation_date AS TIMESTAMP) AS created_at
+  FROM posts p WHERE last_activity_date = (SELECT max(last_activity_date) FROM posts q WHERE q.id = p.id))""",
+    """tq AS (
+  SELECT id, accepted_answer_id, created_at, tag AS language, CAST(year(created_at) AS INT) AS year
+  FROM (SELECT *, unnest(regexp_extract_all(tags, '<([^<>]+)>', 1)) AS tag FROM latest
+        WHERE post_type_id = 1 AND created_at IS NOT NULL AND tags IS NOT NULL)
+  WHERE tag IN (SELECT language FROM top_langs))""",
+)
+
+TIME_TO_FIRST_ANSWER_SQL = with_cleaned_sql("""
+SELECT year, language, count(*) AS num_questions, count(answered_at) AS num_answered,
+       avg(CAST(answered_at AS DATE) - CAST(created_at AS DATE)) AS avg_days_to_first_answer
+FROM (SELECT DISTINCT * FROM tq) LEFT JOIN (SELECT parent_id AS id, min(created_at) AS answered_at FROM latest
+                   WHERE post_type_id = 2 AND parent_id IS NOT NULL AND created_at IS NOT NULL
+                   GROUP BY parent_id) f USING (id)
+GROUP BY year, language""", *LATEST_POSTS_CTES)
+
+ACCEPTED_ANSWER_RATE_SQL = with_cleaned_sql("""
+SELECT year, language, count(*) AS num_questions,
+       count(*) FILTER (WHERE accepted_answer_id IN (SELECT id FROM latest WHERE post_type_id = 2)) AS num_accepted,
+       count(*) FILTER (WHERE accepted_answer_id IN (SELECT id FROM latest WHERE post_type_id = 2)) / count(*)
+         AS accepted_rate
+FROM (SELECT DISTINCT * FROM tq) GROUP BY year, language""", *LATEST_POSTS_CTES)

@@ -197,7 +197,51 @@ def approx_num_users(commits: DataFrame, history: DataFrame, pull_requests: Data
 
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests -------------------------------------
+
+def language_users(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
+                   projects: DataFrame, languages: DataFrame) -> DataFrame:
+    """Distinct ``(year, language, user_id)`` of commit authors and pull-request openers in listed languages."""
+    joined = activity(commits, history, pull_requests).join(listed_projects(projects, languages), "project_id")
+    return joined.select("year", "language", "user_id").distinct()
+
+
+def contributor_retention(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
+                          projects: DataFrame, languages: DataFrame) -> DataFrame:
+    """Per activity year and listed language: contributors, and those active in the same language next year.
+
+    The next-year check is an equi semi join on ``(year + 1, language, user_id)``
+    over distinct contributor rows, so each person counts once per year.
+    """
+    users = language_users(commits, history, pull_requests, projects, languages)
+    following = users.select((F.col("year") - 1).alias("year"), "language", "user_id")
+    retained = users.join(following, ["year", "language", "user_id"], "left_semi")
+    flagged = users.select(*KEYS, "user_id", F.lit(0).alias("r")).unionByName(
+        retained.select(*KEYS, "user_id", F.lit(1).alias("r")))
+    per_user = flagged.groupBy(*KEYS, "user_id").agg(F.max("r").alias("r"))
+    return per_user.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("num_users"),
+        F.sum("r").cast("bigint").alias("num_retained"),
+        (F.sum("r") / F.count(F.lit(1))).alias("retention_rate"),
+    )
+
+
+def language_rank_changes(per_year: DataFrame) -> DataFrame:
+    """Rank of each language by new projects within its year, and the change from the year before.
+
+    Ranks run 1..n within a year (ties by language); ``rank_change`` is last
+    year's rank minus this year's (positive means it rose), null when the
+    language had no row the year before. Each window partition holds at most
+    the listed languages of one year, or the years of one language.
+    """
+    ranked = per_year.withColumn("rank", F.row_number().over(
+        Window.partitionBy("year").orderBy(F.desc("num_projects"), F.asc("language"))).cast("int"))
+    prev = ranked.select((F.col("year") + 1).alias("year"), "language", F.col("rank").alias("previous_rank"))
+    joined = ranked.join(prev, ["year", "language"], "left")
+    return joined.select("year", "language", "num_projects", "rank", "previous_rank",
+                         (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
+
+
+# Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 ACTIVITY_CTE = """
 acts AS (
@@ -280,3 +324,20 @@ FROM repo r FULL OUTER JOIN qa USING (year, language)""",
 FROM k LEFT JOIN m1 USING (year, language) LEFT JOIN m2 USING (year, language)
 LEFT JOIN m3 USING (year, language) LEFT JOIN m4 USING (year, language) LEFT JOIN m5 USING (year, language))""",
     QA_PANEL_CTE)
+
+CONTRIBUTOR_RETENTION_SQL = with_cleaned_sql("""
+SELECT year, language, count(*) AS num_users,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
+                                      AND n.user_id = u.user_id)) AS num_retained,
+       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
+                                      AND n.user_id = u.user_id)) / count(*) AS retention_rate
+FROM lu u GROUP BY year, language""",
+    ACTIVITY_CTE,
+    """lu AS (SELECT DISTINCT a.year, p.language, a.user_id FROM acts a JOIN listed_projects p USING (project_id))""")
+
+LANGUAGE_RANK_CHANGES_SQL = with_cleaned_sql("""
+SELECT r.year, r.language, r.num_projects, r.rank, p.rank AS previous_rank, p.rank - r.rank AS rank_change
+FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.language = r.language""",
+    *METRIC_CTES,
+    """ranked AS (SELECT year, language, v AS num_projects,
+       CAST(row_number() OVER (PARTITION BY year ORDER BY v DESC, language) AS INT) AS rank FROM m1)""")

@@ -70,7 +70,7 @@ def requests_per_hour(log: DataFrame) -> DataFrame:
     ).agg(F.count(F.lit(1)).alias("num_requests"))
 
 
-# Reference SQL (DuckDB) over the raw tables, for tests -------------------------------------
+# Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 REQUESTS_PER_USER_SQL = """
 SELECT string_split(line, ' ')[3] AS user_id, count(*) AS num_requests

@@ -65,6 +65,9 @@ CASES = [
     (jobs.stream_qa_metrics, questions.QA_METRICS_SQL),
     (jobs.stream_upsert_posts, versions.STREAM_UPSERT_POSTS_SQL),
     (jobs.refresh_all_reports, jobs.REFRESH_ALL_REPORTS_SQL),
+    (jobs.accepted_answer_rate, questions.ACCEPTED_ANSWER_RATE_SQL),
+    (jobs.contributor_retention, repositories.CONTRIBUTOR_RETENTION_SQL),
+    (jobs.language_rank_changes, repositories.LANGUAGE_RANK_CHANGES_SQL),
 ]
 
 def _run(job, spark, root, out):
@@ -91,3 +94,20 @@ def test_job_matches_sql_on_dirty_tables(spark, odd, out, job, sql):
         assert_same(_run(job, spark, odd, out), con, sql)
     finally:
         con.close()
+
+
+def test_time_to_first_answer(spark, sf001, duck):
+    df = jobs.time_to_first_answer(spark, sf001)
+    exact = df.drop("p50_days_to_first_answer")
+    assert_same(exact, duck, questions.TIME_TO_FIRST_ANSWER_SQL)
+    medians = duck.execute(questions.TIME_TO_FIRST_ANSWER_SQL.replace(
+        "avg(CAST(answered_at AS DATE) - CAST(created_at AS DATE)) AS avg_days_to_first_answer",
+        "list(CAST(answered_at AS DATE) - CAST(created_at AS DATE)) AS days")).fetchall()
+    got = {(r.year, r.language): r.p50_days_to_first_answer for r in df.collect()}
+    for year, language, _, answered, days in medians:
+        values = sorted(d for d in days if d is not None)
+        if not values:
+            assert got[(year, language)] is None
+            continue
+        ranks = [i for i, d in enumerate(values) if d == got[(year, language)]]
+        assert ranks and min(abs(i - 0.5 * answered) for i in ranks + [ranks[-1] + 1]) <= max(1, 0.01 * answered)
