@@ -200,28 +200,36 @@ def approx_num_users(commits: DataFrame, history: DataFrame, pull_requests: Data
 
 def language_users(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
                    projects: DataFrame, languages: DataFrame) -> DataFrame:
-    """Distinct ``(year, language, user_id)`` of commit authors and pull-request openers in listed languages."""
+    """``(year, language, user_id)`` of commit authors and pull-request openers in listed languages.
+
+    Rows may repeat when a person is active in several projects of one
+    language; callers aggregate them.
+    """
     joined = activity(commits, history, pull_requests).join(listed_projects(projects, languages), "project_id")
-    return joined.select("year", "language", "user_id").distinct()
+    return joined.select("year", "language", "user_id")
 
 
 def contributor_retention(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
                           projects: DataFrame, languages: DataFrame) -> DataFrame:
     """Per activity year and listed language: contributors, and those active in the same language next year.
 
-    The next-year check is an equi semi join on ``(year + 1, language, user_id)``
-    over distinct contributor rows, so each person counts once per year.
+    Each contributor-year row also stands in for the year before it as a
+    "next year" marker; one aggregation over ``(year, language, user_id)`` then
+    tells, for every contributor, whether they were present and whether they
+    returned. This replaces a self join with a single shuffle, and map-side
+    combining keeps busy contributors to one row per key and task.
     """
     users = language_users(commits, history, pull_requests, projects, languages)
-    following = users.select((F.col("year") - 1).alias("year"), "language", "user_id")
-    retained = users.join(following, ["year", "language", "user_id"], "left_semi")
-    flagged = users.select(*KEYS, "user_id", F.lit(0).alias("r")).unionByName(
-        retained.select(*KEYS, "user_id", F.lit(1).alias("r")))
-    per_user = flagged.groupBy(*KEYS, "user_id").agg(F.max("r").alias("r"))
-    return per_user.groupBy(*KEYS).agg(
+    marks = users.select(*KEYS, "user_id", F.lit(1).alias("present"), F.lit(0).alias("returned")).unionByName(
+        users.select((F.col("year") - 1).alias("year"), "language", "user_id",
+                     F.lit(0).alias("present"), F.lit(1).alias("returned")))
+    per_user = marks.groupBy(*KEYS, "user_id").agg(F.max("present").alias("present"),
+                                                   F.max("returned").alias("returned"))
+    present = per_user.where(F.col("present") == 1)
+    return present.groupBy(*KEYS).agg(
         F.count(F.lit(1)).alias("num_users"),
-        F.sum("r").cast("bigint").alias("num_retained"),
-        (F.sum("r") / F.count(F.lit(1))).alias("retention_rate"),
+        F.sum("returned").cast("bigint").alias("num_retained"),
+        (F.sum("returned") / F.count(F.lit(1))).alias("retention_rate"),
     )
 
 
