@@ -4,7 +4,10 @@ Each project points at the project it was forked from, when that project is
 in the table. Every round joins the pointer table with itself so that each
 project jumps to its pointer's pointer, doubling the distance covered: a chain
 of length ``d`` is resolved in about ``log2(d)`` rounds of one shuffle join
-each, never by walking a chain in one task. Each round's result is
+each, never by walking a chain in one task. The root of a large fork tree
+becomes a hot join key after the first rounds, so the pointer join
+broadcasts the most-referenced targets (:mod:`langpulse.operators.joins`).
+Each round's result is
 checkpointed to the session's shared checkpoint folder, which cuts the growing
 lineage and lets a lost executor recompute only the current round.
 """
@@ -14,6 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langpulse.operators.joins import join_dimension
 from langpulse.sources.sinks import ensure_checkpoint_dir
 
 
@@ -32,9 +36,8 @@ def resolve_roots(projects: DataFrame, max_rounds: int = 64) -> DataFrame:
     ensure_checkpoint_dir(spark)
     state = fork_pointers(projects).checkpoint()
     for _ in range(max_rounds):
-        nxt = state.alias("s").join(
-            state.select(F.col("id").alias("t_id"), F.col("anc").alias("t_anc"), F.col("depth").alias("t_depth")),
-            F.col("s.anc") == F.col("t_id"), "left")
+        targets = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"), F.col("depth").alias("t_depth"))
+        nxt = join_dimension(state, targets, "anc", "left")
         jumps = nxt.where(F.col("t_anc").isNotNull())
         advanced = nxt.select(
             "id",

@@ -1,0 +1,47 @@
+"""Joining a large fact table to a dimension when a few keys carry a large share of the facts.
+
+A shuffle join sends every fact row of one key to one task, so a key holding
+a third of the facts (a very popular project, the root of a huge fork tree)
+makes one task do a third of the work. :func:`join_dimension` splits the join:
+
+* the ``hot_keys`` most frequent fact keys are found by a counting aggregate
+  with map-side combining, and their dimension rows — at most ``hot_keys``
+  rows, because the dimension is unique on the key — are broadcast, so those
+  facts join where they already are, without a shuffle;
+* every other fact row joins the dimension by the usual shuffle join.
+
+The fact is read by three branches (hot-key count, hot part, cold part), and
+the optimizer pushes the semi and anti joins into each branch, so a fact that
+is itself an expensive plan is computed three times. Use this join where the
+fact is a materialized table (a checkpoint or a written table); for lazily
+derived facts, adaptive skew-join splitting does the same without recomputing.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+DEFAULT_HOT_KEYS = 256
+
+
+def hot_keys(fact: DataFrame, key: str, k: int = DEFAULT_HOT_KEYS) -> DataFrame:
+    """The ``k`` most frequent non-null values of ``key`` in ``fact`` (a bounded, broadcastable set)."""
+    counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    return counts.orderBy(F.desc("__n"), F.asc(key)).limit(k).select(key)
+
+
+def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
+                   k: int = DEFAULT_HOT_KEYS) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with the hottest keys broadcast.
+
+    ``how`` is ``inner`` or ``left``. The result has the same rows as the plain
+    join; only the physical strategy differs.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("join_dimension supports inner and left joins")
+    hot = F.broadcast(hot_keys(fact, key, k))
+    hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
+    hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
+    cold_part = fact.join(hot, key, "left_anti").join(dim.join(hot, key, "left_anti"), key, how)
+    return hot_part.unionByName(cold_part)

@@ -67,7 +67,12 @@ def activity(commits: DataFrame, history: DataFrame, pull_requests: DataFrame) -
 
 def num_users(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
               projects: DataFrame, languages: DataFrame) -> DataFrame:
-    """Distinct commit authors and pull-request openers per activity year and listed language."""
+    """Distinct commit authors and pull-request openers per activity year and listed language.
+
+    The activity is de-duplicated before it meets the projects, so a busy
+    project reaches the join as one row per person and year; a project that
+    still dominates a join partition is split by adaptive skew-join handling.
+    """
     joined = activity(commits, history, pull_requests).join(listed_projects(projects, languages), "project_id")
     return joined.groupBy(*KEYS).agg(F.count_distinct("user_id").alias("num_users"))
 

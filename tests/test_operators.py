@@ -100,3 +100,14 @@ def test_response_time_quantiles_rank_bounds(spark, sf001):
         for q, v in ((0.5, got[lang].p50_days), (0.9, got[lang].p90_days)):
             ranks = [i for i, d in enumerate(ds) if d == v]
             assert ranks and min(abs(i - q * n) for i in ranks + [ranks[-1] + 1]) <= max(1, 0.01 * n), lang
+
+
+def test_join_dimension_equals_plain_join(spark):
+    from langpulse.operators.joins import join_dimension
+
+    # Made-up facts: key 1 holds most rows, key None and key 9 (no dimension row) are present too.
+    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (None, 2), (9, 3)],
+                                 "k long, v long")
+    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
+    for how in ("inner", "left"):
+        assert rows_of(join_dimension(fact, dim, "k", how, k=1)) == rows_of(fact.join(dim, "k", how))
