@@ -15,6 +15,8 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from langpulse import OUTPUT_LAYOUT
+
 CSV_TEXT_OPTIONS = {
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
@@ -35,9 +37,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def default_output_root(spark: SparkSession, raw_root: str) -> str:
-    """An output zone under the session's shared checkpoint folder, one per raw root."""
+    """An output zone under the session's shared checkpoint folder, one per raw root and output layout."""
     digest = hashlib.sha1(raw_root.rstrip("/").encode()).hexdigest()[:12]
-    return f"{checkpoint_root(spark)}/langpulse/{digest}"
+    return f"{checkpoint_root(spark)}/langpulse/layout-{OUTPUT_LAYOUT}/{digest}"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
