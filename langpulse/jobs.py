@@ -34,6 +34,7 @@ from langpulse.plans import model, quality, questions, repositories, weblog
 from langpulse.sources import sinks
 from langpulse.sources.raw import read_raw
 from langpulse.sources.dumpcsv import read_metric_csv
+from langpulse.sources.keylist import read_key_list, write_key_list
 from langpulse.sources.schemas import ALL_RAW_TABLES, RAW_SCHEMAS, REPOSITORY_TABLES
 from langpulse.streaming import jobs as streams
 
@@ -173,13 +174,13 @@ def approx_profile(spark: SparkSession, root: str, lg_k: int = 14) -> DataFrame:
 def top_languages(spark: SparkSession, root: str, out: str | None = None, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Write the language list to ``analysis/languages``, one per line, and return it."""
     path = f"{output_root(spark, root, out)}/analysis/languages"
-    sinks.write_lines(language_list(spark, root, n).select(F.col("language").alias("value")), path)
+    write_key_list(language_list(spark, root, n), path)
     return read_language_list(spark, path)
 
 
 def read_language_list(spark: SparkSession, path: str) -> DataFrame:
     """Read a language list written one language per line, untrimmed."""
-    return spark.read.text(path).select(F.col("value").alias("language"))
+    return read_key_list(spark, path, "language")
 
 
 def _metric_job(name: str):
@@ -247,8 +248,7 @@ def repository_metrics(spark: SparkSession, root: str, out: str | None = None,
     """Write the language list, the five single-metric reports and the merged panel."""
     analysis = f"{output_root(spark, root, out)}/analysis"
     tables = cleaned_tables(spark, root, years)
-    sinks.write_lines(lang.top_languages(tables["projects"], n).select(F.col("language").alias("value")),
-                      f"{analysis}/languages")
+    write_key_list(lang.top_languages(tables["projects"], n), f"{analysis}/languages")
     languages = read_language_list(spark, f"{analysis}/languages")
     write_metric_reports(spark, tables, languages, analysis)
     panel = repositories.repository_panel(read_metric_reports(spark, analysis))
@@ -501,8 +501,7 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str | None = None,
             for t in REPOSITORY_TABLES])
     zone = {t: spark.read.parquet(f"{base}/cleaned/{t}") for t in REPOSITORY_TABLES}
 
-    stages([(f"{base}/analysis/languages", lambda p: sinks.write_lines(
-        lang.top_languages(zone["projects"], n).select(F.col("language").alias("value")), p))])
+    stages([(f"{base}/analysis/languages", lambda p: write_key_list(lang.top_languages(zone["projects"], n), p))])
     languages = read_language_list(spark, f"{base}/analysis/languages")
 
     stages([(f"{base}/cleaned/posts", lambda p: sinks.write_table(
