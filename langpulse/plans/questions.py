@@ -197,9 +197,9 @@ QA_PANEL_CTE = """
 qa AS (
   SELECT year, language,
          nullif(count(*) FILTER (WHERE post_type = 1), 0) AS so_num_questions,
-         sum(answer_count) AS so_num_answers,
+         CAST(sum(answer_count) AS BIGINT) AS so_num_answers,
          count(DISTINCT owner_id) AS so_num_users,
-         sum(score) AS so_total_score,
+         CAST(sum(score) AS BIGINT) AS so_total_score,
          count(*) FILTER (WHERE post_type = 1 AND answer_count = 0) AS so_unanswered_questions,
          avg(CAST(closed_at AS DATE) - CAST(created_at AS DATE)) / 3600.0 AS so_avg_response_time
   FROM cl_posts WHERE year IS NOT NULL GROUP BY year, language)"""
