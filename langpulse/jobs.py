@@ -47,6 +47,7 @@ PROFILE_SCHEMA = (
 
 
 def output_root(spark: SparkSession, root: str, out: str | None = None) -> str:
+    """The output zone: ``out`` when given, else a folder under the session's checkpoint folder."""
     return (out or sinks.default_output_root(spark, root)).rstrip("/")
 
 
@@ -56,14 +57,17 @@ def cleaned(spark: SparkSession, root: str, table: str, years: Years = DEFAULT_Y
 
 
 def cleaned_tables(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, tables=REPOSITORY_TABLES):
+    """Lazily cleaned repository tables keyed by table name."""
     return {t: cleaned(spark, root, t, years) for t in tables}
 
 
 def language_list(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The top-``n`` project languages of the cleaned projects, as a lazy one-column table."""
     return lang.top_languages(cleaned(spark, root, "projects"), n)
 
 
 def cleaned_posts(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Lazily cleaned posts: one row per post row and listed language tag."""
     return cleaning.clean_posts(read_raw(spark, root, "posts"), language_list(spark, root, n))
 
 
@@ -256,11 +260,13 @@ def repository_metrics(spark: SparkSession, root: str, out: str | None = None,
 
 
 def active_users_per_year(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Distinct contributors, commit authors and pull-request openers per year, all languages."""
     t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests"))
     return repositories.active_users_per_year(t["commits"], t["pull_request_history"], t["pull_requests"])
 
 
 def approx_num_users(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Sketch-estimated distinct contributors per activity year and listed language."""
     t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
     return repositories.approx_num_users(t["commits"], t["pull_request_history"], t["pull_requests"],
                                          t["projects"], lang.top_languages(t["projects"], n))
@@ -281,29 +287,35 @@ def language_rank_changes(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N
 
 
 def project_commits_per_year(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Cleaned commit rows and distinct authors per project and year."""
     return repositories.project_commits_per_year(cleaned(spark, root, "commits", years))
 
 
 def top_projects_by_commits(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, k: int = 100) -> DataFrame:
+    """The ``k`` known projects with the most cleaned commits, ranked, with their language."""
     return repositories.top_projects_by_commits(cleaned(spark, root, "commits", years),
                                                 cleaned(spark, root, "projects"), k)
 
 
 def pull_request_actions(spark: SparkSession, root: str) -> DataFrame:
+    """Pull-request events and distinct pull requests per event year and action."""
     return repositories.pull_request_actions(cleaned(spark, root, "pull_request_history"))
 
 
 def commit_year_histogram(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Raw commit rows per calendar year, null year included, flagged by the year range."""
     return repositories.commit_year_histogram(read_raw(spark, root, "commits"), years)
 
 
 def orphan_references(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Cleaned rows whose reference finds no row in the referenced table, per reference."""
     t = cleaned_tables(spark, root, years, ("commits", "projects", "pull_requests", "pull_request_history",
                                             "issues", "issue_events"))
     return quality.orphan_references(t, read_raw(spark, root, "users"))
 
 
 def repeated_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows, distinct rows and exact repeats of every raw table."""
     frames = [quality.repeat_count(read_raw(spark, root, t), t) for t in ALL_RAW_TABLES]
     return reduce(DataFrame.unionByName, frames)
 
@@ -335,10 +347,12 @@ def qa_metrics(spark: SparkSession, root: str, out: str | None = None, n: int =
 
 
 def so_totals_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """Questions, answers and distinct askers per creation year over all post rows."""
     return questions.so_totals_per_year(read_raw(spark, root, "posts"))
 
 
 def tag_counts(spark: SparkSession, root: str) -> DataFrame:
+    """(post row, tag) pairs per distinct tag, over all tags."""
     return questions.tag_counts(read_raw(spark, root, "posts"))
 
 
@@ -353,14 +367,17 @@ def accepted_answer_rate(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N)
 
 
 def language_tag_gap(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Listed languages that no post tag equals, with their project counts."""
     return lang.language_tag_gap(cleaned(spark, root, "projects"), read_raw(spark, root, "posts"), n)
 
 
 def response_time_quantiles(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Closed-post count and approximate median and 90th-percentile days to close per language."""
     return questions.response_time_quantiles(cleaned_posts(spark, root, n))
 
 
 def approx_so_num_users(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Sketch-estimated distinct post owners per year and listed language."""
     return questions.approx_so_num_users(cleaned_posts(spark, root, n))
 
 
@@ -375,10 +392,12 @@ def language_panel(spark: SparkSession, root: str, out: str | None = None,
 # Web log ------------------------------------------------------------------------------------
 
 def requests_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """Web-log lines per user field."""
     return weblog.requests_per_user(read_raw(spark, root, "weblog"))
 
 
 def visit_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """Number of users at each request count."""
     return weblog.visit_frequency(weblog.requests_per_user(read_raw(spark, root, "weblog")))
 
 

@@ -124,7 +124,8 @@ REJECTED_ROWS_SQL = "\nUNION ALL\n".join(_reason_sql(t) for t in _REASONS)
 
 ORPHAN_REFERENCES_SQL = with_cleaned_sql("""
 SELECT 'commits.project_id' AS relation, count(*) AS num_rows,
-       count(*) FILTER (WHERE project_id IS NULL OR project_id NOT IN (SELECT project_id FROM cl_projects)) AS num_orphans
+       count(*) FILTER (WHERE project_id IS NULL OR project_id NOT IN (SELECT project_id FROM cl_projects))
+         AS num_orphans
 FROM cl_commits
 UNION ALL
 SELECT 'pull_requests.project_id', count(*),

@@ -129,7 +129,8 @@ def all_metrics(tables: dict[str, DataFrame], languages: DataFrame) -> dict[str,
     return {
         "num_projects": num_projects(p, languages),
         "num_commits": num_commits(tables["commits"], p, languages),
-        "num_users": num_users(tables["commits"], tables["pull_request_history"], tables["pull_requests"], p, languages),
+        "num_users": num_users(tables["commits"], tables["pull_request_history"], tables["pull_requests"],
+                               p, languages),
         "num_pull_requests": num_pull_requests(tables["pull_request_history"], tables["pull_requests"], p, languages),
         "num_pending_issues": num_pending_issues(tables["issues"], tables["issue_events"], p, languages),
     }
