@@ -7,9 +7,10 @@ into one row per column with ``inline``.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from langpulse.operators.cleaning import with_cleaned_sql
 from pyspark.sql.types import (
     ByteType,
     DataType,
@@ -21,6 +22,8 @@ from pyspark.sql.types import (
     StringType,
 )
 
+from langpulse.operators.cleaning import with_cleaned_sql
+
 PROFILE_COLUMNS = (
     "col_name", "data_type", "num_rows", "num_nulls", "num_spaces", "num_blanks",
     "count", "min", "max", "num_distinct",
@@ -62,7 +65,7 @@ def _column_stats(name: str, dtype: DataType, approx_lg_k: int | None) -> list[C
 
 
 def profile_columns(df: DataFrame, cols: list[str] | None = None,
-                    approx_lg_k: int | None = None) -> DataFrame:
+                    approx_lg_k: int | None = None, columns_per_pass: int = 16) -> DataFrame:
     """Profile ``cols`` of ``df`` (all columns by default), one output row per column, in order.
 
     ``num_nulls`` counts nulls and, for floating columns, NaN; ``num_spaces`` and
@@ -72,8 +75,18 @@ def profile_columns(df: DataFrame, cols: list[str] | None = None,
     when ``approx_lg_k`` is given, estimated by a mergeable HLL sketch of
     ``2**approx_lg_k`` buckets (relative standard error about ``1.04/sqrt(2**k)``),
     whose size does not grow with the data.
+
+    Exact distinct counts expand every row once per column before the
+    shuffle, so columns are profiled ``columns_per_pass`` at a time: a narrow
+    table is scanned once, a very wide one a few times instead of being
+    multiplied by its width.
     """
     cols = list(cols or df.columns)
+    passes = [cols[i:i + columns_per_pass] for i in range(0, len(cols), columns_per_pass)] or [[]]
+    return reduce(DataFrame.unionByName, [_profile_pass(df, chunk, approx_lg_k) for chunk in passes])
+
+
+def _profile_pass(df: DataFrame, cols: list[str], approx_lg_k: int | None) -> DataFrame:
     types = {f.name: f.dataType for f in df.schema.fields}
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, name in enumerate(cols):

@@ -232,3 +232,10 @@ def test_requests_per_hour_uses_utc_stamp(spark):
                                  ("1.1.1.1 - 7 [not a time] x",)], "line string")
     rows = weblog.requests_per_hour(log).collect()
     assert [(r.hour_start, r.num_requests) for r in rows] == [(T(2019, 5, 1, 1), 2)]
+
+
+def test_profile_in_several_passes_equals_one_pass(spark):
+    df = spark.createDataFrame([(1, "a", 2.0), (1, None, float("nan")), (None, " ", 3.0)], "i long, s string, d double")
+    one = [tuple(r) for r in profile_columns(df).collect()]
+    several = [tuple(r) for r in profile_columns(df, columns_per_pass=1).collect()]
+    assert one == several and [r[0] for r in one] == ["i", "s", "d"]
