@@ -116,13 +116,18 @@ def clean_posts(spark: SparkSession, root: str, out: str | None = None, n: int =
 
 def clean_repository_dump(spark: SparkSession, root: str, out: str | None = None,
                           years: Years = DEFAULT_YEARS) -> DataFrame:
-    """Clean all eight repository tables and report rows read and kept per table."""
+    """Clean all eight repository tables and report rows read and kept per table.
+
+    Both counts are taken from row counts of the raw and the written cleaned
+    files, which Parquet answers without reading column data.
+    """
     base = output_root(spark, root, out)
     raws = {t: read_raw(spark, root, t) for t in REPOSITORY_TABLES}
     sinks.run_concurrently([
         (lambda t=t: sinks.write_table(cleaning.clean_table(raws[t], t, years), f"{base}/cleaned/{t}"))
         for t in REPOSITORY_TABLES])
-    counts = reduce(DataFrame.unionByName, [quality.cleaning_counts(raws[t], t, years) for t in REPOSITORY_TABLES])
+    counts = reduce(DataFrame.unionByName, [
+        quality.read_and_kept(t, raws[t], spark.read.parquet(f"{base}/cleaned/{t}")) for t in REPOSITORY_TABLES])
     return _table(spark, counts.coalesce(1), f"{base}/stats/cleaning_counts")
 
 

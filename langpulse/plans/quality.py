@@ -7,23 +7,15 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from langpulse import DEFAULT_YEARS
-from langpulse.operators.cleaning import cleaning_specs, keep_condition, rejection_reason, with_cleaned_sql
+from langpulse.operators.cleaning import with_cleaned_sql
 
 
-def cleaning_counts(raw: DataFrame, table: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
-    """Rows read and rows kept by cleaning one raw table, from one scan."""
-    keep = keep_condition(cleaning_specs()[table], years)
-    return raw.agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(keep).alias("rows_kept")).select(
-        F.lit(table).alias("table_name"), "rows_read", "rows_kept")
-
-
-def rejection_counts(raw: DataFrame, table: str, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
-    """Removed rows per first-broken rule, for one raw table."""
-    reason = rejection_reason(cleaning_specs()[table], years)
-    return (raw.select(reason.alias("reason")).where(F.col("reason").isNotNull())
-            .groupBy("reason").agg(F.count(F.lit(1)).alias("num_rows"))
-            .select(F.lit(table).alias("table_name"), "reason", "num_rows"))
+def read_and_kept(table: str, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
+    """One row ``(table_name, rows_read, rows_kept)`` from the row counts of a raw and a cleaned table."""
+    read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.lit(None).cast("bigint").alias("rows_kept"))
+    kept = cleaned.agg(F.lit(None).cast("bigint").alias("rows_read"), F.count(F.lit(1)).alias("rows_kept"))
+    both = read.unionByName(kept).agg(F.max("rows_read").alias("rows_read"), F.max("rows_kept").alias("rows_kept"))
+    return both.select(F.lit(table).alias("table_name"), "rows_read", "rows_kept")
 
 
 ORPHAN_CHECKS = (
