@@ -196,7 +196,7 @@ def _metric_job(name: str):
     def job(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
             n: int = DEFAULT_TOP_N) -> DataFrame:
         tables = cleaned_tables(spark, root, years)
-        metric = _metric_plan(name, tables, lang.top_languages(tables["projects"], n))
+        metric = repositories.all_metrics(tables, lang.top_languages(tables["projects"], n))[name]
         path = f"{output_root(spark, root, out)}/analysis/{name}"
         return _report(spark, metric, path, _largest_first(name))
 
@@ -205,29 +205,12 @@ def _metric_job(name: str):
     return job
 
 
-def _metric_plan(name: str, tables: dict[str, DataFrame], languages: DataFrame) -> DataFrame:
-    p = tables["projects"]
-    if name == "num_projects":
-        return repositories.num_projects(p, languages)
-    if name == "num_commits":
-        return repositories.num_commits(tables["commits"], p, languages)
-    if name == "num_users":
-        return repositories.num_users(tables["commits"], tables["pull_request_history"],
-                                      tables["pull_requests"], p, languages)
-    if name == "num_pull_requests":
-        return repositories.num_pull_requests(tables["pull_request_history"], tables["pull_requests"], p, languages)
-    return repositories.num_pending_issues(tables["issues"], tables["issue_events"], p, languages)
-
-
 num_projects = _metric_job("num_projects")
 num_commits = _metric_job("num_commits")
 num_users = _metric_job("num_users")
 num_pull_requests = _metric_job("num_pull_requests")
 num_pending_issues = _metric_job("num_pending_issues")
 
-PANEL_SCHEMA_ORDER = ["year", "language"] + [c for _, c in repositories.METRIC_COLUMNS]
-
-
 def write_metric_reports(spark: SparkSession, tables: dict[str, DataFrame], languages: DataFrame,
                          analysis: str) -> None:
     """Write the five single-metric reports under ``analysis``, as concurrent jobs."""
