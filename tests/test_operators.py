@@ -1,14 +1,20 @@
-"""Version merging, fork resolution and trend fitting on small made-up tables."""
+"""Operators on small made-up tables, and approximate results within their stated bounds."""
 
 from __future__ import annotations
 
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 
+from langpulse import jobs
 from langpulse.operators.forks import fork_roots
+from langpulse.operators.joins import join_dimension
+from langpulse.operators.profiling import profile_columns
 from langpulse.operators.trend import linear_trend
 from langpulse.operators.versions import VersionedTable, merge_versions
+from langpulse.plans.questions import response_days
+from langpulse.sources.raw import read_raw
 from tests.conftest import rows_of
 
 
@@ -52,10 +58,6 @@ def test_linear_trend(spark):
 
 
 def test_approximate_profile_within_bounds(spark, sf001):
-    from langpulse import jobs
-    from langpulse.operators.profiling import profile_columns
-    from langpulse.sources.raw import read_raw
-
     approx = {r.col_name: r for r in jobs.approx_profile(spark, sf001).collect()}
     exact = {r.col_name: r for r in profile_columns(read_raw(spark, sf001, "commits")).collect()}
     assert set(approx) == set(exact)
@@ -67,8 +69,6 @@ def test_approximate_profile_within_bounds(spark, sf001):
 
 
 def test_approximate_user_counts_within_bounds(spark, sf001):
-    from langpulse import jobs
-
     approx = {(r.year, r.language): r.num_users_est for r in jobs.approx_num_users(spark, sf001).collect()}
     exact = {(r.year, r.language): r.num_users for r in jobs.num_users(spark, sf001, out=None).collect()}
     assert set(approx) == set(exact)
@@ -82,10 +82,6 @@ def test_approximate_user_counts_within_bounds(spark, sf001):
 
 
 def test_response_time_quantiles_rank_bounds(spark, sf001):
-    from pyspark.sql import functions as F
-
-    from langpulse import jobs
-    from langpulse.plans.questions import response_days
 
     got = {r.language: r for r in jobs.response_time_quantiles(spark, sf001).collect()}
     posts = jobs.cleaned_posts(spark, sf001).where(F.col("created_at").isNotNull() & F.col("closed_at").isNotNull())
@@ -103,8 +99,6 @@ def test_response_time_quantiles_rank_bounds(spark, sf001):
 
 
 def test_join_dimension_equals_plain_join(spark):
-    from langpulse.operators.joins import join_dimension
-
     # Made-up facts: key 1 holds most rows, key None and key 9 (no dimension row) are present too.
     fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (None, 2), (9, 3)],
                                  "k long, v long")
