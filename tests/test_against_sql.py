@@ -81,10 +81,7 @@ def test_job_matches_sql(spark, sf001, duck, out, job, sql):
     assert_same(_run(job, spark, sf001, out), duck, sql)
 
 
-ODD_CASES = [c for c in CASES if c[0].__name__ in {
-    "clean_projects", "clean_issues", "clean_posts", "rejected_rows", "profile_raw_users", "account_ips",
-    "qa_metrics", "repository_metrics", "repeated_rows", "fork_roots", "upsert_posts", "stream_qa_metrics",
-}]
+ODD_CASES = CASES
 
 
 @pytest.mark.parametrize("job,sql", ODD_CASES, ids=[job.__name__ for job, _ in ODD_CASES])
