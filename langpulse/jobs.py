@@ -118,17 +118,20 @@ def clean_repository_dump(spark: SparkSession, root: str, out: str | None = None
                           years: Years = DEFAULT_YEARS) -> DataFrame:
     """Clean all eight repository tables and report rows read and kept per table.
 
-    Both counts are taken from row counts of the raw and the written cleaned
-    files, which Parquet answers without reading column data.
+    Both counts are row counts of the raw and of the written cleaned files,
+    which Parquet answers without reading column data; the sixteen counts run
+    as concurrent jobs and only the numbers reach the driver.
     """
     base = output_root(spark, root, out)
     raws = {t: read_raw(spark, root, t) for t in REPOSITORY_TABLES}
     sinks.run_concurrently([
         (lambda t=t: sinks.write_table(cleaning.clean_table(raws[t], t, years), f"{base}/cleaned/{t}"))
         for t in REPOSITORY_TABLES])
-    counts = reduce(DataFrame.unionByName, [
-        quality.read_and_kept(t, raws[t], spark.read.parquet(f"{base}/cleaned/{t}")) for t in REPOSITORY_TABLES])
-    return _table(spark, counts.coalesce(1), f"{base}/stats/cleaning_counts")
+    counts = sinks.run_concurrently([
+        (lambda t=t: (t, raws[t].count(), spark.read.parquet(f"{base}/cleaned/{t}").count()))
+        for t in REPOSITORY_TABLES])
+    table = spark.createDataFrame(counts, "table_name string, rows_read bigint, rows_kept bigint")
+    return _table(spark, table.coalesce(1), f"{base}/stats/cleaning_counts")
 
 
 REJECTABLE_TABLES = ("projects", "commits", "pull_requests", "pull_request_history", "issues", "issue_events")

@@ -10,14 +10,6 @@ from pyspark.sql import functions as F
 from langpulse.operators.cleaning import with_cleaned_sql
 
 
-def read_and_kept(table: str, raw: DataFrame, cleaned: DataFrame) -> DataFrame:
-    """One row ``(table_name, rows_read, rows_kept)`` from the row counts of a raw and a cleaned table."""
-    read = raw.agg(F.count(F.lit(1)).alias("rows_read"), F.lit(None).cast("bigint").alias("rows_kept"))
-    kept = cleaned.agg(F.lit(None).cast("bigint").alias("rows_read"), F.count(F.lit(1)).alias("rows_kept"))
-    both = read.unionByName(kept).agg(F.max("rows_read").alias("rows_read"), F.max("rows_kept").alias("rows_kept"))
-    return both.select(F.lit(table).alias("table_name"), "rows_read", "rows_kept")
-
-
 ORPHAN_CHECKS = (
     ("commits.project_id", "commits", "project_id", "projects", "project_id"),
     ("pull_requests.project_id", "pull_requests", "project_id", "projects", "project_id"),
