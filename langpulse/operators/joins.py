@@ -25,22 +25,31 @@ from pyspark.sql import functions as F
 DEFAULT_HOT_KEYS = 256
 
 
-def hot_keys(fact: DataFrame, key: str, k: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """The ``k`` most frequent non-null values of ``key`` in ``fact`` (a bounded, broadcastable set)."""
+def hot_keys(fact: DataFrame, key: str, k: int = DEFAULT_HOT_KEYS, min_rows: int = 1) -> DataFrame:
+    """Up to ``k`` most frequent non-null values of ``key`` holding at least ``min_rows`` fact rows each.
+
+    The result never exceeds ``k`` rows, so it is safe to broadcast.
+    """
     counts = fact.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
-    return counts.orderBy(F.desc("__n"), F.asc(key)).limit(k).select(key)
+    return counts.where(F.col("__n") >= min_rows).orderBy(F.desc("__n"), F.asc(key)).limit(k).select(key)
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, key: str, how: str = "inner",
-                   k: int = DEFAULT_HOT_KEYS) -> DataFrame:
-    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with the hottest keys broadcast.
-
-    ``how`` is ``inner`` or ``left``. The result has the same rows as the plain
-    join; only the physical strategy differs.
+                   k: int = DEFAULT_HOT_KEYS, min_hot_rows: int = 100_000) -> DataFrame:
+    """``fact.join(dim, key, how)`` for a ``dim`` unique on ``key``, with hot keys broadcast.
+
+    A key is hot when it holds at least ``min_hot_rows`` fact rows (about what
+    one task handles comfortably). Finding them is one small aggregation, run
+    as a job; when no key is hot, the plain shuffle join is returned. ``how``
+    is ``inner`` or ``left``. The result has the same rows as the plain join;
+    only the physical strategy differs.
     """
     if how not in ("inner", "left"):
         raise ValueError("join_dimension supports inner and left joins")
-    hot = F.broadcast(hot_keys(fact, key, k))
+    hot_set = hot_keys(fact, key, k, min_hot_rows)
+    if hot_set.isEmpty():
+        return fact.join(dim, key, how)
+    hot = F.broadcast(hot_set)
     hot_dim = F.broadcast(dim.join(hot, key, "left_semi"))
     hot_part = fact.join(hot, key, "left_semi").join(hot_dim, key, how)
     cold_part = fact.join(hot, key, "left_anti").join(dim.join(hot, key, "left_anti"), key, how)

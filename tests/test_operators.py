@@ -104,4 +104,6 @@ def test_join_dimension_equals_plain_join(spark):
                                  "k long, v long")
     dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
     for how in ("inner", "left"):
-        assert rows_of(join_dimension(fact, dim, "k", how, k=1)) == rows_of(fact.join(dim, "k", how))
+        for min_hot_rows in (1, 10_000):
+            split = join_dimension(fact, dim, "k", how, k=1, min_hot_rows=min_hot_rows)
+            assert rows_of(split) == rows_of(fact.join(dim, "k", how))
