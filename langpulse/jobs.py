@@ -477,11 +477,17 @@ def stream_upsert_posts(spark: SparkSession, root: str, out: str | None = None)
 
 
 def unanswered_question_model(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
-    """Train the unanswered-question model on the raw posts, save it, and report train and held-out scores."""
+    """Train the unanswered-question model on the raw posts, save it, and report train and held-out scores.
+
+    The examples are not cached here: MLlib caches its own assembled training
+    instances when its input is not cached, which is cheaper than caching the
+    examples and re-running the feature stages on every iteration.
+    """
+    base = output_root(spark, root, out)
     examples = model.question_examples(read_raw(spark, root, "posts"))
     fitted = model.train_unanswered_model(examples)
-    fitted.write().overwrite().save(f"{output_root(spark, root, out)}/models/unanswered_question")
-    return model.evaluate(fitted, examples)
+    fitted.write().overwrite().save(f"{base}/models/unanswered_question")
+    return _table(spark, model.evaluate(fitted, examples).coalesce(1), f"{base}/models/unanswered_question_scores")
 
 
 # Full refresh --------------------------------------------------------------------------------
