@@ -37,9 +37,11 @@ def merge_versions(current: DataFrame, incoming: DataFrame, keys: list[str], ver
 
 
 def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same keys; other rows stay."""
-    kept = current.join(updates.select(*keys), keys, "left_anti")
-    return kept.unionByName(updates)
+    """Rows of ``updates`` replace rows of ``current`` with the same keys (nulls match nulls); others stay."""
+    incoming = updates.select(*[F.col(k).alias(f"__{k}") for k in keys])
+    same = [current[k].eqNullSafe(incoming[f"__{k}"]) for k in keys]
+    kept = current.join(incoming, same, "left_anti")
+    return kept.unionByName(updates.select(*current.columns))
 
 
 class VersionedTable:

@@ -55,6 +55,17 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def language_list_once(spark: SparkSession, projects: DataFrame, path: str, n: int) -> DataFrame:
+    """The top-``n`` language list of the static projects, computed on the first run and kept at ``path``.
+
+    Micro-batches then read a file of at most ``n`` rows instead of
+    re-aggregating the project table, and a restart keeps the same list.
+    """
+    if not sinks.is_complete(spark, path):
+        sinks.write_table(lang.top_languages(cleaning.clean_table(projects, "projects"), n), path)
+    return spark.read.parquet(path)
+
+
 def _upsert_sink(table: VersionedTable, keys: list[str]):
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = table.read(before=batch_id)
@@ -87,10 +98,7 @@ def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, ou
     recomputes the same snapshot and nothing is counted twice.
     """
     clean_p = cleaning.clean_table(projects, "projects")
-    lang_path = f"{out}/languages"
-    if not sinks.is_complete(spark, lang_path):
-        sinks.write_table(lang.top_languages(clean_p, n), lang_path)
-    listed = lang.listed_projects(clean_p, spark.read.parquet(lang_path))
+    listed = lang.listed_projects(clean_p, language_list_once(spark, projects, f"{out}/languages", n))
     table = VersionedTable(spark, f"{out}/table", "year int, language string, num_commits bigint")
 
     def add_batch(batch: DataFrame, batch_id: int) -> None:
@@ -169,7 +177,7 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
     summed; the panel is one aggregation over that table, in which every
     non-null owner is one distinct user.
     """
-    listed = lang.top_languages(cleaning.clean_table(projects, "projects"), n)
+    listed = language_list_once(spark, projects, f"{out}/languages", n)
     posts = cleaning.clean_posts(stream_source(spark, source, "posts", max_files_per_trigger), listed)
     dated = posts.where(F.col("year").isNotNull())
     per_owner = dated.groupBy("year", "language", "owner_id").agg(
@@ -184,7 +192,8 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
               "d bigint, c bigint")
     table = VersionedTable(spark, f"{out}/table", schema)
     query = (per_owner.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(_upsert_owner_sink(table)).trigger(availableNow=True).start())
+             .foreachBatch(_upsert_sink(table, ["year", "language", "owner_id"]))
+             .trigger(availableNow=True).start())
     run_available(query)
     state = table.read()
     return state.groupBy("year", "language").agg(
@@ -197,20 +206,6 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
     )
 
 
-def _upsert_owner_sink(table: VersionedTable):
-    keys = ["year", "language", "owner_id"]
-
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        kept = current.join(batch.select(*keys), keys, "left_anti")
-        nulls = current.where(F.col("owner_id").isNull()).join(
-            batch.where(F.col("owner_id").isNull()).select("year", "language"), ["year", "language"], "left_anti")
-        merged = kept.where(F.col("owner_id").isNotNull()).unionByName(nulls).unionByName(batch)
-        table.write(merged, batch_id)
-
-    return merge
-
-
 def stream_upsert_posts(spark: SparkSession, source: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Keep a current-state posts table from a stream of post versions; newer ``last_activity_date`` wins."""
