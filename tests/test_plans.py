@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from langpulse import jobs
+from langpulse.operators.profiling import profile_columns
 from langpulse.plans import questions
 
 
@@ -26,3 +27,13 @@ def test_clean_commits_pushes_filters_and_prunes_columns(spark, sf001):
 def test_qa_panel_scans_posts_once(spark, sf001):
     text = plan_text(questions.qa_panel(jobs.cleaned_posts(spark, sf001)))
     assert text.count("posts.parquet") == 1
+
+
+def test_profile_scans_its_table_once(spark, sf001):
+    text = plan_text(profile_columns(jobs.cleaned(spark, sf001, "commits")))
+    assert text.count("commits.parquet") == 1
+
+
+def test_language_list_is_the_only_broadcast_hint(spark, sf001):
+    text = jobs.cleaned_posts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
+    assert text.count("strategy=broadcast") == 1
