@@ -271,6 +271,21 @@ def contributor_retention(spark: SparkSession, root: str, years: Years = DEFAULT
                                               t["projects"], lang.top_languages(t["projects"], n))
 
 
+def fork_activity_by_language(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS,
+                              n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Commits per year and listed language, with the part made in forks and its share."""
+    return repositories.fork_activity_by_language(cleaned(spark, root, "commits", years),
+                                                  read_raw(spark, root, "projects"), language_list(spark, root, n))
+
+
+def language_share_of_activity(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS,
+                               n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Each listed language's yearly share of all commits, contributors and questions."""
+    tables = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
+    return repositories.language_share_of_activity(tables, read_raw(spark, root, "posts"),
+                                                   lang.top_languages(tables["projects"], n))
+
+
 def language_rank_changes(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Yearly rank of each listed language by new projects, with the change from the year before."""
     projects = cleaned(spark, root, "projects")

@@ -15,9 +15,10 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
 from langpulse.plans.languages import listed_projects
-from langpulse.plans.questions import QA_PANEL_CTE
+from langpulse.plans.questions import QA_PANEL_CTE, qa_metric, so_totals_per_year
 
 METRIC_COLUMNS = (
     ("num_projects", "num_projects"),
@@ -255,6 +256,60 @@ def language_rank_changes(per_year: DataFrame) -> DataFrame:
                          (F.col("previous_rank") - F.col("rank")).alias("rank_change"))
 
 
+
+def fork_activity_by_language(commits: DataFrame, raw_projects: DataFrame, languages: DataFrame) -> DataFrame:
+    """Commits per commit year and listed language, split between forks and original projects.
+
+    A project is a fork when its raw ``forked_from`` is set. Projects are
+    cleaned by the usual rules with the fork flag carried along; commits are
+    counted per ``(year, project_id)`` before the join.
+    """
+    spec = cleaning.cleaning_specs()["projects"]
+    flagged = raw_projects.where(cleaning.keep_condition(spec)).select(
+        F.col("id").alias("project_id"), F.lower("language").alias("language"),
+        F.col("forked_from").isNotNull().alias("is_fork"))
+    listed = flagged.join(F.broadcast(languages.select("language")), "language", "left_semi")
+    per_project = commits.groupBy("year", "project_id").agg(F.count(F.lit(1)).alias("n"))
+    joined = per_project.join(listed, "project_id")
+    return joined.groupBy(*KEYS).agg(
+        F.sum("n").cast("bigint").alias("num_commits"),
+        F.sum(F.when(F.col("is_fork"), F.col("n")).otherwise(F.lit(0))).cast("bigint").alias("fork_commits"),
+    ).withColumn("fork_share", F.col("fork_commits") / F.col("num_commits"))
+
+
+
+def language_share_of_activity(tables: dict[str, DataFrame], raw_posts: DataFrame,
+                               languages: DataFrame) -> DataFrame:
+    """Each listed language's share of its year's commits, contributors and questions.
+
+    Denominators cover every language: commits and contributors of all known
+    projects in the year, and all question rows with a readable creation date.
+    Numerators are the panel measures (commits, contributors, questions); a
+    share is null where the language has no such activity that year.
+    """
+    commits, projects = tables["commits"], tables["projects"]
+    known = projects.select("project_id").distinct()
+    commit_totals = (commits.groupBy("year", "project_id").agg(F.count(F.lit(1)).alias("n"))
+                     .join(known, "project_id", "left_semi").groupBy("year").agg(F.sum("n").alias("all_commits")))
+    user_totals = (activity(commits, tables["pull_request_history"], tables["pull_requests"])
+                   .join(known, "project_id", "left_semi")
+                   .groupBy("year").agg(F.count_distinct("user_id").alias("all_users")))
+    question_totals = so_totals_per_year(raw_posts).select("year", F.col("num_questions").alias("all_questions"))
+    per_language = merge_metrics([
+        num_commits(commits, projects, languages),
+        num_users(commits, tables["pull_request_history"], tables["pull_requests"], projects, languages),
+        qa_metric(cleaning.clean_posts(raw_posts, languages), "so_num_questions"),
+    ])
+    totals = merge_metrics([commit_totals, user_totals, question_totals], ["year"])
+    joined = per_language.join(totals, "year", "left")
+    return joined.select(
+        *KEYS,
+        (F.col("num_commits") / F.col("all_commits")).alias("commit_share"),
+        (F.col("num_users") / F.col("all_users")).alias("contributor_share"),
+        (F.col("so_num_questions") / F.col("all_questions")).alias("question_share"),
+    )
+
+
 # Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 ACTIVITY_CTE = """
@@ -355,3 +410,27 @@ FROM ranked r LEFT JOIN ranked p ON p.year = r.year - 1 AND p.language = r.langu
     *METRIC_CTES,
     """ranked AS (SELECT year, language, v AS num_projects,
        CAST(row_number() OVER (PARTITION BY year ORDER BY v DESC, language) AS INT) AS rank FROM m1)""")
+
+FORK_ACTIVITY_BY_LANGUAGE_SQL = with_cleaned_sql("""
+SELECT c.year, p.language, count(*) AS num_commits,
+       count(*) FILTER (WHERE r.forked_from IS NOT NULL) AS fork_commits,
+       count(*) FILTER (WHERE r.forked_from IS NOT NULL) / count(*) AS fork_share
+FROM cl_commits c JOIN listed_projects p USING (project_id) JOIN projects r ON r.id = p.project_id
+GROUP BY c.year, p.language""")
+
+LANGUAGE_SHARE_OF_ACTIVITY_SQL = with_cleaned_sql("""
+SELECT k.year, k.language, m2.v / ct.n AS commit_share, m3.v / ut.n AS contributor_share,
+       q.so_num_questions / qt.n AS question_share
+FROM (SELECT year, language FROM m2 UNION SELECT year, language FROM m3
+      UNION SELECT year, language FROM qa WHERE so_num_questions IS NOT NULL) k
+LEFT JOIN m2 USING (year, language) LEFT JOIN m3 USING (year, language)
+LEFT JOIN (SELECT * FROM qa WHERE so_num_questions IS NOT NULL) q USING (year, language)
+LEFT JOIN ct USING (year) LEFT JOIN ut USING (year) LEFT JOIN qt USING (year)""",
+    *METRIC_CTES,
+    QA_PANEL_CTE,
+    """ct AS (SELECT year, count(*) AS n FROM cl_commits WHERE project_id IN (SELECT project_id FROM cl_projects)
+       GROUP BY year)""",
+    """ut AS (SELECT year, count(DISTINCT user_id) AS n FROM acts
+       WHERE project_id IN (SELECT project_id FROM cl_projects) GROUP BY year)""",
+    """qt AS (SELECT CAST(year(TRY_CAST(creation_date AS TIMESTAMP)) AS INT) AS year, count(*) AS n FROM posts
+       WHERE post_type_id = 1 AND TRY_CAST(creation_date AS TIMESTAMP) IS NOT NULL GROUP BY 1)""")

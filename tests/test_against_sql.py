@@ -68,6 +68,8 @@ CASES = [
     (jobs.accepted_answer_rate, questions.ACCEPTED_ANSWER_RATE_SQL),
     (jobs.contributor_retention, repositories.CONTRIBUTOR_RETENTION_SQL),
     (jobs.language_rank_changes, repositories.LANGUAGE_RANK_CHANGES_SQL),
+    (jobs.fork_activity_by_language, repositories.FORK_ACTIVITY_BY_LANGUAGE_SQL),
+    (jobs.language_share_of_activity, repositories.LANGUAGE_SHARE_OF_ACTIVITY_SQL),
 ]
 
 def _run(job, spark, root, out):
