@@ -136,7 +136,8 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     Hours are emitted (appended to ``out/hours``) once the watermark shows no
     more late line can reach them, and their state is then dropped. When the
     log is complete (``end_of_input``), the hours still open behind the final
-    watermark are counted from the log directly and added to the result.
+    watermark are read from the query's state store and added to the result,
+    so the log is never scanned again.
     """
     zone = spark.conf.get("spark.sql.session.timeZone")
     lines = stream_source(spark, source, "weblog", max_files_per_trigger)
@@ -145,27 +146,19 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     hourly = (timed.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("num_requests"))
               .select(utc_wall_clock("w.start", zone).alias("hour_start"), "user_id", "num_requests"))
+    checkpoint = f"{out}/checkpoint"
     query = (hourly.writeStream.format("parquet").option("path", f"{out}/hours").outputMode("append")
-             .option("checkpointLocation", f"{out}/checkpoint").trigger(availableNow=True).start())
+             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     run_available(query)
     done = spark.read.schema("hour_start timestamp_ntz, user_id string, num_requests bigint").parquet(f"{out}/hours")
-    if not end_of_input:
+    if not end_of_input or not sinks.path_exists(spark, f"{checkpoint}/state"):
         return done
-    watermark = final_watermark(query)
-    log = spark.read.schema(RAW_SCHEMAS["weblog"]).parquet(source)
-    last_done = done.agg(F.max("hour_start").alias("last_done"))
-    hours = weblog.requests_per_hour(log).join(last_done, how="left").where(
-        F.col("last_done").isNull() | (F.col("hour_start") > F.col("last_done"))).drop("last_done")
-    if watermark is not None:
-        hours = hours.where(F.col("hour_start") + F.expr("INTERVAL 1 HOUR") > F.lit(watermark).cast("timestamp_ntz"))
-    return done.unionByName(hours)
-
-
-def final_watermark(query: StreamingQuery) -> str | None:
-    """The event-time watermark after a query's last batch, as zone-less UTC text."""
-    progress = query.lastProgress or {}
-    mark = (progress.get("eventTime") or {}).get("watermark")
-    return mark.rstrip("Z") if mark else None
+    open_hours = spark.read.format("statestore").load(checkpoint).select(
+        utc_wall_clock("key.window.start", zone).alias("hour_start"),
+        F.col("key.user_id").alias("user_id"),
+        F.col("value.count").cast("bigint").alias("num_requests"),
+    )
+    return done.unionByName(open_hours)
 
 
 def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,

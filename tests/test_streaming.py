@@ -94,3 +94,11 @@ def test_upsert_stream_matches_batch(spark, sf001):
     result = streams.stream_upsert_posts(spark, f"{scratch}/landing", f"{scratch}/out", max_files_per_trigger=1)
     expected = latest_versions(posts, ["id"], "last_activity_date").select(*result.columns)
     assert rows_of(result) == rows_of(expected)
+
+
+def test_requests_per_hour_restart_without_new_input_is_stable(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-hours-restart-")
+    source = streams.raw_stream_path(sf001, "weblog")
+    first = rows_of(streams.stream_requests_per_hour(spark, source, f"{scratch}/out"))
+    again = rows_of(streams.stream_requests_per_hour(spark, source, f"{scratch}/out"))
+    assert first == again == rows_of(weblog.requests_per_hour(read_raw(spark, sf001, "weblog")))
