@@ -47,10 +47,12 @@ def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> Dat
 class VersionedTable:
     """A Parquet table kept as committed, numbered snapshots under ``path``."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keep: int = 2):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = spark.createDataFrame([], schema).schema
+        self.keep = max(2, keep)
+        self._written: list[int] = []
 
     def _snapshot(self, version: int) -> str:
         return f"{self.path}/v={version:020d}"
@@ -78,8 +80,21 @@ class VersionedTable:
         return self.spark.read.schema(self.schema).parquet(self._snapshot(version))
 
     def write(self, df: DataFrame, version: int) -> None:
-        """Commit ``df`` as snapshot ``version``, replacing a stopped or earlier write of that number."""
+        """Commit ``df`` as snapshot ``version``, replacing a stopped or earlier write of that number.
+
+        Snapshots this object wrote earlier in the same run are removed once
+        ``keep`` newer ones exist; the newest two always stay, so a batch
+        replayed after a stop still finds the snapshot before it. Snapshots
+        from other runs are never removed.
+        """
         sinks.write_table(df.select(*[f.name for f in self.schema.fields]), self._snapshot(version))
+        if version not in self._written:
+            self._written.append(version)
+        self._written.sort()
+        stale, self._written = self._written[:-self.keep], self._written[-self.keep:]
+        for old in stale:
+            fs, hpath = sinks._hadoop_path(self.spark, self._snapshot(old))
+            fs.delete(hpath, True)
 
     def next_version(self) -> int:
         latest = self.latest_version()

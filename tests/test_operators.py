@@ -27,6 +27,16 @@ def test_merge_versions_is_idempotent(spark):
     assert rows_of(once) == rows_of(twice) == [(1, "2021-01-01", "a2"), (2, "2020-01-01", "b"), (3, "2020-01-01", "c")]
 
 
+def test_versioned_table_removes_only_its_own_older_snapshots(spark):
+    path = tempfile.mkdtemp(prefix="vt-keep-") + "/t"
+    earlier = VersionedTable(spark, path, "id long")
+    earlier.write(spark.createDataFrame([(0,)], "id long"), 0)
+    table = VersionedTable(spark, path, "id long")
+    for v in range(1, 5):
+        table.write(spark.createDataFrame([(v,)], "id long"), v)
+    assert table.versions() == [0, 3, 4] and table.read().collect()[0].id == 4
+
+
 def test_versioned_table_reads_latest_committed_snapshot(spark):
     table = VersionedTable(spark, tempfile.mkdtemp(prefix="vt-") + "/t", "id long")
     assert table.read().count() == 0
