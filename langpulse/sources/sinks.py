@@ -9,6 +9,7 @@ to tell a finished output from an unfinished one.
 from __future__ import annotations
 
 import hashlib
+import tempfile
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
@@ -26,13 +27,21 @@ CSV_TEXT_OPTIONS = {
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the session names for checkpoints."""
+    """The shared folder the session names for checkpoints.
+
+    A cluster must name one (``spark.checkpoint.dir``); only a session with a
+    ``local`` master and no folder set gets a fresh temporary one, since there
+    the driver's disk is the executors' disk.
+    """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
         return conf.rstrip("/")
     sc_dir = spark.sparkContext.getCheckpointDir()
     if sc_dir:
         return sc_dir.rstrip("/")
+    if spark.sparkContext.master.startswith("local"):
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="langpulse-checkpoints-"))
+        return spark.sparkContext.getCheckpointDir().rstrip("/")
     raise ValueError("set spark.checkpoint.dir to a shared folder, or pass an output root")
 
 
@@ -44,8 +53,11 @@ def default_output_root(spark: SparkSession, raw_root: str) -> str:
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     """Point ``SparkContext.checkpoint`` at the session's shared folder if it has none yet."""
-    if not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(checkpoint_root(spark))
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        root = checkpoint_root(spark)
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(root)
 
 
 def _hadoop_path(spark: SparkSession, path: str):
