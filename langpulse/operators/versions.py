@@ -58,7 +58,7 @@ class VersionedTable:
         return f"{self.path}/v={version:020d}"
 
     def versions(self) -> list[int]:
-        fs, hpath = sinks._hadoop_path(self.spark, self.path)
+        fs, hpath = sinks.hadoop_path(self.spark, self.path)
         if not fs.exists(hpath):
             return []
         found = []
@@ -93,7 +93,7 @@ class VersionedTable:
         self._written.sort()
         stale, self._written = self._written[:-self.keep], self._written[-self.keep:]
         for old in stale:
-            fs, hpath = sinks._hadoop_path(self.spark, self._snapshot(old))
+            fs, hpath = sinks.hadoop_path(self.spark, self._snapshot(old))
             fs.delete(hpath, True)
 
     def next_version(self) -> int:

@@ -1,8 +1,11 @@
 """Yearly per-language metrics of the question-and-answer dump.
 
-All metrics read cleaned posts: one row per post row and listed language tag
-(see :func:`langpulse.operators.cleaning.clean_posts`). A post with two listed
-tags counts under both; repeated and updated post rows count each time.
+The panel measures read cleaned posts: one row per post row and listed
+language tag (see :func:`langpulse.operators.cleaning.clean_posts`). A post
+with two listed tags counts under both; repeated and updated post rows count
+each time, as the panel defines them. The answer-timing analyses
+(:func:`time_to_first_answer`, :func:`accepted_answer_rate`) instead take each
+post at its latest version, since they follow links between posts.
 """
 
 from __future__ import annotations
