@@ -117,3 +117,11 @@ def test_join_dimension_equals_plain_join(spark):
         for min_hot_rows in (1, 10_000):
             split = join_dimension(fact, dim, "k", how, k=1, min_hot_rows=min_hot_rows)
             assert rows_of(split) == rows_of(fact.join(dim, "k", how))
+
+
+def test_upsert_job_twice_changes_nothing(spark, sf001):
+    out = tempfile.mkdtemp(prefix="upsert-twice-")
+    first = rows_of(jobs.upsert_posts(spark, sf001, out=out))
+    second = rows_of(jobs.upsert_posts(spark, sf001, out=out))
+    assert first == second
+    assert len(first) == read_raw(spark, sf001, "posts").select("id").distinct().count()
