@@ -9,7 +9,7 @@ write its outputs.
 
 __version__ = "0.1.0"
 
-OUTPUT_LAYOUT = "1"
+OUTPUT_LAYOUT = "2"
 """Version of the output-zone layout (tables, reports, stream checkpoints). A change that makes earlier
 outputs or stream checkpoints unreadable by the jobs bumps it, so default output roots never mix layouts."""
 
