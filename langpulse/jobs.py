@@ -286,6 +286,20 @@ def language_share_of_activity(spark: SparkSession, root: str, years: Years = DE
                                                    lang.top_languages(tables["projects"], n))
 
 
+def pull_request_merge_rate(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Share of opened pull requests that are ever merged, per opening year and base-project language."""
+    t = cleaned_tables(spark, root, tables=("pull_request_history", "pull_requests", "projects"))
+    return repositories.pull_request_merge_rate(t["pull_request_history"], t["pull_requests"], t["projects"],
+                                                lang.top_languages(t["projects"], n))
+
+
+def issue_close_time(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Mean calendar days from an issue's creation to its first close, per creation year and listed language."""
+    projects = cleaned(spark, root, "projects")
+    return repositories.issue_close_time(read_raw(spark, root, "issues"), read_raw(spark, root, "issue_events"),
+                                         projects, lang.top_languages(projects, n), years)
+
+
 def language_rank_changes(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Yearly rank of each listed language by new projects, with the change from the year before."""
     projects = cleaned(spark, root, "projects")

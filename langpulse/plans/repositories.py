@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from langpulse.functions.columns import date_boundaries
 from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
 from langpulse.plans.languages import listed_projects
@@ -310,6 +311,50 @@ def language_share_of_activity(tables: dict[str, DataFrame], raw_posts: DataFram
     )
 
 
+
+def pull_request_merge_rate(history: DataFrame, pull_requests: DataFrame, projects: DataFrame,
+                            languages: DataFrame) -> DataFrame:
+    """Per opening year and base-project language: pull requests opened, those ever merged, and the share.
+
+    A pull request counts once per year in which it was opened; it is merged
+    when any cleaned history row of it has action ``merged``. Merged ids are
+    de-duplicated before the join, so each opened pull request meets one row.
+    """
+    opened = history.where(F.col("action") == "opened").select("year", "pr_id").distinct()
+    merged = history.where(F.col("action") == "merged").select("pr_id", F.lit(1).alias("m")).distinct()
+    flagged = opened.join(merged, "pr_id", "left").join(pull_requests.select("pr_id", "project_id"), "pr_id")
+    joined = flagged.join(listed_projects(projects, languages), "project_id")
+    return joined.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("num_opened"),
+        F.count("m").alias("num_merged"),
+        (F.count("m") / F.count(F.lit(1))).alias("merge_rate"),
+    )
+
+
+def issue_close_time(raw_issues: DataFrame, raw_events: DataFrame, projects: DataFrame, languages: DataFrame,
+                     years: tuple[int, int]) -> DataFrame:
+    """Per issue creation year and listed language: issues, closed issues, mean calendar days to the first close.
+
+    Issues and events are cleaned by the usual rules but keep their
+    timestamps; events are reduced to the first close per issue before the
+    join, so an issue closed many times reaches it as one row.
+    """
+    issue_spec = cleaning.cleaning_specs()["issues"]
+    event_spec = cleaning.cleaning_specs()["issue_events"]
+    issues = raw_issues.where(cleaning.keep_condition(issue_spec, years)).select(
+        F.col("id").alias("issue_id"), F.col("repo_id").alias("project_id"), "created_at")
+    first_close = (raw_events.where(cleaning.keep_condition(event_spec, years) & (F.col("action") == "closed"))
+                   .groupBy("issue_id").agg(F.min("created_at").alias("closed_at")))
+    joined = (issues.join(first_close, "issue_id", "left").join(listed_projects(projects, languages), "project_id")
+              .withColumn("year", F.year("created_at").cast("int")))
+    days = date_boundaries("created_at", "closed_at")
+    return joined.groupBy(*KEYS).agg(
+        F.count(F.lit(1)).alias("num_issues"),
+        F.count("closed_at").alias("num_closed"),
+        F.avg(days).alias("avg_days_to_close"),
+    )
+
+
 # Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 ACTIVITY_CTE = """
@@ -434,3 +479,25 @@ LEFT JOIN ct USING (year) LEFT JOIN ut USING (year) LEFT JOIN qt USING (year)"""
        WHERE project_id IN (SELECT project_id FROM cl_projects) GROUP BY year)""",
     """qt AS (SELECT CAST(year(TRY_CAST(creation_date AS TIMESTAMP)) AS INT) AS year, count(*) AS n FROM posts
        WHERE post_type_id = 1 AND TRY_CAST(creation_date AS TIMESTAMP) IS NOT NULL GROUP BY 1)""")
+
+PULL_REQUEST_MERGE_RATE_SQL = with_cleaned_sql("""
+SELECT o.year, p.language, count(*) AS num_opened,
+       count(*) FILTER (WHERE o.pr_id IN (SELECT pr_id FROM cl_pull_request_history WHERE action = 'merged'))
+         AS num_merged,
+       count(*) FILTER (WHERE o.pr_id IN (SELECT pr_id FROM cl_pull_request_history WHERE action = 'merged'))
+         / count(*) AS merge_rate
+FROM (SELECT DISTINCT year, pr_id FROM cl_pull_request_history WHERE action = 'opened') o
+JOIN cl_pull_requests r USING (pr_id) JOIN listed_projects p ON p.project_id = r.project_id
+GROUP BY o.year, p.language""")
+
+ISSUE_CLOSE_TIME_SQL = with_cleaned_sql("""
+SELECT CAST(year(i.created_at) AS INT) AS year, p.language, count(*) AS num_issues, count(f.closed_at) AS num_closed,
+       avg(CAST(f.closed_at AS DATE) - CAST(i.created_at AS DATE)) AS avg_days_to_close
+FROM issues i
+LEFT JOIN (SELECT issue_id, min(created_at) AS closed_at FROM issue_events
+           WHERE event_id IS NOT NULL AND issue_id IS NOT NULL AND action = 'closed' AND created_at IS NOT NULL
+             AND year(created_at) BETWEEN 2007 AND 2019 GROUP BY issue_id) f ON f.issue_id = i.id
+JOIN listed_projects p ON p.project_id = i.repo_id
+WHERE i.id IS NOT NULL AND i.repo_id IS NOT NULL AND i.created_at IS NOT NULL AND i.issue_id IS NOT NULL
+  AND year(i.created_at) BETWEEN 2007 AND 2019
+GROUP BY 1, 2""")

@@ -70,6 +70,8 @@ CASES = [
     (jobs.language_rank_changes, repositories.LANGUAGE_RANK_CHANGES_SQL),
     (jobs.fork_activity_by_language, repositories.FORK_ACTIVITY_BY_LANGUAGE_SQL),
     (jobs.language_share_of_activity, repositories.LANGUAGE_SHARE_OF_ACTIVITY_SQL),
+    (jobs.pull_request_merge_rate, repositories.PULL_REQUEST_MERGE_RATE_SQL),
+    (jobs.issue_close_time, repositories.ISSUE_CLOSE_TIME_SQL),
 ]
 
 def _run(job, spark, root, out):
