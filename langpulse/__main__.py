@@ -19,7 +19,7 @@ from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS, jobs
 
 def job_names() -> list[str]:
     return sorted(name for name, fn in vars(jobs).items()
-                  if inspect.isfunction(fn) and not name.startswith("_")
+                  if inspect.isfunction(fn) and not name.startswith("_") and name not in jobs.HELPERS
                   and list(inspect.signature(fn).parameters)[:2] == ["spark", "root"])
 
 

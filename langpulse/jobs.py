@@ -40,6 +40,9 @@ from langpulse.streaming import jobs as streams
 
 Years = tuple[int, int]
 
+HELPERS = ("output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts")
+"""Functions here that build inputs for jobs rather than run one."""
+
 PROFILE_SCHEMA = (
     "col_name string, data_type string, num_rows bigint, num_nulls bigint, num_spaces bigint, "
     "num_blanks bigint, count bigint, min bigint, max bigint, num_distinct bigint"
