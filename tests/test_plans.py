@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from langpulse import jobs
+from langpulse.operators import cleaning, profiling
 from langpulse.operators.profiling import profile_columns
-from langpulse.plans import questions
+from langpulse.plans import languages, quality, questions, repositories, weblog
+from langpulse.sources.raw import read_raw
 
 
 def plan_text(df) -> str:
@@ -37,3 +39,36 @@ def test_profile_scans_its_table_once(spark, sf001):
 def test_language_list_is_the_only_broadcast_hint(spark, sf001):
     text = jobs.cleaned_posts(spark, sf001)._jdf.queryExecution().optimizedPlan().toString()
     assert text.count("strategy=broadcast") == 1
+
+
+FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython",
+             "FlatMapGroupsInPandas", "MapInPandas")
+
+
+def test_no_plan_has_cartesian_products_or_python_nodes(spark, sf001):
+    t = jobs.cleaned_tables(spark, sf001)
+    langs = languages.top_languages(t["projects"])
+    posts = read_raw(spark, sf001, "posts")
+    log, accounts = read_raw(spark, sf001, "weblog"), read_raw(spark, sf001, "accounts")
+    plans = {
+        **repositories.all_metrics(t, langs),
+        "panel": repositories.repository_panel(repositories.all_metrics(t, langs)),
+        "active": repositories.active_users_per_year(t["commits"], t["pull_request_history"], t["pull_requests"]),
+        "retention": repositories.contributor_retention(t["commits"], t["pull_request_history"],
+                                                        t["pull_requests"], t["projects"], langs),
+        "share": repositories.language_share_of_activity(t, posts, langs),
+        "merge_rate": repositories.pull_request_merge_rate(t["pull_request_history"], t["pull_requests"],
+                                                           t["projects"], langs),
+        "qa": questions.qa_panel(cleaning.clean_posts(posts, langs)),
+        "first_answer": questions.time_to_first_answer(posts, langs),
+        "accepted": questions.accepted_answer_rate(posts, langs),
+        "gap": languages.language_tag_gap(t["projects"], posts),
+        "profile": profiling.profile_columns(t["commits"]),
+        "orphans": quality.orphan_references(t, read_raw(spark, sf001, "users")),
+        "repeats": quality.repeat_count(posts, "posts"),
+        "ips": weblog.account_ips(log, accounts),
+        "hours": weblog.requests_per_hour(log),
+    }
+    for name, df in plans.items():
+        text = plan_text(df)
+        assert not any(node in text for node in FORBIDDEN), name
