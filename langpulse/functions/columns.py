@@ -21,12 +21,6 @@ def calendar_year(ts: str | Column) -> Column:
     return F.year(ts).cast("int")
 
 
-def in_years(year: str | Column, years: tuple[int, int]) -> Column:
-    """Whether ``year`` lies in the inclusive range ``years``."""
-    lo, hi = years
-    return F.col(year).between(lo, hi) if isinstance(year, str) else year.between(lo, hi)
-
-
 def as_long(text: str | Column) -> Column:
     """Read a text as a 64-bit integer; null when it is not a whole number."""
     col = F.col(text) if isinstance(text, str) else text

@@ -24,11 +24,6 @@ from pyspark.sql.types import (
 
 from langpulse.operators.cleaning import with_cleaned_sql
 
-PROFILE_COLUMNS = (
-    "col_name", "data_type", "num_rows", "num_nulls", "num_spaces", "num_blanks",
-    "count", "min", "max", "num_distinct",
-)
-
 _INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 _FLOATING = (FloatType, DoubleType)
 

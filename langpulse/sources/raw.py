@@ -19,6 +19,3 @@ def read_raw(spark: SparkSession, root: str, table: str) -> DataFrame:
     """
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(raw_path(root, table))
 
-
-def read_raw_tables(spark: SparkSession, root: str, tables) -> dict[str, DataFrame]:
-    return {t: read_raw(spark, root, t) for t in tables}
