@@ -14,6 +14,12 @@ writes each micro-batch's result with a sink that is idempotent per batch id:
 Snapshot numbers are batch ids, so a batch replayed after a stop rewrites its
 own snapshot from the one before it.
 
+Each job has two forms: ``*_writer`` returns the configured, unstarted
+``DataStreamWriter``, to be started with any trigger (for example
+``.trigger(processingTime="1 minute").start()`` for a continuously running
+stream); ``stream_*`` starts it with the available-now trigger, waits until the
+input present at start is processed, and returns the result table.
+
 A restart with the same checkpoint folder resumes after the last committed
 batch: no input is skipped or applied twice.
 """
@@ -22,7 +28,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.functions.columns import log_request_instant, space_fields, utc_wall_clock
@@ -55,6 +61,11 @@ def run_available(query: StreamingQuery) -> None:
         raise query.exception()
 
 
+def snapshot_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The newest committed snapshot of a stream's stored table."""
+    return VersionedTable(spark, path, schema).read()
+
+
 def language_list_once(spark: SparkSession, projects: DataFrame, path: str, n: int) -> DataFrame:
     """The top-``n`` language list of the static projects, computed on the first run and kept at ``path``.
 
@@ -74,20 +85,25 @@ def _upsert_sink(table: VersionedTable, keys: list[str]):
     return merge
 
 
+def clean_commits_writer(spark: SparkSession, source: str, out: str, years=DEFAULT_YEARS,
+                         max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that cleans commits as dump files arrive and appends them to ``out/cleaned``."""
+    cleaned = cleaning.clean_table(stream_source(spark, source, "commits", max_files_per_trigger), "commits", years)
+    return (cleaned.writeStream.format("parquet").option("path", f"{out}/cleaned")
+            .option("checkpointLocation", f"{out}/checkpoint").outputMode("append"))
+
+
 def stream_clean_commits(spark: SparkSession, source: str, out: str, years=DEFAULT_YEARS,
                          max_files_per_trigger: int | None = None) -> DataFrame:
-    """Clean commits as dump files arrive, appending to ``out/cleaned``; returns the cleaned table."""
-    cleaned = cleaning.clean_table(stream_source(spark, source, "commits", max_files_per_trigger), "commits", years)
-    query = (cleaned.writeStream.format("parquet").option("path", f"{out}/cleaned")
-             .option("checkpointLocation", f"{out}/checkpoint").outputMode("append")
-             .trigger(availableNow=True).start())
-    run_available(query)
+    """Clean the commits that have arrived, appending to ``out/cleaned``; returns the cleaned table."""
+    run_available(clean_commits_writer(spark, source, out, years, max_files_per_trigger)
+                  .trigger(availableNow=True).start())
     return spark.read.schema(CLEANED_SCHEMAS["commits"]).parquet(f"{out}/cleaned")
 
 
-def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, out: str, years=DEFAULT_YEARS,
-                       n: int = DEFAULT_TOP_N, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain commits per year and listed language as commits stream in.
+def num_commits_writer(spark: SparkSession, source: str, projects: DataFrame, out: str, years=DEFAULT_YEARS,
+                       n: int = DEFAULT_TOP_N, max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that maintains commits per year and listed language in ``out/table``.
 
     ``projects`` is the raw project table, read as a static table; the language
     list is computed from it once and written to ``out/languages``. Each
@@ -112,21 +128,49 @@ def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, ou
         table.write(totals, batch_id)
 
     raw = stream_source(spark, source, "commits", max_files_per_trigger)
-    query = (raw.writeStream.option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(add_batch).trigger(availableNow=True).start())
-    run_available(query)
-    return table.read()
+    return raw.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(add_batch)
+
+
+def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, out: str, years=DEFAULT_YEARS,
+                       n: int = DEFAULT_TOP_N, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the commits that have arrived and return the commit counts per year and listed language."""
+    run_available(num_commits_writer(spark, source, projects, out, years, n, max_files_per_trigger)
+                  .trigger(availableNow=True).start())
+    return snapshot_table(spark, f"{out}/table", "year int, language string, num_commits bigint")
+
+
+REQUESTS_PER_USER_SCHEMA = "user_id string, num_requests bigint"
+
+
+def requests_per_user_writer(spark: SparkSession, source: str, out: str,
+                             max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that maintains request counts per user field in ``out/table``."""
+    counts = weblog.requests_per_user(stream_source(spark, source, "weblog", max_files_per_trigger))
+    table = VersionedTable(spark, f"{out}/table", REQUESTS_PER_USER_SCHEMA)
+    return (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
+            .foreachBatch(_upsert_sink(table, ["user_id"])))
 
 
 def stream_requests_per_user(spark: SparkSession, source: str, out: str,
                              max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain request counts per user field over a streamed web log."""
-    counts = weblog.requests_per_user(stream_source(spark, source, "weblog", max_files_per_trigger))
-    table = VersionedTable(spark, f"{out}/table", "user_id string, num_requests bigint")
-    query = (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(_upsert_sink(table, ["user_id"])).trigger(availableNow=True).start())
-    run_available(query)
-    return table.read()
+    """Process the log lines that have arrived and return request counts per user field."""
+    run_available(requests_per_user_writer(spark, source, out, max_files_per_trigger)
+                  .trigger(availableNow=True).start())
+    return snapshot_table(spark, f"{out}/table", REQUESTS_PER_USER_SCHEMA)
+
+
+def requests_per_hour_writer(spark: SparkSession, source: str, out: str, lateness: str = "3 hours",
+                             max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that appends finished hours of request counts per user to ``out/hours``."""
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    lines = stream_source(spark, source, "weblog", max_files_per_trigger)
+    fields = lines.select(space_fields("line").alias("f"), log_request_instant("line").alias("ts"))
+    timed = fields.where((F.size("f") >= 3) & F.col("ts").isNotNull()).select("ts", F.col("f")[2].alias("user_id"))
+    hourly = (timed.withWatermark("ts", lateness)
+              .groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("num_requests"))
+              .select(utc_wall_clock("w.start", zone).alias("hour_start"), "user_id", "num_requests"))
+    return (hourly.writeStream.format("parquet").option("path", f"{out}/hours").outputMode("append")
+            .option("checkpointLocation", f"{out}/checkpoint"))
 
 
 def stream_requests_per_hour(spark: SparkSession, source: str, out: str, lateness: str = "3 hours",
@@ -140,16 +184,9 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     so the log is never scanned again.
     """
     zone = spark.conf.get("spark.sql.session.timeZone")
-    lines = stream_source(spark, source, "weblog", max_files_per_trigger)
-    fields = lines.select(space_fields("line").alias("f"), log_request_instant("line").alias("ts"))
-    timed = fields.where((F.size("f") >= 3) & F.col("ts").isNotNull()).select("ts", F.col("f")[2].alias("user_id"))
-    hourly = (timed.withWatermark("ts", lateness)
-              .groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("num_requests"))
-              .select(utc_wall_clock("w.start", zone).alias("hour_start"), "user_id", "num_requests"))
     checkpoint = f"{out}/checkpoint"
-    query = (hourly.writeStream.format("parquet").option("path", f"{out}/hours").outputMode("append")
-             .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
-    run_available(query)
+    run_available(requests_per_hour_writer(spark, source, out, lateness, max_files_per_trigger)
+                  .trigger(availableNow=True).start())
     done = spark.read.schema("hour_start timestamp_ntz, user_id string, num_requests bigint").parquet(f"{out}/hours")
     if not end_of_input or not sinks.path_exists(spark, f"{checkpoint}/state"):
         return done
@@ -161,9 +198,13 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     return done.unionByName(open_hours)
 
 
-def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,
-                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Maintain the Q&A panel while posts stream in.
+QA_OWNER_SCHEMA = ("year int, language string, owner_id bigint, q bigint, a bigint, s bigint, u bigint, "
+                   "d bigint, c bigint")
+
+
+def qa_metrics_writer(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,
+                      max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that maintains the per-owner Q&A state behind the panel in ``out/table``.
 
     A distinct count cannot be updated incrementally from a total, so the state
     is kept per ``(year, language, owner_id)`` with the additive measures
@@ -181,14 +222,17 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
         F.sum(response_days()).alias("d"),
         F.count(response_days()).alias("c"),
     )
-    schema = ("year int, language string, owner_id bigint, q bigint, a bigint, s bigint, u bigint, "
-              "d bigint, c bigint")
-    table = VersionedTable(spark, f"{out}/table", schema)
-    query = (per_owner.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(_upsert_sink(table, ["year", "language", "owner_id"]))
-             .trigger(availableNow=True).start())
-    run_available(query)
-    state = table.read()
+    table = VersionedTable(spark, f"{out}/table", QA_OWNER_SCHEMA)
+    return (per_owner.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
+            .foreachBatch(_upsert_sink(table, ["year", "language", "owner_id"])))
+
+
+def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,
+                      max_files_per_trigger: int | None = None) -> DataFrame:
+    """Process the posts that have arrived and return the Q&A panel."""
+    run_available(qa_metrics_writer(spark, source, projects, out, n, max_files_per_trigger)
+                  .trigger(availableNow=True).start())
+    state = snapshot_table(spark, f"{out}/table", QA_OWNER_SCHEMA)
     return state.groupBy("year", "language").agg(
         F.nullif(F.sum("q"), F.lit(0)).cast("bigint").alias("so_num_questions"),
         F.sum("a").cast("bigint").alias("so_num_answers"),
@@ -199,21 +243,27 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
     )
 
 
-def stream_upsert_posts(spark: SparkSession, source: str, out: str,
-                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Keep a current-state posts table from a stream of post versions; newer ``last_activity_date`` wins."""
+CURRENT_POSTS_SCHEMA = ("id bigint, post_type_id bigint, score bigint, answer_count bigint, "
+                        "last_activity_date string, tags string, body string")
+
+
+def upsert_posts_writer(spark: SparkSession, source: str, out: str,
+                        max_files_per_trigger: int | None = None) -> DataStreamWriter:
+    """The unstarted stream that merges arriving post versions into the current-state table ``out/table``."""
     cols = ["id", "post_type_id", "score", "answer_count", "last_activity_date", "tags", "body"]
     versions = stream_source(spark, source, "posts", max_files_per_trigger).select(*cols)
-    schema = ("id bigint, post_type_id bigint, score bigint, answer_count bigint, last_activity_date string, "
-              "tags string, body string")
-    table = VersionedTable(spark, f"{out}/table", schema)
+    table = VersionedTable(spark, f"{out}/table", CURRENT_POSTS_SCHEMA)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         current = table.read(before=batch_id)
         table.write(latest_versions(current.unionByName(batch), ["id"], "last_activity_date"), batch_id)
 
-    query = (versions.writeStream.option("checkpointLocation", f"{out}/checkpoint")
-             .foreachBatch(merge).trigger(availableNow=True).start())
-    run_available(query)
-    return table.read()
+    return versions.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(merge)
+
+
+def stream_upsert_posts(spark: SparkSession, source: str, out: str,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Merge the post versions that have arrived; newer ``last_activity_date`` wins. Returns the current table."""
+    run_available(upsert_posts_writer(spark, source, out, max_files_per_trigger).trigger(availableNow=True).start())
+    return snapshot_table(spark, f"{out}/table", CURRENT_POSTS_SCHEMA)
 

@@ -102,3 +102,16 @@ def test_requests_per_hour_restart_without_new_input_is_stable(spark, sf001):
     first = rows_of(streams.stream_requests_per_hour(spark, source, f"{scratch}/out"))
     again = rows_of(streams.stream_requests_per_hour(spark, source, f"{scratch}/out"))
     assert first == again == rows_of(weblog.requests_per_hour(read_raw(spark, sf001, "weblog")))
+
+
+def test_writer_runs_as_a_continuous_stream(spark, sf001):
+    scratch = tempfile.mkdtemp(prefix="stream-continuous-")
+    source = streams.raw_stream_path(sf001, "weblog")
+    query = streams.requests_per_user_writer(spark, source, f"{scratch}/out").trigger(
+        processingTime="1 second").start()
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    result = streams.snapshot_table(spark, f"{scratch}/out/table", streams.REQUESTS_PER_USER_SCHEMA)
+    assert rows_of(result) == rows_of(weblog.requests_per_user(read_raw(spark, sf001, "weblog")))
