@@ -5,7 +5,9 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+from langpulse import jobs
 from langpulse.sources.dumpcsv import read_typed_csv, write_dump_csv
+from langpulse.sources.keylist import read_key_list, write_key_list
 from langpulse.sources.schemas import RAW_SCHEMAS
 from langpulse.sources.sinks import read_report, write_report
 from langpulse.sources.xmlrows import read_post_xml
@@ -47,3 +49,22 @@ def test_post_xml_lines(spark):
     got = {r.id: r for r in read_post_xml(spark, f"{folder}/posts").collect()}
     assert got[1].tags == "<c#><go>" and got[1].answer_count == 0 and got[1].owner_user_id is None
     assert got[2].score == -1 and got[2].owner_user_id == 9 and got[2].tags is None
+
+
+def test_key_list_keeps_spaces_and_has_no_header(spark):
+    path = tempfile.mkdtemp(prefix="keys-") + "/languages"
+    df = spark.createDataFrame([("go ",), ("c#",), ("tarn script",)], "language string")
+    write_key_list(df, path)
+    lines = sorted(r.value for r in spark.read.text(path).collect())
+    assert lines == ["c#", "go ", "tarn script"]
+    assert rows_of(read_key_list(spark, path)) == rows_of(df)
+
+
+def test_account_ip_lines_written(spark, sf001, out):
+    per_user = {r.user_id: r.ips for r in jobs.account_ips(spark, sf001, out=out).collect()}
+    lines = [r.value for r in spark.read.text(f"{out}/analysis/account_ips").collect()]
+    assert len(lines) == len(per_user)
+    for line in lines:
+        user, ips = line[1:-2].split(",List(", 1)
+        assert line.startswith("(") and line.endswith("))")
+        assert ips.split(", ") == per_user[user]
