@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+from pathlib import Path
+
 from langpulse.__main__ import job_names, main
 
 
@@ -15,3 +18,9 @@ def test_cli_runs_a_job(spark, sf001, out, capsys):
     printed = capsys.readouterr().out.splitlines()
     rows = [line for line in printed if line.startswith("|")]
     assert rows[0].strip("| ").startswith("language") and len(rows) == 4
+
+
+def test_readme_lists_every_job():
+    readme = (Path(__file__).resolve().parents[1] / "README.md").read_text()
+    listed = set(re.findall(r"^\| `([a-z_]+)` \|", readme, re.M))
+    assert listed == set(job_names())
