@@ -12,6 +12,12 @@ session's ``spark.checkpoint.dir``, one per raw root):
     Single-file CSV profiles.
 ``quarantine/<table>``
     Removed raw rows with the reason they were removed.
+``current/posts``
+    Current-state posts, as committed snapshots (see :mod:`langpulse.operators.versions`).
+``models/``
+    The saved unanswered-question model and its scores.
+``streams/<job>``
+    Each streaming job's output and checkpoint.
 
 Every write overwrites, so a rerun after a stop replaces what a stopped run
 left behind. A job's result is read back from what it wrote, which also cuts
