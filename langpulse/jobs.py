@@ -20,8 +20,9 @@ session's ``spark.checkpoint.dir``, one per raw root):
     Each streaming job's output and checkpoint.
 
 Every write overwrites, so a rerun after a stop replaces what a stopped run
-left behind. A job's result is read back from what it wrote, which also cuts
-the lineage of the plan that produced it.
+left behind. A job that writes returns its result read back from what it
+wrote, which also cuts the lineage of the plan that produced it; a job that
+only computes returns a lazy DataFrame for the caller to act on.
 """
 
 from __future__ import annotations
