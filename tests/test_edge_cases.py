@@ -239,3 +239,51 @@ def test_profile_in_several_passes_equals_one_pass(spark):
     one = [tuple(r) for r in profile_columns(df).collect()]
     several = [tuple(r) for r in profile_columns(df, columns_per_pass=1).collect()]
     assert one == several and [r[0] for r in one] == ["i", "s", "d"]
+
+
+def answer(pid, parent, created, last="2020-01-01T00:00:00.000"):
+    return (pid, 2, parent, None, created, 1, None, "b", 9, None, None, None, last, None, None, None, 0, None,
+            None, None)
+
+
+def test_first_answer_is_the_earliest_and_orphans_are_ignored(spark):
+    posts = raw(spark, "posts", [
+        post(1, 1, "2015-01-01T23:00:00.000", "<go>", answers=2),
+        answer(10, 1, "2015-01-05T10:00:00.000"),
+        answer(11, 1, "2015-01-02T00:30:00.000"),
+        answer(12, 99, "2015-01-01T23:30:00.000"),
+        post(2, 1, "2015-03-01T10:00:00.000", "<go><go>", answers=0),
+    ])
+    row = questions.time_to_first_answer(posts, langs(spark, "go")).collect()[0]
+    assert (row.num_questions, row.num_answered, row.avg_days_to_first_answer) == (2, 1, 1.0)
+
+
+def test_accepted_answer_must_be_present(spark):
+    accepted = post(1, 1, "2015-01-01T10:00:00.000", "<go>", answers=1)
+    missing = post(2, 1, "2015-01-01T10:00:00.000", "<go>", answers=1)
+    rows = [accepted[:3] + (10,) + accepted[4:], missing[:3] + (77,) + missing[4:],
+            answer(10, 1, "2015-01-02T10:00:00.000")]
+    row = questions.accepted_answer_rate(raw(spark, "posts", rows), langs(spark, "go")).collect()[0]
+    assert (row.num_questions, row.num_accepted, row.accepted_rate) == (2, 1, 0.5)
+
+
+def test_merge_rate_counts_each_opened_pull_request_once_per_year(spark):
+    history = cleaned_df(spark, "pull_request_history", [
+        (1, 7, "opened", 5, 2015), (2, 7, "opened", 5, 2015), (3, 7, "merged", 6, 2016),
+        (4, 8, "opened", 5, 2015), (5, 9, "merged", 5, 2015)])
+    prs = cleaned_df(spark, "pull_requests", [(7, 11, 10, 1, 2, 1), (8, 11, 10, 1, 2, 2), (9, 11, 10, 1, 2, 3)])
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014)])
+    row = repositories.pull_request_merge_rate(history, prs, projects, langs(spark, "go")).collect()[0]
+    assert (row.year, row.num_opened, row.num_merged, row.merge_rate) == (2015, 2, 1, 0.5)
+
+
+def test_retention_counts_next_year_in_the_same_language(spark):
+    commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2015), (2, 5, 5, 10, 2016), (3, 6, 6, 10, 2015),
+                                            (4, 6, 6, 11, 2016)])
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014), (11, 1, "c", 2014)])
+    empty_h = cleaned_df(spark, "pull_request_history", [])
+    prs = cleaned_df(spark, "pull_requests", [])
+    rows = {(r.year, r.language): (r.num_users, r.num_retained)
+            for r in repositories.contributor_retention(commits, empty_h, prs, projects,
+                                                        langs(spark, "go", "c")).collect()}
+    assert rows == {(2015, "go"): (2, 1), (2016, "go"): (1, 0), (2016, "c"): (1, 0)}

@@ -19,3 +19,11 @@ def test_refresh_resumes_after_a_stop(spark, sf001, out):
     assert os.path.exists(f"{out}/cleaned/posts/_SUCCESS")
     assert os.path.getmtime(f"{out}/cleaned/commits/_SUCCESS") == before
     assert os.path.getmtime(f"{out}/analysis/qa_metrics/_SUCCESS") > panel_before
+
+
+def test_refresh_without_resume_redoes_every_stage(spark, sf001, out):
+    jobs.refresh_all_reports(spark, sf001, out=out)
+    before = os.path.getmtime(f"{out}/cleaned/commits/_SUCCESS")
+    again = rows_of(jobs.refresh_all_reports(spark, sf001, out=out, resume=False))
+    assert os.path.getmtime(f"{out}/cleaned/commits/_SUCCESS") > before
+    assert len(again) == 17
