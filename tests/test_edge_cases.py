@@ -287,3 +287,44 @@ def test_retention_counts_next_year_in_the_same_language(spark):
             for r in repositories.contributor_retention(commits, empty_h, prs, projects,
                                                         langs(spark, "go", "c")).collect()}
     assert rows == {(2015, "go"): (2, 1), (2016, "go"): (1, 0), (2016, "c"): (1, 0)}
+
+
+def test_fork_commits_use_the_raw_fork_flag(spark):
+    projects = raw(spark, "projects", [(10, "u", 1, "n", None, "Go", T(2014, 1, 1), None, 0, None),
+                                       (11, "u", 1, "n", None, "go", T(2014, 1, 1), 10, 0, None)])
+    commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2015), (2, 5, 5, 11, 2015), (3, 5, 5, 11, 2015)])
+    row = repositories.fork_activity_by_language(commits, projects, langs(spark, "go")).collect()[0]
+    assert (row.num_commits, row.fork_commits) == (3, 2) and row.fork_share == pytest.approx(2 / 3)
+
+
+def test_shares_divide_by_all_languages(spark):
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014), (11, 1, "cobol", 2014)])
+    commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2015), (2, 6, 6, 11, 2015), (3, 6, 6, 11, 2015),
+                                            (4, 7, 7, 99, 2015)])
+    tables = {"projects": projects, "commits": commits,
+              "pull_request_history": cleaned_df(spark, "pull_request_history", []),
+              "pull_requests": cleaned_df(spark, "pull_requests", [])}
+    posts = raw(spark, "posts", [post(1, 1, "2015-01-01T10:00:00.000", "<go>", answers=1),
+                                 post(2, 1, "2015-01-01T10:00:00.000", "<java>", answers=1)])
+    row = repositories.language_share_of_activity(tables, posts, langs(spark, "go")).collect()[0]
+    assert (row.commit_share, row.contributor_share, row.question_share) == (1 / 3, 1 / 2, 1 / 2)
+
+
+def test_issue_close_time_uses_the_first_close_in_range(spark):
+    issues = raw(spark, "issues", [(1, 10, None, None, 0, None, T(2015, 1, 1, 23), "1"),
+                                   (2, 10, None, None, 0, None, T(2015, 6, 1), "2")])
+    events = raw(spark, "issue_events", [("100", 1, 5, "closed", None, T(2015, 1, 3)),
+                                         ("101", 1, 5, "closed", None, T(2015, 1, 2, 0, 30)),
+                                         ("102", 2, 5, "closed", None, T(2020, 1, 1))])
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014)])
+    row = repositories.issue_close_time(issues, events, projects, langs(spark, "go"), (2007, 2019)).collect()[0]
+    assert (row.num_issues, row.num_closed, row.avg_days_to_close) == (2, 1, 1.0)
+
+
+def test_rank_changes(spark):
+    per_year = spark.createDataFrame([(2015, "go", 5), (2015, "c", 9), (2016, "go", 8), (2016, "c", 3),
+                                      (2016, "rust", 1)], "year int, language string, num_projects long")
+    rows = {(r.year, r.language): (r["rank"], r.previous_rank, r.rank_change)
+            for r in repositories.language_rank_changes(per_year).collect()}
+    assert rows[(2016, "go")] == (1, 2, 1) and rows[(2016, "c")] == (2, 1, -1)
+    assert rows[(2016, "rust")] == (3, None, None) and rows[(2015, "c")] == (1, None, None)
