@@ -11,9 +11,10 @@ factors. Each factor has at least ``window`` words and is cut.
 Only a part of all phrases is ever shuffled. Of any phrase, the least hash of its
 five-word pieces depends on its words alone, so a repeated phrase has a repeated
 least piece. The pieces that are least somewhere (about one word in nine) are
-counted first; phrases are then looked up only around repeated ones.
+counted first; phrases are then looked up only around repeated ones. Whole copies of
+an earlier text are set aside before and cut as one factor, and do not count.
 
-Phrases are compared by 64-bit hashes.
+Phrases are compared by 64-bit hashes, whole texts by MD5.
 """
 
 from __future__ import annotations
@@ -28,7 +29,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from langpulse.llm.storage import saved
-from langpulse.llm.words import as_signed, chunks, find_words, ragged, sequence_hashes, sliding_extreme
+from langpulse.llm.words import as_signed, chunks, find_words, mix, ragged, sequence_hashes, sliding_extreme
 
 WINDOW = 20
 PIECE = 5
@@ -52,26 +53,34 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     """
     if window < PIECE:
         raise ValueError(f"window must be at least {PIECE} words")
-    known = docs.where(F.col("doc_id").isNotNull()).select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
-    pieces = known.mapInArrow(lambda batches: _least_pieces(batches, window), "piece long, doc_id long")
-    repeated = pieces.groupBy("piece").count().where("count > 1").select("piece")
-    around = pieces.join(repeated, "piece").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+    digests = known.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
+    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
+    copies = saved(digests.join(originals, "digest").where("copy_of < doc_id").select("doc_id", "copy_of"), "copies")
+
+    pieces = known.select("doc_id", "text", F.hash("text").alias("tag")).mapInArrow(
+        lambda batches: _least_pieces(batches, window), "piece long, doc_id long, tag int, again boolean")
+    repeated = saved(pieces.groupBy("piece").agg(F.min("tag").alias("a"), F.max("tag").alias("b"), F.max("again").alias("again"))
+                     .where("a < b or again").select("piece"), "pieces")
+    around = (pieces.select("piece", "doc_id").join(repeated, "piece").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+              .join(copies, "doc_id", "left_anti"))
 
     phrases = saved(
         known.join(around, "doc_id").mapInArrow(
             lambda batches: _phrases(batches, window), "phrase long, doc_id long, again boolean"),
         "phrases")
-    index = (phrases.groupBy("phrase")
-             .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
-             .where("source < last or within").select("phrase", "source"))
+    index = saved(phrases.groupBy("phrase")
+                  .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
+                  .where("source < last or within").select("phrase", "source"), "index")
     found = (phrases.join(index, "phrase").where("source < doc_id or again")
-             .groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "source")).alias("found"))
-             .withColumnRenamed("doc_id", "found_in"))
+             .groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "source")).alias("found")))
+    found = found.select(F.col("doc_id").alias("found_in"), "found", F.lit(None).cast("long").alias("copy_of")).union(
+        copies.select("doc_id", F.array().cast(found.schema["found"].dataType), "copy_of"))
 
     others = [c for c in docs.columns if c not in ("doc_id", "text", *ADDED)]
     rows = docs.select("doc_id", "text", F.struct(F.lit(0).alias("_"), *(F.col(f"`{c}`") for c in others)).alias("rest"))
-    joined = rows.join(found, rows.doc_id == found.found_in, "left").select("doc_id", "text", "rest", "found")
+    joined = rows.join(found, rows.doc_id == found.found_in, "left").select("doc_id", "text", "rest", "found", "copy_of")
     schema = StructType(joined.schema.fields[:3] + StructType.fromDDL(ADDED_SCHEMA).fields)
     cut = joined.mapInArrow(lambda batches: _cut(batches, window), schema)
     return cut.select(*(F.col("rest").getField(c).alias(c) if c in others else c for c in docs.columns if c not in ADDED),
@@ -87,9 +96,10 @@ def _least_of_phrases(hashes: np.ndarray, bounds: np.ndarray, window: int) -> tu
 
 
 def _least_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
+    """A text's pieces that are least in some phrase, once each; ``again`` if the text repeats one."""
     span = window - PIECE + 1
     for batch in batches:
-        ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
+        ids, tags = (batch.column(name).to_numpy(zero_copy_only=False) for name in ("doc_id", "tag"))
         for chunk in chunks(batch.column("text")):
             words = find_words(chunk)
             pieces, least = _least_of_phrases(words.hashes, words.bounds, window)
@@ -98,8 +108,10 @@ def _least_pieces(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa
             pad = np.zeros(span - 1, np.uint64)
             chosen = np.flatnonzero(pieces == sliding_extreme(np.concatenate([pad, least, pad]), span, np.maximum))
             row = np.searchsorted(words.bounds, chosen, "right") - 1 + chunk.first
-            yield pa.RecordBatch.from_arrays([pa.array(as_signed(pieces[chosen])), pa.array(ids[row])],
-                                             ["piece", "doc_id"])
+            _, once, n = np.unique(mix(pieces[chosen] + row.astype(np.uint64)), return_index=True, return_counts=True)
+            row = row[once]
+            yield pa.RecordBatch.from_arrays([pa.array(as_signed(pieces[chosen[once]])), pa.array(ids[row]),
+                                              pa.array(tags[row]), pa.array(n > 1)], ["piece", "doc_id", "tag", "again"])
 
 
 def _lists(column: pa.ListArray) -> tuple[np.ndarray, pa.Array]:
@@ -150,7 +162,7 @@ def _factors(phrases: np.ndarray, found: np.ndarray, sources: np.ndarray, doc_id
 def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         ids = batch.column("doc_id").to_numpy(zero_copy_only=False)
-        text = batch.column("text")
+        text, copy_of = batch.column("text"), batch.column("copy_of").to_pylist()
         offsets, values = _lists(batch.column("found"))
         hashes, sources = (values.field(i).to_numpy(zero_copy_only=False) for i in range(2))
         n_words, n_removed = np.zeros(len(text), np.int64), np.zeros(len(text), np.int64)
@@ -159,11 +171,16 @@ def _cut(batches: Iterator[pa.RecordBatch], window: int) -> Iterator[pa.RecordBa
             words = find_words(chunk)
             n_words[chunk.first:chunk.last] = np.diff(words.bounds)
             phrases = sequence_hashes(words.hashes, window)
-            for row in np.flatnonzero(np.diff(offsets[chunk.first:chunk.last + 1])) + chunk.first:
+            for row in range(chunk.first, chunk.last):
                 a, b = words.bounds[row - chunk.first:row - chunk.first + 2]
                 own = slice(offsets[row], offsets[row + 1])
-                starts, lengths, source = _factors(phrases[a:max(a, b - window + 1)], hashes[own].view(np.uint64),
-                                                   sources[own], ids[row], window)
+                if copy_of[row] is not None and b - a >= window:
+                    starts, lengths, source = np.array([0]), np.array([b - a]), [copy_of[row]]
+                elif own.start < own.stop:
+                    starts, lengths, source = _factors(phrases[a:max(a, b - window + 1)], hashes[own].view(np.uint64),
+                                                       sources[own], ids[row], window)
+                else:
+                    continue
                 if not len(starts):
                     continue
                 gone = np.zeros(b - a, bool)
