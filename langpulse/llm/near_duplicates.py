@@ -72,8 +72,9 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     pairs = saved(keys.join(hubs, "key").where("doc_id != hub")
                   .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "pairs")
 
+    # Sorted joins, whatever the size: the ids of compared documents grow with the corpus.
     compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = texts.join(compared, "doc_id").mapInArrow(lambda batches: _sets(batches, shingle), "doc_id long, shingles array<long>")
+    sets = texts.join(compared.hint("merge"), "doc_id").mapInArrow(lambda batches: _sets(batches, shingle), "doc_id long, shingles array<long>")
     side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
     common = F.size(F.array_intersect("a_set", "b_set"))
     links = (pairs.join(side("a"), "a").join(side("b"), "b")
