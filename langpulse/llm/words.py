@@ -33,7 +33,10 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 class _Powers:
-    """Powers of the polynomial's base and of its inverse, kept as far as they were needed."""
+    """Powers of the polynomial's base and of its inverse, kept as far as they were needed.
+
+    They travel with each task, so the driver, which hashes only short texts, keeps few.
+    """
 
     up = np.ones(1, np.uint64)
     down = np.ones(1, np.uint64)
@@ -41,7 +44,7 @@ class _Powers:
     @classmethod
     def get(cls, n: int) -> tuple[np.ndarray, np.ndarray]:
         if len(cls.up) < n:
-            size = max(n, CHUNK_BYTES * 2)
+            size = 1 << n.bit_length()
             for name, base in (("up", _STEP), ("down", pow(_STEP, -1, 1 << 64))):
                 steps = np.full(size, base, np.uint64)
                 steps[0] = 1
