@@ -4,7 +4,7 @@ Texts are handled as one flat byte array, so the cost per word is a few
 vector operations. A word's hash is a polynomial over its bytes, read off two
 prefix sums; sequences of words are hashed the same way over word hashes.
 Memory is about forty bytes per byte of text in a chunk; a chunk holds about
-a megabyte, or one text if that is longer.
+a quarter of a megabyte, or one text if that is longer.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 SPACE_BYTES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 _MASK = (1 << 64) - 1
 _STEP = 0x9E3779B97F4A7C15
