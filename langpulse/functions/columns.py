@@ -60,10 +60,7 @@ def space_fields(line: str | Column) -> Column:
 
 def log_request_time(line: str | Column) -> Column:
     """Request time of a web-log line as a zone-less UTC timestamp; null when missing or unreadable."""
-    col = F.col(line) if isinstance(line, str) else line
-    stamp = F.regexp_extract(col, LOG_STAMP_PATTERN, 1)
-    parsed = F.try_to_timestamp(F.nullif(stamp, F.lit("")), F.lit("dd/MMM/yyyy:HH:mm:ss"))
-    return parsed.cast("timestamp_ntz")
+    return utc_wall_clock(log_request_instant(line))
 
 
 def log_request_instant(line: str | Column) -> Column:
@@ -78,10 +75,11 @@ def log_request_instant(line: str | Column) -> Column:
     return F.try_to_timestamp(text, F.lit("dd/MMM/yyyy:HH:mm:ss Z"))
 
 
-def utc_wall_clock(instant: str | Column, session_zone: str) -> Column:
-    """The zone-less UTC date-time of an instant, whatever the session time zone."""
-    col = F.col(instant) if isinstance(instant, str) else instant
-    return F.convert_timezone(F.lit(session_zone), F.lit("UTC"), col.cast("timestamp_ntz"))
+def utc_wall_clock(instant: str | Column) -> Column:
+    """The zone-less UTC date-time of an instant, counted from the epoch, so no local clock change can shift it."""
+    seconds = F.unix_micros(instant).cast("decimal(24,0)") / F.lit(1_000_000).cast("decimal(7,0)")
+    since = F.make_dt_interval(secs=seconds.cast("decimal(18,6)"))
+    return F.lit("1970-01-01 00:00:00").cast("timestamp_ntz") + since
 
 
 def first_csv_field(line: str | Column) -> Column:

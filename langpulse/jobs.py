@@ -47,7 +47,7 @@ from langpulse.streaming import jobs as streams
 
 Years = tuple[int, int]
 
-HELPERS = ("output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts")
+HELPERS = ("read_raw", "output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts")
 """Functions here that build inputs for jobs rather than run one."""
 
 PROFILE_SCHEMA = (
@@ -278,7 +278,7 @@ def contributor_retention(spark: SparkSession, root: str, years: Years = DEFAULT
     """Contributors per year and listed language, and how many stay active in that language the next year."""
     t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
     return repositories.contributor_retention(t["commits"], t["pull_request_history"], t["pull_requests"],
-                                              t["projects"], lang.top_languages(t["projects"], n))
+                                              t["projects"], lang.top_languages(t["projects"], n), years[1])
 
 
 def fork_activity_by_language(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS,
@@ -538,18 +538,25 @@ def refresh_all_reports(spark: SparkSession, root: str, out: str | None = None,
     Stages: clean the eight repository tables; write the language list; clean
     posts; profile every cleaned table; write the five single-metric reports,
     the repository panel and the Q&A panel. With ``resume``, a stage whose
-    output is already committed is skipped, so a rerun after a stop redoes only
-    unfinished stages; once a stage is redone, every later stage is redone too.
+    output was committed by a refresh with the same parameters and raw files, and
+    not written since, is skipped, so a rerun after a stop redoes only unfinished
+    stages; once a stage is redone, every later stage is redone too.
     Returns one row per written report with its row count.
     """
     base = output_root(spark, root, out)
     redo = not resume
+    made_from = sinks.fingerprint(spark, [f"{root.rstrip('/')}/{t}.parquet" for t in (*REPOSITORY_TABLES, "posts")], years, n)
 
     def stages(items: list[tuple[str, Callable[[str], None]]]) -> None:
         """Run the unfinished stages of one group side by side; a redone group forces later ones."""
         nonlocal redo
-        todo = [(p, build) for p, build in items if redo or not sinks.is_complete(spark, p)]
-        sinks.run_concurrently([(lambda p=p, build=build: build(p)) for p, build in todo])
+        todo = [(p, build) for p, build in items if redo or not sinks.is_current(spark, p, made_from)]
+
+        def run(path: str, build: Callable[[str], None]) -> None:
+            build(path)
+            sinks.mark_current(spark, path, made_from)
+
+        sinks.run_concurrently([(lambda p=p, build=build: run(p, build)) for p, build in todo])
         redo = redo or bool(todo)
 
     stages([(f"{base}/cleaned/{t}", lambda p, t=t: sinks.write_table(cleaned(spark, root, t, years), p))

@@ -1,15 +1,12 @@
 """Resolving fork chains to their original project by pointer jumping.
 
-Each project points at the project it was forked from, when that project is
-in the table. Every round joins the pointer table with itself so that each
-project jumps to its pointer's pointer, doubling the distance covered: a chain
-of length ``d`` is resolved in about ``log2(d)`` rounds of one shuffle join
-each, never by walking a chain in one task. The root of a large fork tree
-becomes a hot join key after the first rounds, so the pointer join
-broadcasts the most-referenced targets (:mod:`langpulse.operators.joins`).
-Each round's result is
-checkpointed to the session's shared checkpoint folder, which cuts the growing
-lineage and lets a lost executor recompute only the current round.
+Each fork points at the project it was forked from, when that project is in the
+table. Every round joins the forks that are not yet resolved with all pointers, so
+that each jumps to its pointer's pointer and doubles the distance it covers: a
+chain of length ``d`` takes about ``log2(d)`` rounds. A fork whose pointer is an
+original project is resolved and leaves the join, so the root of a large tree is a
+join key in one round only. Each round's result is checkpointed to the session's
+shared checkpoint folder, which cuts the growing lineage.
 """
 
 from __future__ import annotations
@@ -17,44 +14,41 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from langpulse.operators.joins import join_dimension
 from langpulse.sources.sinks import ensure_checkpoint_dir
 
 
 def fork_pointers(projects: DataFrame) -> DataFrame:
-    """``(id, anc, depth)``: the parent project when present in the table (depth 1), else null (depth 0)."""
-    nodes = projects.select("id", "forked_from").where(F.col("id").isNotNull())
-    present = projects.select(F.col("id").alias("anc")).where(F.col("anc").isNotNull()).distinct()
-    linked = nodes.join(present, nodes["forked_from"] == present["anc"], "left")
-    return linked.select(
-        "id", "anc", F.when(F.col("anc").isNotNull(), F.lit(1)).otherwise(F.lit(0)).alias("depth"))
+    """``(id, anc, depth)`` of every fork whose parent is in the table: the parent, at depth 1."""
+    forks = projects.where("id is not null and forked_from is not null").select("id", F.col("forked_from").alias("anc"))
+    present = projects.where("id is not null").select(F.col("id").alias("anc")).distinct()
+    return forks.join(present, "anc", "left_semi").select("id", "anc", F.lit(1).cast("long").alias("depth"))
 
 
-def resolve_roots(projects: DataFrame, max_rounds: int = 64) -> DataFrame:
-    """``(id, root_id, depth)`` for every project: its chain's original project and its distance to it."""
-    spark = projects.sparkSession
-    ensure_checkpoint_dir(spark)
-    state = fork_pointers(projects).checkpoint()
-    for _ in range(max_rounds):
-        targets = state.select(F.col("id").alias("anc"), F.col("anc").alias("t_anc"), F.col("depth").alias("t_depth"))
-        nxt = join_dimension(state, targets, "anc", "left")
-        jumps = nxt.where(F.col("t_anc").isNotNull())
-        advanced = nxt.select(
-            "id",
-            F.when(F.col("t_anc").isNotNull(), F.col("t_anc")).otherwise(F.col("anc")).alias("anc"),
-            (F.col("depth") + F.when(F.col("t_anc").isNotNull(), F.col("t_depth")).otherwise(F.lit(0))).alias("depth"),
-        )
-        if jumps.isEmpty():
-            break
-        state = advanced.checkpoint()
-    return state.select("id", F.coalesce("anc", "id").alias("root_id"), "depth")
+def resolve_roots(projects: DataFrame) -> DataFrame:
+    """``(id, root_id, depth)`` of every fork: its chain's original project and its distance to it.
 
+    Raises ``ValueError`` if forks point at each other in a circle.
+    """
+    ensure_checkpoint_dir(projects.sparkSession)
+    active = fork_pointers(projects).checkpoint()
+    resolved = active.where("false")
+    longest = active.count()
+    while not active.isEmpty():
+        if active.agg(F.max("depth")).first()[0] > longest:
+            raise ValueError("some projects are forks of each other in a circle")
+        pointers = resolved.union(active).select(
+            F.col("id").alias("anc"), F.col("anc").alias("next"), F.col("depth").alias("further"))
+        step = active.join(pointers, "anc", "left").select(
+            "id", F.coalesce("next", "anc").alias("anc"), (F.col("depth") + F.coalesce("further", F.lit(0))).alias("depth"),
+            F.col("next").isNull().alias("done")).checkpoint()
+        resolved = resolved.union(step.where("done").drop("done"))
+        active = step.where("not done").drop("done")
+    return resolved.withColumnRenamed("anc", "root_id")
 
-def fork_roots(projects: DataFrame, max_rounds: int = 64) -> DataFrame:
+
+def fork_roots(projects: DataFrame) -> DataFrame:
     """Per root with at least one fork: forks that resolve to it and the deepest chain below it."""
-    roots = resolve_roots(projects, max_rounds)
-    forks = roots.where(F.col("id") != F.col("root_id"))
-    return forks.groupBy("root_id").agg(
+    return resolve_roots(projects).groupBy("root_id").agg(
         F.count(F.lit(1)).alias("num_forks"), F.max("depth").cast("int").alias("max_depth"))
 
 

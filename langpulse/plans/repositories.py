@@ -15,6 +15,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from langpulse import DEFAULT_YEARS
 from langpulse.functions.columns import date_boundaries
 from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
@@ -218,9 +219,12 @@ def language_users(commits: DataFrame, history: DataFrame, pull_requests: DataFr
 
 
 def contributor_retention(commits: DataFrame, history: DataFrame, pull_requests: DataFrame,
-                          projects: DataFrame, languages: DataFrame) -> DataFrame:
+                          projects: DataFrame, languages: DataFrame,
+                          last_year: int = DEFAULT_YEARS[1]) -> DataFrame:
     """Per activity year and listed language: contributors, and those active in the same language next year.
 
+    From ``last_year`` on, the next year's commits are not in the data, so who stays is unknown (null).
+
     Each contributor-year row also stands in for the year before it as a
     "next year" marker; one aggregation over ``(year, language, user_id)`` then
     tells, for every contributor, whether they were present and whether they
@@ -238,7 +242,8 @@ def contributor_retention(commits: DataFrame, history: DataFrame, pull_requests:
         F.count(F.lit(1)).alias("num_users"),
         F.sum("returned").cast("bigint").alias("num_retained"),
         (F.sum("returned") / F.count(F.lit(1))).alias("retention_rate"),
-    )
+    ).select(*KEYS, "num_users", *(F.when(F.col("year") < last_year, F.col(c)).alias(c)
+                                   for c in ("num_retained", "retention_rate")))
 
 
 def language_rank_changes(per_year: DataFrame) -> DataFrame:
@@ -441,10 +446,12 @@ LEFT JOIN m3 USING (year, language) LEFT JOIN m4 USING (year, language) LEFT JOI
 
 CONTRIBUTOR_RETENTION_SQL = with_cleaned_sql("""
 SELECT year, language, count(*) AS num_users,
-       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
-                                      AND n.user_id = u.user_id)) AS num_retained,
-       count(*) FILTER (WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
-                                      AND n.user_id = u.user_id)) / count(*) AS retention_rate
+       CASE WHEN year < 2019 THEN count(*) FILTER (
+           WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
+                         AND n.user_id = u.user_id)) END AS num_retained,
+       CASE WHEN year < 2019 THEN count(*) FILTER (
+           WHERE EXISTS (SELECT 1 FROM lu n WHERE n.year = u.year + 1 AND n.language = u.language
+                         AND n.user_id = u.user_id)) / count(*) END AS retention_rate
 FROM lu u GROUP BY year, language""",
     ACTIVITY_CTE,
     """lu AS (SELECT DISTINCT a.year, p.language, a.user_id FROM acts a JOIN listed_projects p USING (project_id))""")

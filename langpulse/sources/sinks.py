@@ -78,6 +78,38 @@ def is_complete(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
 
 
+def fingerprint(spark: SparkSession, inputs: list[str], *parameters: object) -> str:
+    """A digest of parameters and of the path, size and time of every input file."""
+    seen = [repr(parameters)]
+    for path in inputs:
+        fs, hpath = hadoop_path(spark, path)
+        files = fs.listFiles(hpath, True)
+        while files.hasNext():
+            f = files.next()
+            seen.append(f"{f.getPath()} {f.getLen()} {f.getModificationTime()}")
+    return hashlib.sha256("\n".join(sorted(seen)).encode()).hexdigest()
+
+
+def _commit_time(spark: SparkSession, path: str) -> int:
+    fs, hpath = hadoop_path(spark, f"{path.rstrip('/')}/_SUCCESS")
+    return fs.getFileStatus(hpath).getModificationTime()
+
+
+def _marker(path: str, made_from: str, time: int) -> str:
+    """The marker's name says what made the output and when; a later write to the output outdates it."""
+    return f"{path.rstrip('/')}/_made_from-{made_from}-{time}"
+
+
+def is_current(spark: SparkSession, path: str, made_from: str) -> bool:
+    """Whether the last committed write to ``path`` was marked as made from this fingerprint."""
+    return is_complete(spark, path) and path_exists(spark, _marker(path, made_from, _commit_time(spark, path)))
+
+
+def mark_current(spark: SparkSession, path: str, made_from: str) -> None:
+    fs, hpath = hadoop_path(spark, _marker(path, made_from, _commit_time(spark, path)))
+    fs.create(hpath, True).close()
+
+
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: list[str] | None = None) -> None:
     """Overwrite a multi-part table."""
     writer = df.write.mode("overwrite").format(fmt)

@@ -1,9 +1,8 @@
 """XML dumps of ``<row .../>`` elements, one record per element, attributes as fields.
 
-With one element per line, the file is read as text and each line parsed by
-``from_xml``: the text source splits a large file across tasks, which the XML
-file reader does not. :func:`read_xml_file` keeps the native reader for files
-whose elements span lines.
+The file is read as text that is cut before every ``<row``, and each piece is parsed
+by ``from_xml``. The text source splits a large file across tasks, which the XML file
+reader does not, and elements may share a line or span several.
 """
 
 from __future__ import annotations
@@ -29,21 +28,23 @@ def _rename_posts(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f"_{attr}").alias(name) for attr, name in POST_XML_ATTRIBUTES])
 
 
-def read_xml_lines(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
-    """Parse every line holding one ``<row_tag .../>`` element; other lines (root tags) are skipped."""
-    lines = spark.read.text(path)
-    rows = lines.where(F.ltrim("value").startswith(f"<{row_tag} ") | F.ltrim("value").startswith(f"<{row_tag}>"))
-    parsed = rows.select(F.from_xml(F.col("value"), schema, {"rowTag": row_tag, "mode": "PERMISSIVE"}).alias("r"))
-    return parsed.select("r.*")
+def read_xml_rows(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
+    """Parse every ``<row_tag>`` element of the files under ``path``; a value of the wrong type is null.
 
+    An element that cannot be parsed at all raises an error when it is read.
+    """
+    pieces = spark.read.option("lineSep", f"<{row_tag}").text(path).where(F.col("value").rlike(r"^[\s/>]"))
+    element = F.regexp_extract("value", rf"(?s)^(.*</{row_tag}\s*>|.*/>)", 1)
+    unread = "_unread"
+    record = F.from_xml(F.concat(F.lit(f"<{row_tag}"), F.when(element != "", element).otherwise(F.col("value"))),
+                        StructType([StructField(c, StringType()) for c in (*schema.names, unread)]), {"rowTag": row_tag, "columnNameOfCorruptRecord": unread})
+    broken = F.col(f"r.{unread}").isNotNull() & F.coalesce(*(F.col(f"r.{c}") for c in schema.names)).isNull()
+    checked = pieces.where(F.trim("value") != "").select(record.alias("r"))
+    return checked.where(F.when(broken, F.raise_error(F.concat(F.lit("unreadable element: "), f"r.{unread}")).cast("boolean"))
+                         .otherwise(True)).select(
+        *(F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema))
 
-def read_xml_file(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
-    """Read ``<row_tag>`` elements with Spark's XML reader, for files whose elements span lines."""
-    return spark.read.schema(schema).option("rowTag", row_tag).xml(path)
 
-
-def read_post_xml(spark: SparkSession, path: str, line_delimited: bool = True) -> DataFrame:
+def read_post_xml(spark: SparkSession, path: str) -> DataFrame:
     """Post records from an XML dump: id, type, owner, score, answers, dates and tags, as raw columns."""
-    schema = post_attribute_schema()
-    rows = read_xml_lines(spark, path, schema) if line_delimited else read_xml_file(spark, path, schema)
-    return _rename_posts(rows)
+    return _rename_posts(read_xml_rows(spark, path, post_attribute_schema()))

@@ -162,13 +162,12 @@ def stream_requests_per_user(spark: SparkSession, source: str, out: str,
 def requests_per_hour_writer(spark: SparkSession, source: str, out: str, lateness: str = "3 hours",
                              max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """The unstarted stream that appends finished hours of request counts per user to ``out/hours``."""
-    zone = spark.conf.get("spark.sql.session.timeZone")
     lines = stream_source(spark, source, "weblog", max_files_per_trigger)
     fields = lines.select(space_fields("line").alias("f"), log_request_instant("line").alias("ts"))
     timed = fields.where((F.size("f") >= 3) & F.col("ts").isNotNull()).select("ts", F.col("f")[2].alias("user_id"))
     hourly = (timed.withWatermark("ts", lateness)
               .groupBy(F.window("ts", "1 hour").alias("w"), "user_id").agg(F.count(F.lit(1)).alias("num_requests"))
-              .select(utc_wall_clock("w.start", zone).alias("hour_start"), "user_id", "num_requests"))
+              .select(utc_wall_clock("w.start").alias("hour_start"), "user_id", "num_requests"))
     return (hourly.writeStream.format("parquet").option("path", f"{out}/hours").outputMode("append")
             .option("checkpointLocation", f"{out}/checkpoint"))
 
@@ -183,7 +182,6 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     watermark are read from the query's state store and added to the result,
     so the log is never scanned again.
     """
-    zone = spark.conf.get("spark.sql.session.timeZone")
     checkpoint = f"{out}/checkpoint"
     run_available(requests_per_hour_writer(spark, source, out, lateness, max_files_per_trigger)
                   .trigger(availableNow=True).start())
@@ -191,7 +189,7 @@ def stream_requests_per_hour(spark: SparkSession, source: str, out: str, latenes
     if not end_of_input or not sinks.path_exists(spark, f"{checkpoint}/state"):
         return done
     open_hours = spark.read.format("statestore").load(checkpoint).select(
-        utc_wall_clock("key.window.start", zone).alias("hour_start"),
+        utc_wall_clock("key.window.start").alias("hour_start"),
         F.col("key.user_id").alias("user_id"),
         F.col("value.count").cast("bigint").alias("num_requests"),
     )

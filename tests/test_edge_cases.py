@@ -6,6 +6,7 @@ from datetime import datetime
 
 import pytest
 
+from langpulse.functions.columns import log_request_time
 from langpulse.operators import cleaning
 from langpulse.operators.profiling import profile_columns
 from langpulse.plans import languages, questions, repositories, weblog
@@ -289,6 +290,29 @@ def test_retention_counts_next_year_in_the_same_language(spark):
     assert rows == {(2015, "go"): (2, 1), (2016, "go"): (1, 0), (2016, "c"): (1, 0)}
 
 
+def test_retention_of_the_last_year_is_unknown(spark):
+    commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2018), (2, 5, 5, 10, 2019)])
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014)])
+    none = [cleaned_df(spark, t, []) for t in ("pull_request_history", "pull_requests")]
+    rows = {r.year: (r.num_users, r.num_retained, r.retention_rate)
+            for r in repositories.contributor_retention(commits, *none, projects, langs(spark, "go")).collect()}
+    assert rows == {2018: (1, 1, 1.0), 2019: (1, None, None)}
+
+
+@pytest.mark.parametrize("zone", ["America/New_York", "Asia/Kolkata", "UTC"])
+def test_request_hours_ignore_local_clock_changes(spark, zone):
+    stamps = ["03/Nov/2019:05:10:00", "03/Nov/2019:06:10:00", "10/Mar/2019:02:30:00", "10/Mar/2019:07:30:00"]
+    lines = spark.createDataFrame([(i, f'1.2.3.4 - 7 [{s} +0000] "GET / HTTP/1.1" 200 5') for i, s in enumerate(stamps)],
+                                  "i long, line string")
+    before = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", zone)
+    try:
+        got = [r.t for r in lines.orderBy("i").select(log_request_time("line").cast("string").alias("t")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert got == ["2019-11-03 05:10:00", "2019-11-03 06:10:00", "2019-03-10 02:30:00", "2019-03-10 07:30:00"]
+
+
 def test_fork_commits_use_the_raw_fork_flag(spark):
     projects = raw(spark, "projects", [(10, "u", 1, "n", None, "Go", T(2014, 1, 1), None, 0, None),
                                        (11, "u", 1, "n", None, "go", T(2014, 1, 1), 10, 0, None)])

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from langpulse import jobs
 from langpulse.operators.forks import fork_roots
-from langpulse.operators.joins import join_dimension
 from langpulse.operators.profiling import profile_columns
 from langpulse.operators.trend import linear_trend
 from langpulse.operators.versions import VersionedTable, merge_versions
@@ -108,15 +107,23 @@ def test_response_time_quantiles_rank_bounds(spark, sf001):
             assert ranks and min(abs(i - q * n) for i in ranks + [ranks[-1] + 1]) <= max(1, 0.01 * n), lang
 
 
-def test_join_dimension_equals_plain_join(spark):
-    # Made-up facts: key 1 holds most rows, key None and key 9 (no dimension row) are present too.
-    fact = spark.createDataFrame([(1, i) for i in range(50)] + [(2, 0), (3, 1), (None, 2), (9, 3)],
-                                 "k long, v long")
-    dim = spark.createDataFrame([(1, "a"), (2, "b"), (3, "c"), (4, "d")], "k long, name string")
-    for how in ("inner", "left"):
-        for min_hot_rows in (1, 10_000):
-            split = join_dimension(fact, dim, "k", how, k=1, min_hot_rows=min_hot_rows)
-            assert rows_of(split) == rows_of(fact.join(dim, "k", how))
+def fork_table(spark, pairs):
+    return spark.createDataFrame(pairs, "id long, forked_from long")
+
+
+def test_fork_roots_of_a_long_chain_and_a_wide_tree(spark):
+    chain = [(1, None)] + [(i, i - 1) for i in range(2, 151)]
+    wide = [(1000, None)] + [(i, 1000) for i in range(1001, 1400)]
+    orphans = [(5000, 9999), (None, 1), (5001, None)]
+    got = {r.root_id: (r.num_forks, r.max_depth) for r in fork_roots(fork_table(spark, chain + wide + orphans)).collect()}
+    assert got == {1: (149, 149), 1000: (399, 1)}
+
+
+@pytest.mark.parametrize("length", [1, 2, 3])
+def test_fork_circle_is_an_error(spark, length):
+    circle = [(i, (i + 1) % length) for i in range(length)]
+    with pytest.raises(ValueError, match="circle"):
+        fork_roots(fork_table(spark, [(10, 0), *circle]))
 
 
 def test_upsert_job_twice_changes_nothing(spark, sf001):

@@ -27,3 +27,10 @@ def test_refresh_without_resume_redoes_every_stage(spark, sf001, out):
     again = rows_of(jobs.refresh_all_reports(spark, sf001, out=out, resume=False))
     assert os.path.getmtime(f"{out}/cleaned/commits/_SUCCESS") > before
     assert len(again) == 17
+
+
+def test_refresh_redoes_what_other_parameters_or_jobs_made(spark, sf001, out):
+    first = rows_of(jobs.refresh_all_reports(spark, sf001, out=out))
+    jobs.clean_commits(spark, sf001, out=out, years=(2010, 2011))
+    assert rows_of(jobs.refresh_all_reports(spark, sf001, out=out)) == first
+    assert rows_of(jobs.refresh_all_reports(spark, sf001, out=out, years=(2010, 2011), n=5)) != first

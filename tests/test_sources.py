@@ -5,6 +5,8 @@ from __future__ import annotations
 import tempfile
 from datetime import datetime
 
+import pytest
+
 from langpulse import jobs
 from langpulse.sources.dumpcsv import read_typed_csv, write_dump_csv
 from langpulse.sources.keylist import read_key_list, write_key_list
@@ -51,6 +53,25 @@ def test_post_xml_lines(spark):
     assert got[2].score == -1 and got[2].owner_user_id == 9 and got[2].tags is None
 
 
+def test_post_xml_elements_anywhere(spark):
+    # Made-up dump: two elements on one line, a tab after the name, one over two lines, one with an end tag.
+    text = ('<?xml version="1.0"?>\n<rowset>\n<row Id="1" Score="1"/><row Id="2" Tags="a > b"/>\n<row\tId="3" />\n'
+            '<row Id="4"\n  Score="x" /><row Id="5"></row></rowset>\n')
+    path = tempfile.mkdtemp(prefix="xml-") + "/posts.xml"
+    with open(path, "w") as file:
+        file.write(text)
+    assert [(r.id, r.score) for r in read_post_xml(spark, path).orderBy("id").collect()] == [
+        (1, 1), (2, None), (3, None), (4, None), (5, None)]
+
+
+def test_post_xml_that_cannot_be_parsed_is_an_error(spark):
+    path = tempfile.mkdtemp(prefix="xml-") + "/posts.xml"
+    with open(path, "w") as file:
+        file.write('<posts><row Id="1"/><row Id="2 Score="3"/></posts>')
+    with pytest.raises(Exception, match="unreadable element"):
+        read_post_xml(spark, path).collect()
+
+
 def test_key_list_keeps_spaces_and_has_no_header(spark):
     path = tempfile.mkdtemp(prefix="keys-") + "/languages"
     df = spark.createDataFrame([("go ",), ("c#",), ("tarn script",)], "language string")
