@@ -38,8 +38,8 @@ from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.operators import cleaning, forks, profiling, trend, versions
 from langpulse.plans import languages as lang
 from langpulse.plans import model, quality, questions, repositories, weblog
-from langpulse.sources import sinks
-from langpulse.sources.raw import read_raw
+from langpulse.sources import dump, sinks
+from langpulse.sources.raw import raw_path, read_raw
 from langpulse.sources.dumpcsv import read_metric_csv
 from langpulse.sources.keylist import read_key_list, write_key_list
 from langpulse.sources.schemas import ALL_RAW_TABLES, RAW_SCHEMAS, REPOSITORY_TABLES
@@ -96,6 +96,25 @@ def _largest_first(measure: str):
     return [F.desc(measure), "year", "language"]
 
 
+# Import -------------------------------------------------------------------------------------
+
+def import_dump(spark: SparkSession, root: str, out: str | None = None, escape: str = '"') -> DataFrame:
+    """Turn a downloaded dump (CSV, XML and text files) into the Parquet tables that all other jobs read.
+
+    ``root`` is the dump folder (see :mod:`langpulse.sources.dump`); the tables it
+    holds are written to ``out``, which is then the raw root of the other jobs.
+    Returns the rows written per table.
+    """
+    raw = out or f"{output_root(spark, root)}/raw"
+    tables = dump.tables_in_dump(spark, root)
+    if not tables:
+        raise ValueError(f"no table of a dump in {root}")
+    sinks.run_concurrently([
+        (lambda t=t: sinks.write_table(dump.read_dump_table(spark, root, t, escape), raw_path(raw, t))) for t in tables])
+    counts = [(t, read_raw(spark, raw, t).count()) for t in tables]
+    return spark.createDataFrame(counts, "table_name string, num_rows bigint")
+
+
 # Cleaning -----------------------------------------------------------------------------------
 
 def _clean_job(table: str):

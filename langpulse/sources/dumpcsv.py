@@ -22,19 +22,22 @@ DUMP_CSV_OPTIONS = {
     "escape": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS",
+    "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss[.SSSSSS]",
     "mode": "PERMISSIVE",
 }
 
 
-def read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False) -> DataFrame:
+def read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_line: bool = False,
+                   escape: str = '"') -> DataFrame:
     """Read a headerless dump CSV (file, folder or glob) by column position with ``schema``.
 
     ``multi_line`` must be on when quoted fields may hold newlines; it stops
     Spark from splitting one file across tasks, so keep it per table and off
-    where fields never hold newlines.
+    where fields never hold newlines, and cut large dumps into several files.
+    ``escape`` is what stands before a quote inside a field: another quote, or
+    a backslash in exports that write ``\\"``.
     """
-    df = (spark.read.schema(schema).options(**DUMP_CSV_OPTIONS)
+    df = (spark.read.schema(schema).options(**DUMP_CSV_OPTIONS).option("escape", escape)
           .option("multiLine", "true" if multi_line else "false").csv(path))
     return df.select(*[
         F.replace(F.col(f.name), F.lit("\\\\"), F.lit("\\")).alias(f.name)

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from langpulse.sources.schemas import POST_XML_ATTRIBUTES
+from langpulse.sources.schemas import POST_XML_ATTRIBUTES, RAW_SCHEMAS
 
 _LONG_ATTRIBUTES = {"Id", "PostTypeId", "OwnerUserId", "Score", "AnswerCount"}
 
@@ -45,6 +45,13 @@ def read_xml_rows(spark: SparkSession, path: str, schema: StructType, row_tag: s
         *(F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema))
 
 
+def read_all_post_fields(spark: SparkSession, path: str) -> DataFrame:
+    """Every raw post column from an XML dump, whose attributes have the column names in camel case."""
+    columns = RAW_SCHEMAS["posts"]
+    attributes = [StructField(f"_{c.name.title().replace('_', '')}", c.dataType) for c in columns]
+    return read_xml_rows(spark, path, StructType(attributes)).toDF(*columns.names)
+
+
 def read_post_xml(spark: SparkSession, path: str) -> DataFrame:
     """Post records from an XML dump: id, type, owner, score, answers, dates and tags, as raw columns."""
     return _rename_posts(read_xml_rows(spark, path, post_attribute_schema()))
