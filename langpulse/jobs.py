@@ -37,7 +37,7 @@ from pyspark.sql.types import StructType
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.operators import cleaning, forks, profiling, trend, versions
 from langpulse.plans import languages as lang
-from langpulse.plans import model, quality, questions, repositories, weblog
+from langpulse.plans import communities, model, quality, questions, repositories, weblog
 from langpulse.sources import dump, sinks
 from langpulse.sources.raw import raw_path, read_raw
 from langpulse.sources.dumpcsv import read_metric_csv
@@ -47,7 +47,8 @@ from langpulse.streaming import jobs as streams
 
 Years = tuple[int, int]
 
-HELPERS = ("read_raw", "output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts")
+HELPERS = ("read_raw", "output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts",
+           "language_users")
 """Functions here that build inputs for jobs rather than run one."""
 
 PROFILE_SCHEMA = (
@@ -438,6 +439,51 @@ def language_panel(spark: SparkSession, root: str, out: str | None = None,
     return repositories.merge_metrics([repo, qa])
 
 
+# Communities --------------------------------------------------------------------------------
+
+def language_users(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Contributors of the listed languages, as ``(year, language, user_id)``; rows may repeat."""
+    t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
+    return repositories.language_users(*t.values(), lang.top_languages(t["projects"], n))
+
+
+def project_lifetime(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Median years from a project's creation to its last commit, per creation year and listed language."""
+    return communities.project_lifetime(cleaned(spark, root, "commits", years), cleaned(spark, root, "projects"),
+                                        language_list(spark, root, n))
+
+
+def newcomer_share(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Contributors per year and listed language, and the share that was never active in it before."""
+    return communities.newcomer_share(language_users(spark, root, years, n), years[0])
+
+
+def core_contributors(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """The fewest authors who made half of a listed language's commits, per year."""
+    return communities.core_contributors(cleaned(spark, root, "commits", years), cleaned(spark, root, "projects"),
+                                         language_list(spark, root, n))
+
+
+def shared_contributors(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """People who contribute to both languages, per pair of listed languages."""
+    return communities.shared_contributors(language_users(spark, root, years, n))
+
+
+def contributor_countries(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Contributors per listed language and the country in their profile."""
+    return communities.contributor_countries(language_users(spark, root, years, n), read_raw(spark, root, "users"))
+
+
+def language_code_size(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Projects that hold code in each listed language, and how many bytes, whatever their main language."""
+    return communities.language_code_size(read_raw(spark, root, "project_languages"), language_list(spark, root, n))
+
+
+def first_question_reception(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Unanswered questions and mean score of people's first and later questions, per year and listed language."""
+    return communities.first_question_reception(read_raw(spark, root, "posts"), language_list(spark, root, n))
+
+
 # Web log ------------------------------------------------------------------------------------
 
 def requests_per_user(spark: SparkSession, root: str) -> DataFrame:

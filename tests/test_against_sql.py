@@ -8,7 +8,7 @@ import pytest
 
 from langpulse import jobs
 from langpulse.operators import cleaning, forks, profiling, trend, versions
-from langpulse.plans import languages, quality, questions, repositories, weblog
+from langpulse.plans import communities, languages, quality, questions, repositories, weblog
 from tests.conftest import assert_same, duck_over
 
 CASES = [
@@ -67,6 +67,13 @@ CASES = [
     (jobs.refresh_all_reports, jobs.REFRESH_ALL_REPORTS_SQL),
     (jobs.accepted_answer_rate, questions.ACCEPTED_ANSWER_RATE_SQL),
     (jobs.contributor_retention, repositories.CONTRIBUTOR_RETENTION_SQL),
+    (jobs.project_lifetime, communities.PROJECT_LIFETIME_SQL),
+    (jobs.newcomer_share, communities.NEWCOMER_SHARE_SQL),
+    (jobs.core_contributors, communities.CORE_CONTRIBUTORS_SQL),
+    (jobs.shared_contributors, communities.SHARED_CONTRIBUTORS_SQL),
+    (jobs.contributor_countries, communities.CONTRIBUTOR_COUNTRIES_SQL),
+    (jobs.language_code_size, communities.LANGUAGE_CODE_SIZE_SQL),
+    (jobs.first_question_reception, communities.FIRST_QUESTION_RECEPTION_SQL),
     (jobs.language_rank_changes, repositories.LANGUAGE_RANK_CHANGES_SQL),
     (jobs.fork_activity_by_language, repositories.FORK_ACTIVITY_BY_LANGUAGE_SQL),
     (jobs.language_share_of_activity, repositories.LANGUAGE_SHARE_OF_ACTIVITY_SQL),

@@ -9,7 +9,7 @@ import pytest
 from langpulse.functions.columns import log_request_time
 from langpulse.operators import cleaning
 from langpulse.operators.profiling import profile_columns
-from langpulse.plans import languages, questions, repositories, weblog
+from langpulse.plans import communities, languages, questions, repositories, weblog
 from langpulse.sources.schemas import CLEANED_SCHEMAS, RAW_SCHEMAS
 
 T = datetime
@@ -352,3 +352,38 @@ def test_rank_changes(spark):
             for r in repositories.language_rank_changes(per_year).collect()}
     assert rows[(2016, "go")] == (1, 2, 1) and rows[(2016, "c")] == (2, 1, -1)
     assert rows[(2016, "rust")] == (3, None, None) and rows[(2015, "c")] == (1, None, None)
+
+
+def test_core_contributors_make_half_of_the_commits(spark):
+    def core(*commits_per_author):
+        authors = [a for a, n in enumerate(commits_per_author, 1) for _ in range(n)]
+        commits = cleaned_df(spark, "commits", [(i, a, a, 10, 2015) for i, a in enumerate(authors)])
+        row = communities.core_contributors(commits, cleaned_df(spark, "projects", [(10, 1, "go", 2014)]), langs(spark, "go")).collect()[0]
+        return row.num_commits, row.num_authors, row.num_core_authors
+
+    assert core(3, 3) == (6, 2, 1)
+    assert core(5, 1, 1, 1) == (8, 4, 1)
+    assert core(2, 2, 2, 2, 2) == (10, 5, 3)
+    assert core(3, 2, 2, 2) == (9, 4, 2)
+
+
+def test_newcomers_are_new_to_the_language_and_unknown_in_the_first_year(spark):
+    users = spark.createDataFrame([(2007, "go", 1), (2009, "go", 1), (2009, "go", 2), (2009, "go", 2), (2010, "c", 1)],
+                                  "year int, language string, user_id long")
+    rows = {(r.year, r.language): (r.num_users, r.num_newcomers, r.newcomer_share)
+            for r in communities.newcomer_share(users).collect()}
+    assert rows == {(2007, "go"): (1, None, None), (2009, "go"): (2, 1, 0.5), (2010, "c"): (1, 1, 1.0)}
+
+
+def test_shared_contributors_per_pair(spark):
+    users = spark.createDataFrame([(2010, "c", 1), (2015, "go", 1), (2015, "c", 2), (2015, "go", 3), (2016, "r", 1)],
+                                  "year int, language string, user_id long")
+    rows = {(r.language_a, r.language_b): (r.num_shared, r.overlap) for r in communities.shared_contributors(users).collect()}
+    assert rows == {("c", "go"): (1, 1 / 3), ("c", "r"): (1, 0.5), ("go", "r"): (1, 0.5)}
+
+
+def test_project_lifetime_counts_imported_history_as_negative(spark):
+    projects = cleaned_df(spark, "projects", [(10, 1, "go", 2014), (11, 1, "go", 2014), (12, 1, "go", 2014)])
+    commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2012), (2, 5, 5, 11, 2015), (3, 5, 5, 11, 2017)])
+    rows = communities.project_lifetime(commits, projects, langs(spark, "go")).collect()
+    assert [tuple(r) for r in rows] == [(2014, "go", 2, 0.5)]
