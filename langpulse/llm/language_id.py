@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from langpulse.llm.piece_tokenizer import SPACE, PieceModel
-from langpulse.llm.words import BYTE_VALUES, LETTER_OR_DIGIT, HashTable, chunks, find_words, ragged, span_hashes
+from langpulse.llm.words import BYTE_VALUES, LETTER_OR_DIGIT, HashTable, chunks, find_words, ragged, span_hasher, span_hashes
 
 LONGEST = 8
 PART = 24
@@ -88,11 +88,11 @@ class _Lookup:
 
     def __call__(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Row ``n - 1``: the piece of ``n`` bytes that ends with each byte, or -1; ``place`` is the byte's place in its word."""
-        values, at = BYTE_VALUES[data], np.arange(len(data))
+        hashes, at = span_hasher(BYTE_VALUES[data]), np.arange(len(data))
         out = np.full((LONGEST, len(data)), -1, np.int64)
         for n in range(1, LONGEST + 1):
             inside = at[place >= n - 1]
-            out[n - 1, inside] = self.table(span_hashes(values, inside - n + 1, inside + 1).view(np.int64))
+            out[n - 1, inside] = self.table(hashes(inside - n + 1, inside + 1).view(np.int64))
         return out
 
 
@@ -123,12 +123,14 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: list[bytes]) ->
             if not len(data):
                 continue
             found = lookup(data, place)
-            own = names[chunk.first:chunk.last][text]
-            for name in set(own):
-                weight = np.repeat(np.bincount(which[own == name], minlength=len(lengths)), lengths)
-                total = totals.setdefault(name, np.zeros(len(vocabulary)))
-                for row in found:
-                    total += np.bincount(row[row >= 0], weight[row >= 0], len(vocabulary))
+            hit = found >= 0
+            piece, word = found[hit], np.broadcast_to(np.repeat(np.arange(len(lengths)), lengths), found.shape)[hit]
+            known, own = np.unique(names[chunk.first:chunk.last], return_inverse=True)
+            own = own[text]
+            for i in np.unique(own):
+                times = np.bincount(which[own == i], minlength=len(lengths))
+                total = totals.setdefault(known[i], np.zeros(len(vocabulary)))
+                total += np.bincount(piece, times[word], len(vocabulary))
     for name, total in totals.items():
         seen = np.flatnonzero(total)
         yield pa.RecordBatch.from_arrays([pa.array([name] * len(seen), pa.string()), pa.array(seen.astype(np.int32)),

@@ -9,7 +9,7 @@ a quarter of a megabyte, or one text if that is longer.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -104,12 +104,17 @@ def chunks(column: pa.Array, size: int = CHUNK_BYTES) -> Iterator[Chunk]:
         first = last
 
 
-def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
-    """Hash the spans ``[start, end)`` of an array of 64-bit values."""
+def span_hasher(values: np.ndarray) -> Callable[[np.ndarray, np.ndarray], np.ndarray]:
+    """A function of starts and ends that hashes the spans ``[start, end)`` of an array of 64-bit values."""
     up, down = _Powers.get(len(values) + 1)
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * up[:len(values)], out=sums[1:])
-    return mix((sums[ends] - sums[starts]) * down[starts])
+    return lambda starts, ends: mix((sums[ends] - sums[starts]) * down[starts])
+
+
+def span_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hash the spans ``[start, end)`` of an array of 64-bit values."""
+    return span_hasher(values)(starts, ends)
 
 
 def find_words(chunk: Chunk, inside: np.ndarray = NOT_SPACE, values: np.ndarray = BYTE_VALUES) -> Words:
