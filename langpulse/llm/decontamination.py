@@ -34,7 +34,9 @@ from langpulse.llm.words import (
 SHINGLE = 5
 PERCENT = 80
 PART_WORDS = 64
-"""Longer items are indexed in parts of this many words; a leaked part is a leaked item."""
+"""Longer items are indexed in parts of this many words; a leaked part is a leaked item.
+
+The last part ends with the item and overlaps the one before, so that it is no shorter."""
 PASSAGE_WORDS = 2 * PART_WORDS
 SHARD_ITEMS = 20_000
 THRESHOLD = 0.5
@@ -108,7 +110,9 @@ def _item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = []
         sides = [[w for chunk in chunks(batch.column(name)) for w in _word_lists(chunk)] for name in ("question", "answer")]
         for item, question, answer in zip(batch.column("item_id").to_pylist(), *sides, strict=True):
-            for part, at in enumerate(range(0, len(question) + len(answer), PART_WORDS)):
+            size = len(question) + len(answer)
+            for part, begin in enumerate(range(0, size, PART_WORDS)):
+                at = max(0, min(begin, size - PART_WORDS))
                 cut = slice(max(0, at - len(question)), max(0, at + PART_WORDS - len(question)))
                 rows.append((item, part, question[at:at + PART_WORDS], answer[cut]))
         yield pa.RecordBatch.from_pydict(

@@ -166,6 +166,16 @@ def test_leaks_are_found_in_any_case_and_place(spark):
     assert find_leaks(docs, items.where("false")).count() == 0
 
 
+def test_the_end_of_a_long_item_is_no_leak(spark):
+    items = [(n, " ".join(f"w{n}x{i}" for i in range(n)), "") for n in (64, 65, 66, 67, 68, 129)]
+    ends = [(n, f"some other text {' '.join(q.split()[n // 64 * 64 - (n == 64):])} and more") for n, q, _ in items]
+    leaks = [(1000 + n, f"before {' '.join(q.split()[-64:])} after") for n, q, _ in items]
+    docs = spark.createDataFrame(ends + leaks, "doc_id long, text string")
+    items = spark.createDataFrame(items, "item_id long, question string, answer string")
+    assert {(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()} == {(i, i - 1000) for i, _ in leaks}
+    assert {r.doc_id for r in without_leaks(docs, items).collect()} == {i for i, _ in ends}
+
+
 def test_quality_measures_match_brute_force(docs):
     ledger = rule_ledger(docs)
     for row, text in ((r, r.text or "") for r in ledger.join(docs.select("doc_id", "text"), "doc_id").collect()):
