@@ -73,12 +73,12 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     shares of their shingles found in it, null where there is no such text. Words are
     letters and digits, in any case. Parts shorter than five words are one shingle.
     Null or wordless items and texts match nothing; rows without an id are left out;
-    repeated rows give one result.
+    repeated rows give one result. Different texts with the same id are all searched for,
+    and the one found best gives the row.
     """
-    words = (items.where("item_id is not null").groupBy("item_id")
-             .agg(F.min(F.struct(F.coalesce("question", F.lit("")).alias("question"),
-                                 F.coalesce("answer", F.lit("")).alias("answer"))).alias("i"))
-             .select(F.col("item_id").cast("long").alias("item_id"), "i.question", "i.answer")
+    words = (items.where("item_id is not null")
+             .select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("question", F.lit("")).alias("question"),
+                     F.coalesce("answer", F.lit("")).alias("answer")).distinct()
              .mapInArrow(_item_parts, "item_id long, part int, question array<long>, answer array<long>").persist())
     try:
         n_parts = words.count()
@@ -86,7 +86,7 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
         n_shards = max(1, math.ceil(n_parts / SHARD_ITEMS))
         shards = []
         for shard in range(n_shards):
-            own = words.where(F.pmod(F.xxhash64("item_id", "part"), F.lit(n_shards)) == shard)
+            own = words.where(F.pmod(F.xxhash64("item_id", "part", "question", "answer"), F.lit(n_shards)) == shard)
             held = own.select(F.explode(F.concat("question", "answer")).alias("term")).distinct()
             in_parts = terms.join(held, "term").groupBy("term").count().toPandas()
             shards.append(build_index(own.toPandas(), in_parts, n_parts))

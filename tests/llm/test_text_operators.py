@@ -176,6 +176,13 @@ def test_the_end_of_a_long_item_is_no_leak(spark):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {i for i, _ in ends}
 
 
+def test_items_that_share_an_id_are_all_found(spark):
+    texts = [" ".join(f"{name}{i}" for i in range(12)) for name in ("first", "second", "third")]
+    items = spark.createDataFrame([(0, t, None) for t in texts + texts[:1]], "item_id long, question string, answer string")
+    docs = spark.createDataFrame([*enumerate(texts), (9, "none of them")], "doc_id long, text string")
+    assert sorted((r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()) == [(0, 0), (1, 0), (2, 0)]
+
+
 def test_quality_measures_match_brute_force(docs):
     ledger = rule_ledger(docs)
     for row, text in ((r, r.text or "") for r in ledger.join(docs.select("doc_id", "text"), "doc_id").collect()):
