@@ -11,20 +11,25 @@ of 3,000.
 Half-keys that only one document has cannot lead to a candidate, so keys are
 formed from shared ones alone. Documents with equal sets count as one. Comparing
 all documents of a key would take the square of a large group's size, so each is
-compared with one, the hub, drawn at random for each key from those that share
-the most half-keys with others. A large group thus has many hubs, all near its
-middle.
-Two documents that are alike but differ from the hubs also meet under keys that
-the hubs do not have. Every link is checked on the full sets.
+first compared with one, the hub, drawn at random for each key from those that
+share the most half-keys with others. A large group thus has many hubs, all near
+its middle. Every link is checked on the full sets.
+
+That leaves keys whose documents are not all linked, such as those of pages with a
+common template. Up to ``FEW`` documents of such a key are compared in pairs. More
+are compared with the smallest of them. If two documents are alike, either both are
+linked to it or they share a shingle that it lacks, so the shingles that it lacks
+are their next keys. This goes on until no key holds documents of two groups that
+were not compared; no candidates are given up.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.llm.components import connected_components
@@ -35,6 +40,8 @@ SHINGLE = 5
 PERCENT = 80
 ROWS = 3
 HALVES = 12
+FEW = 128
+"""Documents of a key that are compared in pairs; with less, keys need more rounds to settle."""
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, rows: int = ROWS,
@@ -56,31 +63,29 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
 
-    single = filled.select("doc_id", "half_keys").join(first.select(F.col("owner").alias("doc_id")), "doc_id")
-    half_keys = single.select("doc_id", F.posexplode("half_keys").alias("at", "half_key"))
+    single = filled.select("doc_id", "n_shingles", "half_keys").join(first.select(F.col("owner").alias("doc_id")), "doc_id")
+    half_keys = single.select("doc_id", "n_shingles", F.posexplode("half_keys").alias("at", "half_key"))
     shared = half_keys.groupBy("half_key").agg(F.count("*").alias("n")).where("n > 1")
-    of_doc = (half_keys.join(shared, "half_key").groupBy("doc_id")
-              .agg(F.sum("n").alias("shares"), F.collect_set(F.struct("at", "half_key")).alias("own")))
     half = lambda test: F.transform(F.filter("own", lambda x: test(x["at"])), lambda x: x["half_key"])
-    keys = (of_doc.select("doc_id", "shares", half(lambda at: at < halves).alias("left"),
-                          half(lambda at: at >= halves).alias("right"))
-            .select("doc_id", "shares", "right", F.explode("left").alias("l"))
-            .select("doc_id", "shares", "l", F.explode("right").alias("r"))
-            .select("doc_id", "shares", F.xxhash64("l", "r").alias("key")))
+    of_doc = saved(half_keys.join(shared, "half_key").groupBy("doc_id")
+                   .agg(F.min("n_shingles").alias("size"), F.sum("n").alias("shares"),
+                        F.collect_set(F.struct("at", "half_key")).alias("own"))
+                   .select("doc_id", "size", "shares", half(lambda at: at < halves).alias("left"),
+                           half(lambda at: at >= halves).alias("right")), "half_keys")
+    keys = _keys(of_doc, "doc_id", "shares")
     order = F.floor(F.log2("shares") * 8) * 2**20 + F.pmod(F.xxhash64("key", "doc_id"), F.lit(2**20))
     hubs = keys.groupBy("key").agg(F.max_by("doc_id", order).alias("hub"))
     pairs = saved(keys.join(hubs, "key").where("doc_id != hub")
                   .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "pairs")
 
     # Sorted joins, whatever the size: the ids of compared documents grow with the corpus.
-    compared = pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))).distinct()
-    sets = texts.join(compared.hint("merge"), "doc_id").mapInArrow(lambda batches: _sets(batches, shingle), "doc_id long, shingles array<long>")
-    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
-    common = F.size(F.array_intersect("a_set", "b_set"))
-    links = (pairs.join(side("a"), "a").join(side("b"), "b")
-             .where(100 * common >= percent * (F.size("a_set") + F.size("b_set") - common)).select("a", "b"))
+    sets_of = lambda ids: (texts.join(ids.distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"])
+                           .mapInArrow(lambda batches: _sets(batches, shingle), "doc_id long, shingles array<long>"))
+    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))))
+    links = _with_sets(pairs, sets).where(_alike(percent)).select("a", "b")
 
     groups = connected_components(links)
+    groups = _settle(_keys(_placed(of_doc, groups), "doc_id", "size", "component"), groups, sets_of, percent)
     moved = (first.join(groups.withColumnRenamed("node", "owner"), "owner", "left")
              .select("content", "n_shingles", F.coalesce("component", "owner").alias("component_id"), "copies", "owner")
              .where("copies > 1 or component_id != owner").drop("copies", "owner"))
@@ -90,6 +95,76 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _common() -> Column:
+    return F.size(F.array_intersect("a_set", "b_set"))
+
+
+def _alike(percent: int) -> Column:
+    return 100 * _common() >= percent * (F.size("a_set") + F.size("b_set") - _common())
+
+
+def _with_sets(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``pairs`` of documents ``a`` and ``b`` with their shingles, ``a_set`` and ``b_set``."""
+    side = lambda name: sets.select(F.col("doc_id").alias(name), F.col("shingles").alias(f"{name}_set"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def _keys(of_doc: DataFrame, *others: str) -> DataFrame:
+    """A row for each document and ``key``, a pair of a left and a right half-key."""
+    return (of_doc.select(*others, "right", F.explode("left").alias("l")).select(*others, "l", F.explode("right").alias("r"))
+            .select(*others, F.xxhash64("l", "r").alias("key")))
+
+
+def _placed(docs: DataFrame, groups: DataFrame) -> DataFrame:
+    """``docs`` with the ``component`` of each, its own id if it has no link."""
+    return (docs.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+            .withColumn("component", F.coalesce("component", "doc_id")))
+
+
+def _settle(keys: DataFrame, groups: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
+    """``groups`` after all documents that share a key are compared, or known not to be alike, or in one group.
+
+    ``keys`` has ``key``, ``doc_id``, its ``size`` in shingles and its ``component``. One
+    document of each key was compared with the others, so keys of two are settled.
+
+    The smallest document of a key is never in the keys that follow from it, and all in
+    them are larger, so the rounds end. Two documents that are alike, but not both linked
+    to the smallest, share at least ``need`` shingles that it lacks. They then also share
+    one if each leaves out its last ``need - 1`` in a fixed order.
+    """
+    least, sets = 3, None
+    while True:
+        unsettled = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                             F.min(F.struct("size", "doc_id")).alias("smallest"))
+                     .where(f"low < high and n >= {least}").drop("low", "high"))
+        members = saved(keys.join(unsettled, "key").withColumn("doc", F.struct("size", "doc_id")), "members")
+        if not members.count():
+            return groups
+        if sets is None:
+            sets = saved(sets_of(members.select("doc_id")), "sets")
+        side = lambda name: members.where(f"n <= {FEW}").select(
+            "key", F.col("doc").alias(name), F.col("component").alias(f"{name}_component"))
+        few = (side("a").join(side("b"), "key")
+               .where(f"a > b and a_component != b_component and 100 * b.size >= {percent} * a.size")
+               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.lit(False).alias("many")))
+        many = members.where(f"n > {FEW} and doc != smallest").select("doc_id", "smallest.doc_id", F.lit(True))
+        pairs = few.union(many).groupBy("a", "b").agg(F.max("many").alias("many"))
+
+        size = F.size("a_set")
+        need = F.greatest(F.lit(1), F.ceil(percent * (size + F.size("b_set")) / (100 + percent)).cast("int") - _common())
+        lacks = F.slice(F.array_except("a_set", "b_set"), F.lit(1), F.greatest(F.lit(0), size - _common() - need + 1))
+        compared = saved(_with_sets(pairs, sets).select(
+            F.col("a").alias("doc_id"), "b", size.alias("size"), _alike(percent).alias("alike"), F.when(F.col("many"), lacks).alias("lacks")),
+            "compared")
+        links = compared.where("alike").select(F.col("doc_id").alias("a"), "b")
+        if links.count():
+            groups = connected_components(links.union(groups.where("node != component")))
+        keys = (_placed(compared.where("lacks is not null"), groups)
+                .select("doc_id", "size", "component", "b", F.explode("lacks").alias("shingle"))
+                .select("doc_id", "size", "component", F.xxhash64("b", "shingle").alias("key")))
+        least = 2
+
+
 def _shingles(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:
     """For each chunk of a text column its first row, and the sorted distinct shingles of each row."""
     for chunk in chunks(column):

@@ -12,6 +12,7 @@ from collections import Counter, defaultdict
 
 import pytest
 
+from langpulse.llm import near_duplicates as near_duplicates_module
 from langpulse.llm.components import connected_components
 from langpulse.llm.decontamination import find_leaks, without_leaks
 from langpulse.llm.language_id import identify_languages, letter_pieces, train_language_model
@@ -99,6 +100,21 @@ def test_near_duplicates_match_brute_force(docs, shingle, percent):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
+@pytest.mark.parametrize("few", [8, near_duplicates_module.FEW])
+def test_near_copies_among_pages_of_one_template(spark, monkeypatch, few):
+    monkeypatch.setattr(near_duplicates_module, "FEW", few)
+    rng = random.Random(3)
+    fresh = lambda k: [f"{rng.getrandbits(40):x}" for _ in range(k)]
+    template, topics = fresh(300), [fresh(10) for _ in range(4)]
+    pages = []
+    for i in range(300):
+        topic, shared = topics[i % 4], fresh(25)
+        pages += [" ".join([*topic, *template, *shared, *fresh(25)]) for _ in range(2 if i < 150 else 1)]
+    docs = spark.createDataFrame(list(enumerate(pages)), "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs).collect()}
+    assert got == {i: i - i % 2 if i < 300 else i for i in range(len(pages))}
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 90)] + [(3, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
