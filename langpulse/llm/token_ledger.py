@@ -42,7 +42,7 @@ def commit_batch(ledger: str, batch_id: str, changes: DataFrame) -> None:
     gained = F.when(kind != "delete", F.coalesce("new_tokens", F.lit(0))).otherwise(0)
     lost = F.when(kind != "insert", F.coalesce("old_tokens", F.lit(0))).otherwise(0)
     (changes.groupBy(*GROUP).agg(F.sum(sign).cast("long").alias("documents"), F.sum(gained - lost).cast("long").alias("tokens"))
-     .coalesce(1).write.mode("overwrite").parquet(f"{ledger.rstrip('/')}/batch={batch_id}"))
+     .write.mode("overwrite").parquet(f"{ledger.rstrip('/')}/batch={batch_id}"))
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:

@@ -236,6 +236,17 @@ def test_token_totals_follow_changes_and_ignore_replays(spark, out):
         commit_batch(out, "c", spark.createDataFrame([row("move", 1, 1)], schema))
 
 
+def test_a_batch_of_many_groups_is_written_by_several_tasks(spark, out):
+    changes = spark.range(100).selectExpr("string(id) source", "'en' lang", "'t1' tokenizer", "'insert' change", "0L old_tokens", "id new_tokens")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        commit_batch(out, "a", changes)
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    assert len([name for name in os.listdir(f"{out}/batch=a") if name.endswith(".parquet")]) > 1
+    assert {(r.source, r.documents, r.tokens) for r in totals(spark, out).collect()} == {(str(i), 1, i) for i in range(100)}
+
+
 def test_empty_tables(empty):
     model = piece_model()
     results = [cut_repeated_passages(empty), near_duplicates(empty), encode_documents(empty, model), rule_ledger(empty),
