@@ -16,11 +16,11 @@ share the most half-keys with others. A large group thus has many hubs, all near
 its middle. Every link is checked on the full sets.
 
 That leaves keys whose documents are not all linked, such as those of pages with a
-common template. Up to ``FEW`` documents of such a key are compared in pairs. More
-are compared with the smallest of them. If two documents are alike, either both are
-linked to it or they share a shingle that it lacks, so the shingles that it lacks
-are their next keys. This goes on until no key holds documents of two groups that
-were not compared; no candidates are given up.
+common template, or of many edited copies of one text. They are settled in one
+further step, whatever their number: each document is described by how it differs
+from the most typical one of its key, and only documents with a rare difference in
+common are compared. No pair that is alike is given up, and no group is compared
+in all pairs.
 """
 
 from __future__ import annotations
@@ -33,15 +33,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from langpulse.llm.components import connected_components
-from langpulse.llm.storage import saved
+from langpulse.llm.storage import passing_tables, saved
 from langpulse.llm.words import LOWER_VALUES, as_signed, chunks, find_words, mix, sequence_hashes
 
 SHINGLE = 5
 PERCENT = 80
 ROWS = 3
 HALVES = 12
-FEW = 128
-"""Documents of a key that are compared in pairs; with less, keys need more rounds to settle."""
 
 
 def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERCENT, rows: int = ROWS,
@@ -62,30 +60,14 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
                                     "doc_id long, n_shingles long, content long, half_keys array<long>"), "signatures")
     filled = signed.where("n_shingles > 0 and doc_id is not null")
     first = filled.groupBy("content", "n_shingles").agg(F.min("doc_id").alias("owner"), F.count("*").alias("copies"))
-
-    single = filled.select("doc_id", "n_shingles", "half_keys").join(first.select(F.col("owner").alias("doc_id")), "doc_id")
-    half_keys = single.select("doc_id", "n_shingles", F.posexplode("half_keys").alias("at", "half_key"))
-    shared = half_keys.groupBy("half_key").agg(F.count("*").alias("n")).where("n > 1")
-    half = lambda test: F.transform(F.filter("own", lambda x: test(x["at"])), lambda x: x["half_key"])
-    of_doc = saved(half_keys.join(shared, "half_key").groupBy("doc_id")
-                   .agg(F.min("n_shingles").alias("size"), F.sum("n").alias("shares"),
-                        F.collect_set(F.struct("at", "half_key")).alias("own"))
-                   .select("doc_id", "size", "shares", half(lambda at: at < halves).alias("left"),
-                           half(lambda at: at >= halves).alias("right")), "half_keys")
-    keys = _keys(of_doc, "doc_id", "shares")
-    order = F.floor(F.log2("shares") * 8) * 2**20 + F.pmod(F.xxhash64("key", "doc_id"), F.lit(2**20))
-    hubs = keys.groupBy("key").agg(F.max_by("doc_id", order).alias("hub"))
-    pairs = saved(keys.join(hubs, "key").where("doc_id != hub")
-                  .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "pairs")
+    single = filled.select("doc_id", "half_keys").join(first.select(F.col("owner").alias("doc_id")), "doc_id")
 
     # Sorted joins, whatever the size: the ids of compared documents grow with the corpus.
     sets_of = lambda ids: (texts.join(ids.distinct().hint("merge"), "doc_id").dropDuplicates(["doc_id"])
                            .mapInArrow(lambda batches: _sets(batches, shingle), "doc_id long, shingles array<long>"))
-    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))))
-    links = _with_sets(pairs, sets).where(_alike(percent)).select("a", "b")
+    with passing_tables(docs.sparkSession) as save:
+        groups = saved(_groups(single, sets_of, percent, halves, save), "groups")
 
-    groups = connected_components(links)
-    groups = _settle(_keys(_placed(of_doc, groups), "doc_id", "size", "component"), groups, sets_of, percent)
     moved = (first.join(groups.withColumnRenamed("node", "owner"), "owner", "left")
              .select("content", "n_shingles", F.coalesce("component", "owner").alias("component_id"), "copies", "owner")
              .where("copies > 1 or component_id != owner").drop("copies", "owner"))
@@ -95,6 +77,31 @@ def near_duplicates(docs: DataFrame, shingle: int = SHINGLE, percent: int = PERC
         F.coalesce(F.col("doc_id") == component, F.lit(True)).alias("kept"))
 
 
+def _groups(single: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int, halves: int,
+            save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """The component of every linked document (``node``, ``component``), from the ``half_keys`` of different texts."""
+    half_keys = single.select("doc_id", F.posexplode("half_keys").alias("at", "half_key"))
+    shared = half_keys.groupBy("half_key").agg(F.count("*").alias("n")).where("n > 1")
+    half = lambda test: F.transform(F.filter("own", lambda x: test(x["at"])), lambda x: x["half_key"])
+    of_doc = save(half_keys.join(shared, "half_key").groupBy("doc_id")
+                  .agg(F.sum("n").alias("shares"), F.collect_set(F.struct("at", "half_key")).alias("own"))
+                  .select("doc_id", "shares", half(lambda at: at < halves).alias("left"),
+                          half(lambda at: at >= halves).alias("right")), "half_keys")
+    keys = _keys(of_doc, "doc_id", "shares")
+    order = F.floor(F.log2("shares") * 8) * 2**20 + F.pmod(F.xxhash64("key", "doc_id"), F.lit(2**20))
+    hubs = keys.groupBy("key").agg(F.max_by("doc_id", order).alias("hub"))
+    pairs = save(keys.join(hubs, "key").where("doc_id != hub")
+                 .select(F.least("doc_id", "hub").alias("a"), F.greatest("doc_id", "hub").alias("b")).distinct(), "pairs")
+    sets = sets_of(pairs.select(F.col("a").alias("doc_id")).union(pairs.select(F.col("b").alias("doc_id"))))
+    links = _with_sets(pairs, sets).where(_alike(percent)).select("a", "b")
+    groups = connected_components(links)
+
+    placed = (of_doc.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
+              .withColumn("component", F.coalesce("component", "doc_id")))
+    more = save(_unsettled_links(_keys(placed, "doc_id", "shares", "component"), sets_of, percent, save), "links")
+    return connected_components(more.union(groups.where("node != component"))) if more.count() else groups
+
+
 def _common() -> Column:
     return F.size(F.array_intersect("a_set", "b_set"))
 
@@ -115,54 +122,45 @@ def _keys(of_doc: DataFrame, *others: str) -> DataFrame:
             .select(*others, F.xxhash64("l", "r").alias("key")))
 
 
-def _placed(docs: DataFrame, groups: DataFrame) -> DataFrame:
-    """``docs`` with the ``component`` of each, its own id if it has no link."""
-    return (docs.join(groups.withColumnRenamed("node", "doc_id"), "doc_id", "left")
-            .withColumn("component", F.coalesce("component", "doc_id")))
-
-
-def _settle(keys: DataFrame, groups: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """``groups`` after all documents that share a key are compared, or known not to be alike, or in one group.
-
-    ``keys`` has ``key``, ``doc_id``, its ``size`` in shingles and its ``component``. One
-    document of each key was compared with the others, so keys of two are settled.
+def _unsettled_links(keys: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int,
+                     save: Callable[[DataFrame, str], DataFrame]) -> DataFrame:
+    """Links (``a``, ``b``) between documents that share a key but are not in one ``component`` yet.
 
-    The smallest document of a key is never in the keys that follow from it, and all in
-    them are larger, so the rounds end. Two documents that are alike, but not both linked
-    to the smallest, share at least ``need`` shingles that it lacks. They then also share
-    one if each leaves out its last ``need - 1`` in a fixed order.
+    Each text is taken as its differences from the key's most typical one: the shingles
+    that only one of the two has. Texts of s and t shingles are alike if at most
+    (100 - percent) / (100 + percent) * (s + t) shingles are in only one of them. Two texts
+    for which the sum of all their differences is below that are both alike to the typical
+    one. All others must have some differences in common. If each lists its differences
+    from rare to frequent, the first common one must stand early enough in both lists to
+    leave room for the rest, so only pairs that meet there are compared on their full sets.
     """
-    least, sets = 3, None
-    while True:
-        unsettled = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
-                                             F.min(F.struct("size", "doc_id")).alias("smallest"))
-                     .where(f"low < high and n >= {least}").drop("low", "high"))
-        members = saved(keys.join(unsettled, "key").withColumn("doc", F.struct("size", "doc_id")), "members")
-        if not members.count():
-            return groups
-        if sets is None:
-            sets = saved(sets_of(members.select("doc_id")), "sets")
-        side = lambda name: members.where(f"n <= {FEW}").select(
-            "key", F.col("doc").alias(name), F.col("component").alias(f"{name}_component"))
-        few = (side("a").join(side("b"), "key")
-               .where(f"a > b and a_component != b_component and 100 * b.size >= {percent} * a.size")
-               .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b"), F.lit(False).alias("many")))
-        many = members.where(f"n > {FEW} and doc != smallest").select("doc_id", "smallest.doc_id", F.lit(True))
-        pairs = few.union(many).groupBy("a", "b").agg(F.max("many").alias("many"))
-
-        size = F.size("a_set")
-        need = F.greatest(F.lit(1), F.ceil(percent * (size + F.size("b_set")) / (100 + percent)).cast("int") - _common())
-        lacks = F.slice(F.array_except("a_set", "b_set"), F.lit(1), F.greatest(F.lit(0), size - _common() - need + 1))
-        compared = saved(_with_sets(pairs, sets).select(
-            F.col("a").alias("doc_id"), "b", size.alias("size"), _alike(percent).alias("alike"), F.when(F.col("many"), lacks).alias("lacks")),
-            "compared")
-        links = compared.where("alike").select(F.col("doc_id").alias("a"), "b")
-        if links.count():
-            groups = connected_components(links.union(groups.where("node != component")))
-        keys = (_placed(compared.where("lacks is not null"), groups)
-                .select("doc_id", "size", "component", "b", F.explode("lacks").alias("shingle"))
-                .select("doc_id", "size", "component", F.xxhash64("b", "shingle").alias("key")))
-        least = 2
+    unsettled = (keys.groupBy("key").agg(F.count("*").alias("n"), F.min("component").alias("low"), F.max("component").alias("high"),
+                                         F.max(F.struct("shares", "doc_id")).alias("typical"))
+                 .where("low < high and n > 2").select("key", F.col("typical.doc_id").alias("typical")))
+    members = save(keys.join(unsettled, "key").select("doc_id", "component", "typical").distinct(), "members")
+    sets = save(sets_of(members.select("doc_id")), "sets")
+    differs = F.array_union(F.array_except("a_set", "b_set"), F.array_except("b_set", "a_set"))
+    members = save(_with_sets(members.withColumnsRenamed({"doc_id": "a", "typical": "b"}), sets).select(
+        F.col("a").alias("doc_id"), F.col("b").alias("typical"), "component", F.size("a_set").alias("size"),
+        _alike(percent).alias("alike"), differs.alias("differs")), "differences")
+
+    about = ["typical", "doc_id", "component", "size", "n"]
+    single = members.withColumn("n", F.size("differs")).select(*about, F.explode("differs").alias("difference"))
+    common = single.groupBy("typical", "difference").agg(F.count("*").alias("held_by")).where("held_by > 1")
+    # Differences that no other text has would come first: they lead to no text, but take up places.
+    early = (single.join(common, ["typical", "difference"]).groupBy(*about)
+             .agg(F.sort_array(F.collect_list(F.struct("held_by", "difference"))).alias("held"))
+             .select(*about, (F.col("n") - F.size("held")).alias("alone"), F.posexplode("held").alias("at", "one"))
+             .select(*about, "one.difference", (F.col("alone") + F.col("at")).alias("place"))
+             .where(F.col("place") * percent <= (100 - percent) * F.col("size")))
+    side = lambda name: early.select("typical", "difference", F.struct("n", "doc_id", "component", "size", "place").alias(name))
+    room = F.least(F.col("a.n") - F.col("a.place"), F.col("b.n") - F.col("b.place"))
+    both = (100 + percent) * (F.col("a.n") + F.col("b.n")) - (100 - percent) * (F.col("a.size") + F.col("b.size"))
+    pairs = save(side("a").join(side("b"), ["typical", "difference"])
+                 .where("a.component != b.component and a < b").where(2 * (100 + percent) * room >= both)
+                 .select(F.col("a.doc_id").alias("a"), F.col("b.doc_id").alias("b")).distinct(), "close")
+    return (_with_sets(pairs, sets).where(_alike(percent)).select("a", "b")
+            .union(members.where("alike and doc_id != typical").select("doc_id", "typical")))
 
 
 def _shingles(column: pa.Array, n: int) -> Iterator[tuple[int, list[np.ndarray]]]:

@@ -12,7 +12,6 @@ from collections import Counter, defaultdict
 
 import pytest
 
-from langpulse.llm import near_duplicates as near_duplicates_module
 from langpulse.llm.components import connected_components
 from langpulse.llm.decontamination import find_leaks, without_leaks
 from langpulse.llm.language_id import identify_languages, letter_pieces, train_language_model
@@ -100,9 +99,7 @@ def test_near_duplicates_match_brute_force(docs, shingle, percent):
     assert got == {i: (len(s), group[i], group[i] == i) for i, s in sets.items()}
 
 
-@pytest.mark.parametrize("few", [8, near_duplicates_module.FEW])
-def test_near_copies_among_pages_of_one_template(spark, monkeypatch, few):
-    monkeypatch.setattr(near_duplicates_module, "FEW", few)
+def test_near_copies_among_pages_of_one_template(spark):
     rng = random.Random(3)
     fresh = lambda k: [f"{rng.getrandbits(40):x}" for _ in range(k)]
     template, topics = fresh(300), [fresh(10) for _ in range(4)]
@@ -115,6 +112,26 @@ def test_near_copies_among_pages_of_one_template(spark, monkeypatch, few):
     assert got == {i: i - i % 2 if i < 300 else i for i in range(len(pages))}
 
 
+@pytest.mark.parametrize(("copies", "edits"), [(400, 4), (300, 5), (300, 2)])
+def test_many_edited_copies_of_one_text(spark, copies, edits):
+    rng = random.Random(copies + edits)
+    text = [f"{rng.getrandbits(40):x}" for _ in range(200)]
+    pages = []
+    for i in range(copies):
+        page = list(pages[-1] if i % 10 == 0 and i else text)
+        for at in rng.sample(range(200), edits):
+            page[at] = f"{rng.getrandbits(40):x}"
+        pages.append(page)
+    sets = [{tuple(p[i:i + 3]) for i in range(198)} for p in pages]
+    links = [(i, j) for i in range(copies) for j in range(i) if 100 * len(sets[i] & sets[j]) >= 85 * len(sets[i] | sets[j])]
+    docs = spark.createDataFrame([(i, " ".join(p)) for i, p in enumerate(pages)], "doc_id long, text string")
+    got = {r.doc_id: r.component_id for r in near_duplicates(docs, 3, 85).collect()}
+    want = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert len(links) > 20
+    assert sum(got[i] == got[j] for i, j in links) >= 0.99 * len(links)
+    assert all(want.get(i, i) == want.get(component, component) for i, component in got.items())
+
+
 def test_components_of_a_long_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(100, 160)] + [(5, i) for i in range(6, 90)] + [(3, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
