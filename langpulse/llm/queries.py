@@ -15,10 +15,13 @@ from pyspark.sql import functions as F
 
 from langpulse.llm.chat_format import conversation_digests
 from langpulse.llm.decontamination import find_leaks
+from langpulse.llm.importance_sampling import resample
 from langpulse.llm.language_id import identify_languages, letter_pieces, train_language_model
 from langpulse.llm.near_duplicates import near_duplicates
+from langpulse.llm.nearest_neighbours import nearest_neighbours
 from langpulse.llm.piece_tokenizer import PieceModel, load_model, token_digests
 from langpulse.llm.quality_rules import MEASURES, passes, rule_ledger
+from langpulse.llm.ranked_search import search
 from langpulse.llm.repeated_passages import cut_repeated_passages
 from langpulse.llm.toxicity import fit_toxicity, score_toxicity
 from langpulse.llm.url_rules import judge_urls
@@ -106,3 +109,19 @@ def benchmark_items(spark: SparkSession, folder: str) -> DataFrame:
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a test item, with the item and how much of its question and answer they hold."""
     return find_leaks(_table(spark, folder, "documents"), benchmark_items(spark, folder))
+
+
+def resampled_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Weight and score of each document by its likeness to the benchmark's texts, and the rank of those drawn."""
+    return resample(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def best_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The fifty documents that rank highest for each benchmark item."""
+    return search(_table(spark, folder, "documents"), _table(spark, folder, "benchmark"))
+
+
+def neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = _table(spark, folder, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
