@@ -101,7 +101,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
 
 def without_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The rows of ``docs`` that leak no item; rows without an id are kept."""
-    return docs.join(find_leaks(docs, items, percent).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    leaking = find_leaks(docs, items, percent).select(F.col("doc_id").alias("leaking_id")).distinct()
+    return docs.join(leaking, F.col("doc_id") == F.col("leaking_id"), "left_anti")
 
 
 def _item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

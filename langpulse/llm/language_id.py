@@ -6,8 +6,8 @@ of their probabilities; a forward pass over the word's bytes gives it without
 listing them. A text's is the product over its words. Single bytes are pieces too,
 so every word can be cut.
 
-Pieces longer than ``LONGEST`` bytes are left out, and words longer than ``PART``
-bytes are read in parts, so that probabilities stay within a double's range.
+A long word's probability would leave a double's range, so beyond ``SHORT`` bytes the
+pass goes on with logarithms.
 """
 
 from __future__ import annotations
@@ -24,8 +24,7 @@ from pyspark.sql.types import StructType
 from langpulse.llm.piece_tokenizer import SPACE, PieceModel
 from langpulse.llm.words import BYTE_VALUES, LETTER_OR_DIGIT, HashTable, chunks, find_words, ragged, span_hasher, span_hashes
 
-LONGEST = 8
-PART = 24
+SHORT = 20
 UNDETERMINED = "und"
 
 LETTER = LETTER_OR_DIGIT.copy()
@@ -43,7 +42,7 @@ class LanguageModel(NamedTuple):
 def letter_pieces(model: PieceModel) -> list[bytes]:
     """The lower-case letter strings among a tokenizer's pieces, and every single byte."""
     longer = {piece.replace(SPACE, "").lower().encode() for piece in model.letters}
-    return [bytes([b]) for b in range(256)] + sorted(piece for piece in longer if 1 < len(piece) <= LONGEST)
+    return [bytes([b]) for b in range(256)] + sorted(piece for piece in longer if len(piece) > 1)
 
 
 def train_language_model(docs: DataFrame, vocabulary: list[bytes]) -> LanguageModel:
@@ -77,45 +76,41 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return scored.select(*(F.col("row").getField(c).alias(c) for c in others), "lang_pred", "score")
 
 
-class _Lookup:
+class PieceFinder:
     """Finds the pieces that end at each byte of a chunk's distinct words."""
 
     def __init__(self, pieces: list[bytes]):
         flat = BYTE_VALUES[np.frombuffer(b"".join(pieces), np.uint8)]
         lengths = np.array([len(p) for p in pieces])
         ends = np.cumsum(lengths)
+        self.longest = int(lengths.max())
         self.table = HashTable(span_hashes(flat, ends - lengths, ends).view(np.int64), np.arange(len(pieces)))
 
     def __call__(self, data: np.ndarray, place: np.ndarray) -> np.ndarray:
         """Row ``n - 1``: the piece of ``n`` bytes that ends with each byte, or -1; ``place`` is the byte's place in its word."""
         hashes, at = span_hasher(BYTE_VALUES[data]), np.arange(len(data))
-        out = np.full((LONGEST, len(data)), -1, np.int64)
-        for n in range(1, LONGEST + 1):
+        out = np.full((min(self.longest, int(place.max()) + 1), len(data)), -1, np.int64)
+        for n in range(1, len(out) + 1):
             inside = at[place >= n - 1]
             out[n - 1, inside] = self.table(hashes(inside - n + 1, inside + 1).view(np.int64))
         return out
 
 
 def _distinct_words(chunk) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes and lengths of the distinct word parts, the bytes' places, and each part's word and text."""
+    """Bytes and lengths of the distinct words, longest first, the bytes' places, and each occurrence's word and text."""
     words = find_words(chunk, LETTER)
-    sizes = words.ends - words.starts
-    parts = -(-sizes // PART)
-    inner = ragged(np.zeros(len(parts), np.int64), parts) * PART
-    starts = np.repeat(words.starts, parts) + inner
-    ends = np.minimum(starts + PART, np.repeat(words.ends, parts))
-    text = np.repeat(np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds)), parts)
-    _, first, which = np.unique(span_hashes(BYTE_VALUES[chunk.data], starts, ends), return_index=True, return_inverse=True)
-    lengths = (ends - starts)[first]
+    text = np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    _, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
+    starts, lengths = words.starts[first], (words.ends - words.starts)[first]
     order = np.argsort(-lengths, kind="stable")
     back = np.empty(len(order), np.int64)
     back[order] = np.arange(len(order))
-    first, lengths = first[order], lengths[order]
-    return chunk.data[ragged(starts[first], lengths)], lengths, ragged(np.zeros(len(first), np.int64), lengths), back[which], text
+    starts, lengths = starts[order], lengths[order]
+    return chunk.data[ragged(starts, lengths)], lengths, ragged(np.zeros(len(starts), np.int64), lengths), back[which], text
 
 
 def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: list[bytes]) -> Iterator[pa.RecordBatch]:
-    lookup, totals = _Lookup(vocabulary), {}
+    lookup, totals = PieceFinder(vocabulary), {}
     for batch in batches:
         names = batch.column("lang").to_numpy(zero_copy_only=False)
         for chunk in chunks(batch.column("text")):
@@ -137,23 +132,42 @@ def _count_pieces(batches: Iterator[pa.RecordBatch], vocabulary: list[bytes]) ->
                                           pa.array(total[seen].astype(np.int64))], ["lang", "piece", "n"])
 
 
-def _word_probabilities(found: np.ndarray, lengths: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
-    """The forward pass, for all words at once; words are sorted by length, the longest first."""
-    begin = np.cumsum(lengths) - lengths
-    ahead = np.zeros((lengths[0] + 1, len(lengths), probabilities.shape[1]))
+def word_log_probabilities(found: np.ndarray, lengths: np.ndarray, probabilities: np.ndarray) -> np.ndarray:
+    """The forward pass: the logarithm of each word's probability, summed over all segmentations (words x languages).
+
+    ``found`` has the pieces that end at each byte, by length; words come longest first.
+    All words take a step together. The values of the last steps, as far back as the
+    longest piece reaches, are all that is kept.
+    """
+    begin, depth = np.cumsum(lengths) - lengths, len(found) + 1
+    out = np.zeros((len(lengths), probabilities.shape[1]))
+    ahead = np.zeros((depth, *out.shape))
     ahead[0] = 1
-    for end in range(1, lengths[0] + 1):
+    for end in range(1, lengths[0] + 1 if len(lengths) else 0):
         n_words = np.searchsorted(-lengths, -end, "right")
+        if end == SHORT + 1:
+            with np.errstate(divide="ignore"):
+                ahead = np.log(ahead[:, :n_words])
         at = begin[:n_words] + end - 1
-        for n in range(1, min(end, LONGEST) + 1):
-            piece = found[n - 1, at]
-            has = np.flatnonzero(piece >= 0)
-            ahead[end, has] += ahead[end - n, has] * probabilities[piece[has]]
-    return ahead[lengths, np.arange(len(lengths))]
+        pieces = found[:min(end, depth - 1), at]
+        now = np.zeros((n_words, out.shape[1]))
+        if end <= SHORT:
+            for n, piece in enumerate(pieces, 1):
+                has = np.flatnonzero(piece >= 0)
+                now[has] += ahead[(end - n) % depth, has] * probabilities[piece[has]]
+        else:
+            before = ahead[(end - np.arange(1, len(pieces) + 1)) % depth, :n_words]
+            before = np.where(pieces[:, :, None] >= 0, before, -np.inf)
+            most = before.max(0)
+            now = np.log((np.exp(before - most) * probabilities[pieces]).sum(0)) + most
+        ahead[end % depth, :n_words] = now
+        last = slice(np.searchsorted(-lengths, -end, "left"), n_words)
+        out[last] = np.log(now[last]) if end <= SHORT else now[last]
+    return out
 
 
 def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterator[pa.RecordBatch]:
-    lookup = _Lookup(model.pieces)
+    lookup = PieceFinder(model.pieces)
     names = np.array([*model.languages, UNDETERMINED], object)
     for batch in batches:
         known = batch.column("text").is_valid().to_numpy(zero_copy_only=False) & bool(model.languages)
@@ -163,7 +177,7 @@ def _identify(batches: Iterator[pa.RecordBatch], model: LanguageModel) -> Iterat
             n = chunk.last - chunk.first
             total = np.zeros((n, len(model.languages)))
             if len(data) and model.languages:
-                logs = np.log(_word_probabilities(lookup(data, place), lengths, model.probabilities))
+                logs = word_log_probabilities(lookup(data, place), lengths, model.probabilities)
                 for i in range(total.shape[1]):
                     total[:, i] = np.bincount(text, logs[which, i], n)
             own = np.flatnonzero(known[chunk.first:chunk.last])

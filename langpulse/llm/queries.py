@@ -20,7 +20,7 @@ from langpulse.llm.language_id import identify_languages, letter_pieces, train_l
 from langpulse.llm.near_duplicates import near_duplicates
 from langpulse.llm.nearest_neighbours import nearest_neighbours
 from langpulse.llm.piece_tokenizer import PieceModel, load_model, token_digests
-from langpulse.llm.quality_rules import MEASURES, passes, rule_ledger
+from langpulse.llm.quality_rules import MEASURES, ablations, passes, rule_ledger
 from langpulse.llm.ranked_search import search
 from langpulse.llm.repeated_passages import cut_repeated_passages
 from langpulse.llm.toxicity import fit_toxicity, score_toxicity
@@ -77,6 +77,11 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     return ledger.select("doc_id", *MEASURES, (~passes("base")).alias("base_failed"), passes("v1").alias("kept"), "failed")
 
 
+def rule_ablations(spark: SparkSession, folder: str) -> DataFrame:
+    """For each quality rule, the documents that fail it and those that only it removes."""
+    return ablations(rule_ledger(_table(spark, folder, "documents")), "v1")
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score for each document, learned from labelled documents outside the held-out quarter."""
     docs = _table(spark, folder, "documents").select("doc_id", "text")

@@ -3,8 +3,9 @@
 A ledger is a folder of batches. A batch sums its changes per group (documents and
 tokens gained or lost) and is written in one Spark commit to a folder named by its
 id. Totals are the sums over all batches, so an inserted, deleted or recounted
-document costs one small row, never a new count of the corpus. Committing a batch
-again replaces it: a job that was stopped or ran twice changes nothing.
+document costs one small row, never a new count of the corpus. A batch that is in the
+ledger is never written again, and one whose write stopped midway doesn't count until it
+is committed: a job that was stopped or ran twice changes nothing.
 """
 
 from __future__ import annotations
@@ -20,13 +21,14 @@ from pyspark.sql.types import StructType
 
 from langpulse.llm.piece_tokenizer import Encoder, PieceModel
 from langpulse.llm.words import chunks
+from langpulse.sources.sinks import hadoop_path, is_complete
 
 GROUP = ("source", "lang", "tokenizer")
 SCHEMA = "source string, lang string, tokenizer string, documents long, tokens long"
 
 
 def commit_batch(ledger: str, batch_id: str, changes: DataFrame) -> None:
-    """Write one batch of changes to the ledger folder.
+    """Write one batch of changes to the ledger folder, unless it holds a batch of this id.
 
     ``changes`` has ``source``, ``lang``, ``tokenizer``, ``change`` and the token counts
     ``old_tokens`` and ``new_tokens``. An ``insert`` adds a document with its new count, a
@@ -36,18 +38,23 @@ def commit_batch(ledger: str, batch_id: str, changes: DataFrame) -> None:
     """
     if not re.fullmatch(r"[A-Za-z0-9-]+", batch_id):
         raise ValueError("a batch id consists of letters, digits and hyphens")
+    path = f"{ledger.rstrip('/')}/batch={batch_id}"
+    if is_complete(changes.sparkSession, path):
+        return
     kind = F.col("change")
     sign = (F.when(kind == "insert", 1).when(kind == "delete", -1).when(kind == "revise", 0)
             .otherwise(F.raise_error(F.concat(F.lit("unknown change: "), F.coalesce(kind, F.lit("null"))))))
     gained = F.when(kind != "delete", F.coalesce("new_tokens", F.lit(0))).otherwise(0)
     lost = F.when(kind != "insert", F.coalesce("old_tokens", F.lit(0))).otherwise(0)
     (changes.groupBy(*GROUP).agg(F.sum(sign).cast("long").alias("documents"), F.sum(gained - lost).cast("long").alias("tokens"))
-     .write.mode("overwrite").parquet(f"{ledger.rstrip('/')}/batch={batch_id}"))
+     .write.mode("overwrite").parquet(path))
 
 
 def totals(spark: SparkSession, ledger: str) -> DataFrame:
-    """Documents and tokens of every group that still has any, over all committed batches."""
-    batches = spark.read.schema(SCHEMA).parquet(f"{ledger.rstrip('/')}/batch=*")
+    """Documents and tokens of every group that still has any, over all committed batches; none without a batch."""
+    fs, done = hadoop_path(spark, f"{ledger.rstrip('/')}/batch=*/_SUCCESS")
+    committed = [str(file.getPath().getParent()) for file in fs.globStatus(done) or []]
+    batches = spark.read.schema(SCHEMA).parquet(*committed) if committed else spark.createDataFrame([], SCHEMA)
     return (batches.groupBy(*GROUP).agg(F.sum("documents").alias("documents"), F.sum("tokens").alias("tokens"))
             .where("documents != 0 or tokens != 0"))
 

@@ -10,11 +10,14 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
+from langpulse.llm import language_id
 from langpulse.llm.components import connected_components
 from langpulse.llm.decontamination import find_leaks, without_leaks
-from langpulse.llm.language_id import identify_languages, letter_pieces, train_language_model
+from langpulse.llm.language_id import identify_languages, letter_pieces, train_language_model, word_log_probabilities
 from langpulse.llm.near_duplicates import near_duplicates
 from langpulse.llm.piece_tokenizer import decode_documents, encode_documents
 from langpulse.llm.quality_rules import ablations, passes, rule_ledger
@@ -167,6 +170,30 @@ def test_languages_of_held_out_texts(spark):
     assert [r.lang_pred == "und" for r in identify_languages(odd, model).orderBy("doc_id").collect()] == [True, True, True, False]
 
 
+def test_words_have_the_probability_of_all_their_segmentations():
+    words = [w.encode() for w in ("a", "abab", "информация", "q" * 14, "generationgeneration")]
+    pieces = letter_pieces(piece_model())
+    rng = random.Random(4)
+    table = np.array([[rng.random() * 0.1, rng.random() * 0.01] for _ in pieces])
+    chance = dict(zip(pieces, table, strict=True))
+
+    def listed(word: bytes) -> np.ndarray:
+        """Every segmentation, one by one."""
+        ways = [chance[word[:n]] * listed(word[n:]) for n in range(1, len(word) + 1) if word[:n] in chance]
+        return sum(ways) if word else np.ones(2)
+
+    words.sort(key=len, reverse=True)
+    lengths = np.array([len(w) for w in words])
+    data = np.frombuffer(b"".join(words), np.uint8)
+    place = np.concatenate([np.arange(n) for n in lengths])
+    for short in (language_id.SHORT, 5):
+        language_id.SHORT, before = short, language_id.SHORT
+        got = word_log_probabilities(language_id.PieceFinder(pieces)(data, place), lengths, table)
+        language_id.SHORT = before
+        assert np.allclose(got, [np.log(listed(w)) for w in words])
+    assert any(len(p) > 12 for p in pieces)
+
+
 def test_toxicity_of_held_out_texts(spark):
     rng = random.Random(4)
     words = [a + b for a in "bdfgklmnprst" for b in ("ale", "oru", "ine", "asto", "ume")]
@@ -253,6 +280,18 @@ def test_token_totals_follow_changes_and_ignore_replays(spark, out):
         commit_batch(out, "c", spark.createDataFrame([row("move", 1, 1)], schema))
 
 
+def test_a_recommit_that_fails_changes_nothing(spark, out):
+    assert totals(spark, f"{out}/none").count() == 0
+    changes = spark.createDataFrame([("a", "en", "t", "insert", None, 5), ("a", "en", "t", "insert", None, 10)],
+                                    "source string, lang string, tokenizer string, change string, old_tokens long, new_tokens long")
+    commit_batch(f"{out}/ledger", "1", changes)
+    broken = changes.withColumn("new_tokens", F.raise_error(F.lit("made up for the test")).cast("long"))
+    commit_batch(f"{out}/ledger", "1", broken)
+    with pytest.raises(Exception, match="made up for the test"):
+        commit_batch(f"{out}/ledger", "2", broken)
+    assert [tuple(r) for r in totals(spark, f"{out}/ledger").collect()] == [("a", "en", "t", 2, 15)]
+
+
 def test_a_batch_of_many_groups_is_written_by_several_tasks(spark, out):
     changes = spark.range(100).selectExpr("string(id) source", "'en' lang", "'t1' tokenizer", "'insert' change", "0L old_tokens", "id new_tokens")
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
