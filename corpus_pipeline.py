@@ -4,6 +4,9 @@ Each stage takes ``(spark, docs, sf_dir)`` and returns the documents it keeps, a
 table that the next one reads. ``sf_dir`` is the folder that holds the documents and
 the tables that stages learn from or compare with.
 
+Documents may have further columns of any name. Null and empty texts are clean and stay,
+as do rows without an id; repeated rows are treated alike, so all of them stay or go.
+
 Run it with ``run(spark, folder)``.
 """
 
@@ -18,27 +21,34 @@ from langpulse.llm.decontamination import without_leaks
 from langpulse.llm.near_duplicates import near_duplicates
 from langpulse.llm.piece_tokenizer import encode_documents
 from langpulse.llm.queries import TOXIC, benchmark_items, piece_model
-from langpulse.llm.repeated_passages import ADDED, cut_repeated_passages
+from langpulse.llm.repeated_passages import cut_repeated_passages
 from langpulse.llm.toxicity import fit_toxicity, score_toxicity
 from langpulse.sources.sinks import checkpoint_root
 
 
+def _packed(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``text``, and the whole row beside them, so that no name of its columns can clash with an added one."""
+    return docs.select("doc_id", "text", F.struct(*(F.col(f"`{c}`") for c in docs.columns)).alias("row"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that the classifier, learned from the folder's ``labels``, scores as clean."""
+    """Keep the documents that the classifier, learned from the folder's ``labels``, scores as clean, and those without text."""
     model = fit_toxicity(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return score_toxicity(docs, model).where(f"score < {TOXIC}").select(docs.columns)
+    is_clean = (F.col("score") < TOXIC) | ~F.coalesce(F.col("text").rlike(r"\S"), F.lit(False))
+    return score_toxicity(_packed(docs), model).where(is_clean).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the least id of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select("doc_id").distinct()
-    return docs.join(copies.hint("merge"), "doc_id", "left_anti").select(docs.columns)
+    """Keep the document with the least id of each group of near-duplicates; rows that share an id stay or go together."""
+    copies = near_duplicates(docs).where("not kept").select(F.col("doc_id").alias("copy_id")).distinct()
+    return docs.join(copies.hint("merge"), F.col("doc_id") == F.col("copy_id"), "left_anti")
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document of which nothing is left goes."""
-    left = cut_repeated_passages(docs).where("n_removed = 0 or n_removed < n_words").drop(*ADDED)
-    return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType)).select(docs.columns)
+    left = cut_repeated_passages(_packed(docs)).where("n_removed = 0 or n_removed < n_words")
+    new = {"text": F.col("text"), "n_chars": F.length("text")}
+    return left.select(*(new.get(f.name, F.col("row").getField(f.name)).cast(f.dataType).alias(f.name) for f in docs.schema))
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
