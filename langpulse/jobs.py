@@ -99,21 +99,51 @@ def _largest_first(measure: str):
 
 # Import -------------------------------------------------------------------------------------
 
-def import_dump(spark: SparkSession, root: str, out: str | None = None, escape: str = '"') -> DataFrame:
+def salvage_dump(spark: SparkSession, root: str, out: str | None = None, escape: str = '"') -> DataFrame:
     """Turn a downloaded dump (CSV, XML and text files) into the Parquet tables that all other jobs read.
 
-    ``root`` is the dump folder (see :mod:`langpulse.sources.dump`); the tables it
-    holds are written to ``out``, which is then the raw root of the other jobs.
-    Returns the rows written per table.
+    ``root`` is the dump folder (see :mod:`langpulse.sources.dump`). Readable records are
+    written to ``out``, which is then the raw root of the other jobs. Each record that can't
+    be read goes to ``out/quarantine/<table>``, as it stands in its file, with its problem.
+    Returns the records per table and problem, ``none`` for readable ones.
     """
     raw = out or f"{output_root(spark, root)}/raw"
     tables = dump.tables_in_dump(spark, root)
     if not tables:
         raise ValueError(f"no table of a dump in {root}")
-    sinks.run_concurrently([
-        (lambda t=t: sinks.write_table(dump.read_dump_table(spark, root, t, escape), raw_path(raw, t))) for t in tables])
-    counts = [(t, read_raw(spark, raw, t).count()) for t in tables]
-    return spark.createDataFrame(counts, "table_name string, num_rows bigint")
+
+    def write(table: str) -> DataFrame:
+        records = dump.read_dump_records(spark, root, table, escape)
+        sinks.write_table(records.where("problem is null").drop("problem", "record"), raw_path(raw, table))
+        set_aside = _table(spark, records.where("problem is not null").select("problem", "record"), f"{raw}/quarantine/{table}")
+        counts = read_raw(spark, raw, table).select(F.lit("none").alias("problem")).union(set_aside.select("problem"))
+        return counts.groupBy(F.lit(table).alias("table_name"), "problem").agg(F.count("*").alias("num_records"))
+
+    return reduce(DataFrame.union, sinks.run_concurrently([(lambda t=t: write(t)) for t in tables]))
+
+
+def import_dump(spark: SparkSession, root: str, out: str | None = None, escape: str = '"') -> DataFrame:
+    """Do the same as :func:`salvage_dump`; return the rows written and the unreadable records for each table."""
+    is_read = F.col("problem") == "none"
+    count = lambda test: F.coalesce(F.sum(F.when(test, F.col("num_records"))), F.lit(0))
+    return (salvage_dump(spark, root, out, escape).groupBy("table_name")
+            .agg(count(is_read).alias("num_rows"), count(~is_read).alias("num_unreadable")))
+
+
+def reports_from_dump_files(spark: SparkSession, root: str, out: str | None = None, escape: str = '"',
+                            years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Run everything from a dump's own files to all reports; return the repository and Q&A panels as one.
+
+    The imported tables are under ``raw``, beside the other outputs. Unreadable records are
+    set aside there (see :func:`salvage_dump`), and counted in the report ``unreadable_records``.
+    """
+    base = output_root(spark, root, out)
+    counts = salvage_dump(spark, root, f"{base}/raw", escape)
+    sinks.write_report(counts.where("problem != 'none'"), f"{base}/analysis/unreadable_records", ["table_name", "problem"])
+    refresh_all_reports(spark, f"{base}/raw", base, years, n)
+    panels = [sinks.read_report(spark, f"{base}/analysis/{name}", schema) for name, schema in (
+        ("repository_metrics", repositories.PANEL_SCHEMA), ("qa_metrics", questions.PANEL_SCHEMA))]
+    return repositories.merge_metrics(panels)
 
 
 # Cleaning -----------------------------------------------------------------------------------
@@ -272,7 +302,7 @@ def repository_metrics(spark: SparkSession, root: str, out: str | None = None,
                        years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Write the language list, the five single-metric reports and the merged panel."""
     analysis = f"{output_root(spark, root, out)}/analysis"
-    tables = cleaned_tables(spark, root, years)
+    tables = cleaned_tables(spark, root, years, repositories.METRIC_TABLES)
     write_key_list(lang.top_languages(tables["projects"], n), f"{analysis}/languages")
     languages = read_language_list(spark, f"{analysis}/languages")
     write_metric_reports(spark, tables, languages, analysis)
@@ -280,6 +310,13 @@ def repository_metrics(spark: SparkSession, root: str, out: str | None = None,
     return _report(spark, panel, f"{analysis}/repository_metrics", ["year", "language"])
 
 
+def changes_since_last_dump(spark: SparkSession, root: str, previous: str, out: str | None = None,
+                            years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Write the repository panel and list every figure that differs from ``previous``, the saved panel of an earlier dump."""
+    old = sinks.read_report(spark, previous, repositories.PANEL_SCHEMA)
+    return repositories.panel_changes(old, repository_metrics(spark, root, out, years, n))
+
+
 def active_users_per_year(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Distinct contributors, commit authors and pull-request openers per year, all languages."""
     t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests"))
@@ -458,6 +495,17 @@ def newcomer_share(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS,
     return communities.newcomer_share(language_users(spark, root, years, n), years[0])
 
 
+def contributors_per_period(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Distinct contributors per listed language over every span of years."""
+    return communities.contributors_per_period(language_users(spark, root, years, n), years)
+
+
+def language_migration(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Authors per year by their main language and the one they had the year before."""
+    t = cleaned_tables(spark, root, years, ("commits", "projects"))
+    return communities.language_migration(t["commits"], t["projects"], lang.top_languages(t["projects"], n))
+
+
 def core_contributors(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """The fewest authors who made half of a listed language's commits, per year."""
     return communities.core_contributors(cleaned(spark, root, "commits", years), cleaned(spark, root, "projects"),

@@ -47,6 +47,43 @@ def newcomer_share(users: DataFrame, first_year: int = DEFAULT_YEARS[0]) -> Data
                           (known / F.col("num_users")).alias("newcomer_share"))
 
 
+def contributors_per_period(users: DataFrame, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """Distinct contributors per language and period of whole years, for every period within ``years``.
+
+    ``users`` has ``year``, ``language`` and ``user_id``. A person's active years in a language
+    are the bits of one number. People with the same years are then counted together, so
+    every period is summed up from a few thousand counts a language, never from people.
+    """
+    first, last = years
+    bit = F.call_function("shiftleft", F.lit(1), F.col("year") - first)
+    active = (users.where(F.col("year").between(first, last)).groupBy("language", "user_id").agg(F.bit_or(bit).alias("active"))
+              .groupBy("language", "active").agg(F.count(F.lit(1)).alias("n")))
+    periods = [(a, b, sum(1 << (y - first) for y in range(a, b + 1))) for a in range(first, last + 1) for b in range(a, last + 1)]
+    period = F.explode(F.array(*(F.struct(F.lit(a).alias("first_year"), F.lit(b).alias("last_year"), F.lit(mask).alias("mask"))
+                                 for a, b, mask in periods))).alias("period")
+    return (active.select("language", "active", "n", period).where(F.col("active").bitwiseAND(F.col("period.mask")) != 0)
+            .groupBy("language", "period.first_year", "period.last_year").agg(F.sum("n").alias("num_users")))
+
+
+def language_migration(commits: DataFrame, projects: DataFrame, languages: DataFrame) -> DataFrame:
+    """Authors by their main language in one year and in the year before: ``year``, ``from_language``, ``to_language``.
+
+    The main language has most of an author's commits in a year; the first by name on a tie.
+    Only authors with commits in both years count.
+    """
+    per_project = commits.where("author_id is not null").groupBy("year", "project_id", "author_id").agg(F.count(F.lit(1)).alias("n"))
+    per_language = (per_project.join(listed_projects(projects, languages), "project_id")
+                    .groupBy("author_id", "year", "language").agg(F.sum("n").alias("n")))
+    main = per_language.groupBy("author_id", "year").agg(F.min_by("language", F.struct(-F.col("n"), "language")).alias("language"))
+    # Each year stands for itself and for the year before the next one, so one shuffle brings both together.
+    none = F.lit(None).cast("string")
+    place = lambda year, before, now: F.struct(year.alias("year"), before.alias("from_language"), now.alias("to_language"))
+    places = F.array(place(F.col("year"), none, F.col("language")), place(F.col("year") + 1, F.col("language"), none))
+    pairs = main.select("author_id", F.explode(places).alias("p")).select("author_id", "p.*")
+    moves = pairs.groupBy("author_id", "year").agg(F.max("from_language").alias("from_language"), F.max("to_language").alias("to_language"))
+    return moves.dropna().groupBy("year", "from_language", "to_language").agg(F.count(F.lit(1)).alias("num_authors"))
+
+
 def core_contributors(commits: DataFrame, projects: DataFrame, languages: DataFrame) -> DataFrame:
     """The fewest authors who made half of a language's commits, per year.
 
@@ -178,3 +215,15 @@ WHERE tag IN (SELECT language FROM top_langs) GROUP BY 1, 2, 3""",
   FROM (SELECT *, TRY_CAST(creation_date AS TIMESTAMP) AS created_at,
                row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) AS version FROM posts)
   WHERE version = 1 AND post_type_id = 1 AND owner_user_id IS NOT NULL AND created_at IS NOT NULL)""")
+
+CONTRIBUTORS_PER_PERIOD_SQL = with_cleaned_sql("""
+SELECT language, CAST(a.y AS INTEGER) AS first_year, CAST(b.y AS INTEGER) AS last_year, count(DISTINCT user_id) AS num_users
+FROM members JOIN range(2007, 2020) a(y) ON year >= a.y JOIN range(2007, 2020) b(y) ON year <= b.y AND b.y >= a.y
+GROUP BY 1, 2, 3""", ACTIVITY_CTE, MEMBERS_CTE)
+
+LANGUAGE_MIGRATION_SQL = with_cleaned_sql("""
+SELECT b.year, a.language AS from_language, b.language AS to_language, count(*) AS num_authors
+FROM main a JOIN main b ON a.author_id = b.author_id AND b.year = a.year + 1
+GROUP BY 1, 2, 3""", """main AS (
+    SELECT author_id, c.year, p.language FROM cl_commits c JOIN listed_projects p USING (project_id) WHERE author_id IS NOT NULL
+    GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY author_id, c.year ORDER BY count(*) DESC, p.language) = 1)""")

@@ -23,6 +23,8 @@ QA_MEASURES = (
     "so_num_questions", "so_num_answers", "so_num_users", "so_total_score",
     "so_unanswered_questions", "so_avg_response_time",
 )
+PANEL_SCHEMA = "year int, language string, " + ", ".join(
+    f"{m} {'double' if m == 'so_avg_response_time' else 'bigint'}" for m in QA_MEASURES)
 
 
 def _is_question() -> Column:

@@ -31,6 +31,11 @@ METRIC_COLUMNS = (
 )
 """Each single-metric report and the panel column that holds it."""
 
+METRIC_TABLES = ("projects", "commits", "pull_requests", "pull_request_history", "issues", "issue_events")
+"""The cleaned tables that the metrics are made from."""
+
+PANEL_SCHEMA = "year int, language string, " + ", ".join(f"{column} bigint" for _, column in METRIC_COLUMNS)
+
 KEYS = ["year", "language"]
 
 
@@ -126,6 +131,19 @@ def repository_panel(metrics: dict[str, DataFrame]) -> DataFrame:
     return panel.select("year", "language", *[column for _, column in METRIC_COLUMNS])
 
 
+def panel_changes(old: DataFrame, new: DataFrame, keys: list[str] = KEYS) -> DataFrame:
+    """Every figure that differs between two panels: the keys, ``measure``, ``old_value`` and ``new_value``.
+
+    A figure that only one panel has is a change from or to null. Both panels are turned
+    into one row a figure and grouped once, so rows that only one has need no outer join.
+    """
+    measures = [c for c in new.columns if c not in keys]
+    figures = lambda panel, column: panel.unpivot(keys, measures, "measure", column)
+    both = figures(old, "old_value").unionByName(figures(new, "new_value"), allowMissingColumns=True)
+    values = both.groupBy(*keys, "measure").agg(F.max("old_value").alias("old_value"), F.max("new_value").alias("new_value"))
+    return values.where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
 def all_metrics(tables: dict[str, DataFrame], languages: DataFrame) -> dict[str, DataFrame]:
     """The five single-metric tables from cleaned tables keyed by table name."""
     p = tables["projects"]

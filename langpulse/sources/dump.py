@@ -7,19 +7,16 @@ A dump folder holds ``<table>.csv`` for the code-hosting tables, ``posts.xml``,
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from langpulse.sources.dumpcsv import read_typed_csv
+from langpulse.sources.csvrecords import parse_records, read_records
 from langpulse.sources.schemas import ALL_RAW_TABLES, RAW_SCHEMAS
 from langpulse.sources.sinks import path_exists
-from langpulse.sources.xmlrows import read_all_post_fields
+from langpulse.sources.xmlrows import read_post_records
 
 SUFFIXES = {"posts": "xml", "weblog": "txt", "accounts": "txt"}
 """File endings of the tables that are not CSV."""
 
-FREE_TEXT_TABLES = ("users", "projects")
-"""Tables whose quoted fields may hold line breaks. Spark reads each of their files in one task."""
-
-
 def dump_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.{SUFFIXES.get(table, 'csv')}"
 
@@ -29,11 +26,15 @@ def tables_in_dump(spark: SparkSession, root: str) -> list[str]:
     return [t for t in ALL_RAW_TABLES if path_exists(spark, dump_path(root, t))]
 
 
-def read_dump_table(spark: SparkSession, root: str, table: str, escape: str = '"') -> DataFrame:
-    """Read one table of a dump with its declared columns; ``escape`` is the CSV files' quote escape."""
+def read_dump_records(spark: SparkSession, root: str, table: str, escape: str = '"') -> DataFrame:
+    """One table of a dump with its declared columns, and ``problem`` and ``record`` for records that can't be read.
+
+    ``escape`` is the CSV files' quote escape. Log lines have no problem.
+    """
     path = dump_path(root, table)
     if table == "posts":
-        return read_all_post_fields(spark, path)
+        return read_post_records(spark, path)
     if table in SUFFIXES:
-        return spark.read.text(path).toDF("line")
-    return read_typed_csv(spark, path, RAW_SCHEMAS[table], table in FREE_TEXT_TABLES, escape)
+        return spark.read.text(path).select(F.col("value").alias("line"), F.lit(None).cast("string").alias("problem"),
+                                            F.lit(None).cast("string").alias("record"))
+    return parse_records(read_records(spark, path, escape), RAW_SCHEMAS[table], escape)

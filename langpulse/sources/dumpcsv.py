@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
+from langpulse.sources.csvrecords import parse_records, read_records, readable
 from langpulse.sources.schemas import metric_schema
 from langpulse.sources.sinks import read_report
 
@@ -31,14 +32,14 @@ def read_typed_csv(spark: SparkSession, path: str, schema: StructType, multi_lin
                    escape: str = '"') -> DataFrame:
     """Read a headerless dump CSV (file, folder or glob) by column position with ``schema``.
 
-    ``multi_line`` must be on when quoted fields may hold newlines; it stops
-    Spark from splitting one file across tasks, so keep it per table and off
-    where fields never hold newlines, and cut large dumps into several files.
-    ``escape`` is what stands before a quote inside a field: another quote, or
-    a backslash in exports that write ``\\"``.
+    ``multi_line`` must be on when quoted fields may hold newlines. Large files are
+    still read by many tasks, at the cost of a first pass that counts quotes, and a
+    record that can't be read stops the job. ``escape`` is what stands before a quote
+    inside a field: another quote, or a backslash in exports that write ``\\"``.
     """
-    df = (spark.read.schema(schema).options(**DUMP_CSV_OPTIONS).option("escape", escape)
-          .option("multiLine", "true" if multi_line else "false").csv(path))
+    if multi_line:
+        return readable(parse_records(read_records(spark, path, escape), schema, escape))
+    df = spark.read.schema(schema).options(**DUMP_CSV_OPTIONS).option("escape", escape).csv(path)
     return df.select(*[
         F.replace(F.col(f.name), F.lit("\\\\"), F.lit("\\")).alias(f.name)
         if isinstance(f.dataType, StringType) else F.col(f.name)

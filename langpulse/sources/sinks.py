@@ -133,7 +133,7 @@ def write_report(df: DataFrame, path: str, order_by: list[str | Column] | None =
      .option("header", "true" if header else "false").csv(path))
 
 
-def read_report(spark: SparkSession, path: str, schema: StructType, header: bool = True) -> DataFrame:
+def read_report(spark: SparkSession, path: str, schema: StructType | str, header: bool = True) -> DataFrame:
     """Read a CSV report back by position with declared types."""
     return (spark.read.schema(schema).options(**CSV_TEXT_OPTIONS)
             .option("header", "true" if header else "false")

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from langpulse.sources.csvrecords import with_problems
 from langpulse.sources.schemas import POST_XML_ATTRIBUTES, RAW_SCHEMAS
 
 _LONG_ATTRIBUTES = {"Id", "PostTypeId", "OwnerUserId", "Score", "AnswerCount"}
@@ -28,28 +29,40 @@ def _rename_posts(rows: DataFrame) -> DataFrame:
     return rows.select(*[F.col(f"_{attr}").alias(name) for attr, name in POST_XML_ATTRIBUTES])
 
 
+def read_xml_records(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
+    """The attributes in ``schema`` of every ``<row_tag>`` element, with ``problem`` and ``record``.
+
+    ``problem`` is ``element`` if an element can't be parsed, and ``value`` if an attribute
+    doesn't fit its type; ``record`` is then the element as it stands in its file. Both are
+    null for readable elements. White space and other elements around them don't matter.
+    """
+    # What stands before a file's first element may begin with white space too, but then another tag follows.
+    pieces = spark.read.option("lineSep", f"<{row_tag}").text(path).where(F.col("value").rlike(r"^(\s+[^\s<]|/|>)"))
+    element = F.regexp_extract("value", rf"(?s)^(.*</{row_tag}\s*>|.*/>)", 1)
+    record = F.concat(F.lit(f"<{row_tag}"), F.when(element != "", element).otherwise(F.regexp_replace("value", r"\s+$", "")))
+    fields = StructType([StructField(c, StringType()) for c in (*schema.names, "_unread")])
+    rows = pieces.select(record.alias("record")).select(
+        "record", F.from_xml("record", fields, {"rowTag": row_tag, "columnNameOfCorruptRecord": "_unread"}).alias("r"))
+    given = lambda name: F.col(f"r.{name}")
+    broken = F.col("r._unread").isNotNull() & F.coalesce(*(given(c) for c in schema.names)).isNull()
+    return with_problems(rows, schema, given, F.when(broken, "element"))
+
+
 def read_xml_rows(spark: SparkSession, path: str, schema: StructType, row_tag: str = "row") -> DataFrame:
-    """Parse every ``<row_tag>`` element of the files under ``path``; a value of the wrong type is null.
+    """The attributes of every ``<row_tag>`` element; a value of the wrong type is null.
 
     An element that cannot be parsed at all raises an error when it is read.
     """
-    pieces = spark.read.option("lineSep", f"<{row_tag}").text(path).where(F.col("value").rlike(r"^[\s/>]"))
-    element = F.regexp_extract("value", rf"(?s)^(.*</{row_tag}\s*>|.*/>)", 1)
-    unread = "_unread"
-    record = F.from_xml(F.concat(F.lit(f"<{row_tag}"), F.when(element != "", element).otherwise(F.col("value"))),
-                        StructType([StructField(c, StringType()) for c in (*schema.names, unread)]), {"rowTag": row_tag, "columnNameOfCorruptRecord": unread})
-    broken = F.col(f"r.{unread}").isNotNull() & F.coalesce(*(F.col(f"r.{c}") for c in schema.names)).isNull()
-    checked = pieces.where(F.trim("value") != "").select(record.alias("r"))
-    return checked.where(F.when(broken, F.raise_error(F.concat(F.lit("unreadable element: "), f"r.{unread}")).cast("boolean"))
-                         .otherwise(True)).select(
-        *(F.col(f"r.{f.name}").try_cast(f.dataType).alias(f.name) for f in schema))
-
-
-def read_all_post_fields(spark: SparkSession, path: str) -> DataFrame:
-    """Every raw post column from an XML dump, whose attributes have the column names in camel case."""
+    stop = F.raise_error(F.concat(F.lit("unreadable element: "), "record")).cast("boolean")
+    return (read_xml_records(spark, path, schema, row_tag)
+            .where(F.when(F.col("problem") == "element", stop).otherwise(True)).select(*schema.names))
+
+
+def read_post_records(spark: SparkSession, path: str) -> DataFrame:
+    """Every raw post column from an XML dump, whose attributes have the column names in camel case, and each record's problem."""
     columns = RAW_SCHEMAS["posts"]
     attributes = [StructField(f"_{c.name.title().replace('_', '')}", c.dataType) for c in columns]
-    return read_xml_rows(spark, path, StructType(attributes)).toDF(*columns.names)
+    return read_xml_records(spark, path, StructType(attributes)).toDF(*columns.names, "problem", "record")
 
 
 def read_post_xml(spark: SparkSession, path: str) -> DataFrame:

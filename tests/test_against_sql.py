@@ -48,6 +48,8 @@ CASES = [
     (jobs.repository_metrics, repositories.REPOSITORY_METRICS_SQL),
     (jobs.merge_metric_reports, repositories.REPOSITORY_METRICS_SQL),
     (jobs.language_panel, repositories.LANGUAGE_PANEL_SQL),
+    (jobs.contributors_per_period, communities.CONTRIBUTORS_PER_PERIOD_SQL),
+    (jobs.language_migration, communities.LANGUAGE_MIGRATION_SQL),
     (jobs.commit_year_histogram, repositories.COMMIT_YEAR_HISTOGRAM_SQL),
     (jobs.project_commits_per_year, repositories.PROJECT_COMMITS_PER_YEAR_SQL),
     (jobs.top_projects_by_commits, repositories.TOP_PROJECTS_BY_COMMITS_SQL),

@@ -9,7 +9,7 @@ from xml.sax.saxutils import quoteattr
 import pytest
 
 from langpulse import jobs
-from langpulse.sources.dump import dump_path, read_dump_table
+from langpulse.sources.dump import dump_path, read_dump_records
 from langpulse.sources.dumpcsv import write_dump_csv
 from langpulse.sources.raw import read_raw
 from langpulse.sources.schemas import ALL_RAW_TABLES, REPOSITORY_TABLES
@@ -51,7 +51,7 @@ def test_quotes_escaped_by_a_backslash(spark):
     root = tempfile.mkdtemp(prefix="dump-")
     with open(os.path.join(root, "project_languages.csv"), "w") as file:
         file.write('1,"say \\"c\\", twice",5,"2015-01-02 03:04:05"\n2,"a\\\\b",\\N,\\N\n3,"end\\\\",7,\\N\n')
-    rows = read_dump_table(spark, root, "project_languages", escape="\\").orderBy("project_id").collect()
+    rows = read_dump_records(spark, root, "project_languages", escape="\\").orderBy("project_id").collect()
     assert [(r.language, r.bytes) for r in rows] == [('say "c", twice', 5), ("a\\b", None), ("end\\", 7)]
     assert rows[0].created_at.year == 2015
 

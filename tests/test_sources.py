@@ -89,3 +89,38 @@ def test_account_ip_lines_written(spark, sf001, out):
         user, ips = line[1:-2].split(",List(", 1)
         assert line.startswith("(") and line.endswith("))")
         assert ips.split(", ") == per_user[user]
+
+
+@pytest.mark.parametrize("escape", ['"', "\\"])
+def test_csv_records_across_block_borders(spark, escape):
+    # Made-up rows whose texts hold line breaks, quotes, commas and backslashes; blocks are far smaller than the file.
+    texts = ["plain", 'a\n"b"\n\n,c\r\n', "x\n" * 400, "\\N", "", None, "end\\", '\\"\n"', "tab\t ", '"']
+    rows = [(i, texts[i % 10], None if i % 3 else i * 7, datetime(2015, 1, 1 + i % 28, 3, 4, 5)) for i in range(600)]
+    quoted = lambda t: "\\N" if t is None else '"' + t.replace("\\", "\\\\").replace('"', escape + '"') + '"'
+    path = tempfile.mkdtemp(prefix="dump-") + "/project_languages.csv"
+    with open(path, "w", newline="") as file:
+        file.writelines(f"{i},{quoted(t)},{chr(92) + 'N' if n is None else n},{at}\n" for i, t, n, at in rows)
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "2000")
+    try:
+        back = read_typed_csv(spark, path, RAW_SCHEMAS["project_languages"], multi_line=True, escape=escape)
+        assert sorted(map(tuple, back.collect())) == rows
+        assert spark.read.text(path).rdd.getNumPartitions() > 20
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_unreadable_records_are_set_aside(spark, out):
+    # Made-up dump with a missing field, a broken number, a broken element and a leading line break.
+    root = tempfile.mkdtemp(prefix="dump-")
+    with open(f"{root}/project_languages.csv", "w") as file:
+        file.write('1,"go\n2",5,\\N\n2,"c"\nx3,"c",5,\\N\n4,"c",6,2015-01-02 03:04:05\n')
+    with open(f"{root}/posts.xml", "w") as file:
+        file.write('\n \n<posts><row Id="1" Score="2"/>\n<row Id="2" Tags="a\n<row Id="3x"/><row Id="4"/></posts>')
+    counts = {(r.table_name, r.problem): r.num_records for r in jobs.salvage_dump(spark, root, out).collect()}
+    assert counts == {("project_languages", "none"): 2, ("project_languages", "fields"): 1, ("project_languages", "value"): 1,
+                      ("posts", "none"): 2, ("posts", "element"): 1, ("posts", "value"): 1}
+    aside = {r.problem: r.record for t in ("posts", "project_languages") for r in spark.read.parquet(f"{out}/quarantine/{t}").collect()
+             if r.problem != "value"}
+    assert aside == {"fields": '2,"c"', "element": '<row Id="2" Tags="a'}
+    assert sorted(r.language for r in spark.read.parquet(f"{out}/project_languages.parquet").collect()) == ["c", "go\n2"]
