@@ -71,8 +71,9 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     ``items`` has ``item_id``, ``question`` and ``answer``. ``bm25`` is the best passage's
     share of the item's own score; ``question_overlap`` and ``answer_overlap`` are the
     shares of their shingles found in it, null where there is no such text. Words are
-    letters and digits, in any case. Parts shorter than five words are one shingle.
-    Null or wordless items and texts match nothing; rows without an id are left out;
+    letters and digits, in any case. Questions or answers shorter than five words are one
+    shingle, but an item of fewer than five words in all is too common to tell a leak, and
+    is not searched for. Null or wordless items and texts match nothing; rows without an id are left out;
     repeated rows give one result. Different texts with the same id are all searched for,
     and the one found best gives the row.
     """
@@ -112,7 +113,7 @@ def _item_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sides = [[w for chunk in chunks(batch.column(name)) for w in _word_lists(chunk)] for name in ("question", "answer")]
         for item, question, answer in zip(batch.column("item_id").to_pylist(), *sides, strict=True):
             size = len(question) + len(answer)
-            for part, begin in enumerate(range(0, size, PART_WORDS)):
+            for part, begin in enumerate(range(0, size if size >= SHINGLE else 0, PART_WORDS)):
                 at = max(0, min(begin, size - PART_WORDS))
                 cut = slice(max(0, at - len(question)), max(0, at + PART_WORDS - len(question)))
                 rows.append((item, part, question[at:at + PART_WORDS], answer[cut]))

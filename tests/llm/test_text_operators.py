@@ -236,6 +236,12 @@ def test_the_end_of_a_long_item_is_no_leak(spark):
     assert {r.doc_id for r in without_leaks(docs, items).collect()} == {i for i, _ in ends}
 
 
+def test_items_of_few_words_are_no_leak(spark):
+    docs = spark.createDataFrame([(1, "What is it that makes this made-up text so long"), (2, "so what is it")], "doc_id long, text string")
+    items = spark.createDataFrame([(1, "What is it", None), (2, "makes this made", " up text")], "item_id long, question string, answer string")
+    assert [(r.doc_id, r.item_id) for r in find_leaks(docs, items).collect()] == [(1, 2)]
+
+
 def test_items_that_share_an_id_are_all_found(spark):
     texts = [" ".join(f"{name}{i}" for i in range(12)) for name in ("first", "second", "third")]
     items = spark.createDataFrame([(0, t, None) for t in texts + texts[:1]], "item_id long, question string, answer string")
