@@ -105,12 +105,14 @@ def num_pending_issues(issues: DataFrame, events: DataFrame, projects: DataFrame
 
     The cleaned tables already hold only the configured year range, so a close
     outside it does not count. Closed issue ids are de-duplicated before the
-    anti join.
+    anti join. An issue belongs to one project, so issues are counted per project
+    before the join, and a project with most of all issues brings one row a year.
     """
     closed = events.where(F.col("action") == "closed").select("issue_id").distinct()
-    pending = issues.select("issue_id", "project_id", "year").join(closed, "issue_id", "left_anti")
+    pending = (issues.select("issue_id", "project_id", "year").join(closed, "issue_id", "left_anti")
+               .groupBy("year", "project_id").agg(F.count_distinct("issue_id").alias("n")))
     joined = pending.join(listed_projects(projects, languages), "project_id")
-    return joined.groupBy(*KEYS).agg(F.count_distinct("issue_id").alias("num_pending_issues"))
+    return joined.groupBy(*KEYS).agg(F.sum("n").alias("num_pending_issues"))
 
 
 def merge_metrics(frames: list[DataFrame], keys: list[str] = KEYS) -> DataFrame:
