@@ -29,6 +29,7 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("root", help="folder holding the raw tables as <table>.parquet")
     parser.add_argument("--out", help="output zone (default: under spark.checkpoint.dir)")
     parser.add_argument("--previous", help="the saved repository panel of an earlier dump, to compare with")
+    parser.add_argument("--year", type=int, help="the one year to replace in the stored tables")
     parser.add_argument("--years", nargs=2, type=int, default=list(DEFAULT_YEARS), metavar=("FIRST", "LAST"))
     parser.add_argument("--top-n", type=int, default=DEFAULT_TOP_N)
     parser.add_argument("--show", type=int, default=20, help="rows of the result to print (0 for none)")
@@ -37,7 +38,7 @@ def main(argv: list[str] | None = None) -> None:
     spark = SparkSession.builder.appName(f"langpulse-{args.job}").getOrCreate()
     fn = getattr(jobs, args.job)
     params = inspect.signature(fn).parameters
-    options = {"out": args.out, "years": tuple(args.years), "n": args.top_n, "previous": args.previous}
+    options = {"out": args.out, "years": tuple(args.years), "n": args.top_n, "previous": args.previous, "year": args.year}
     result = fn(spark, args.root, **{k: v for k, v in options.items() if k in params})
     if args.show:
         result.show(args.show, truncate=False)

@@ -18,6 +18,9 @@ session's ``spark.checkpoint.dir``, one per raw root):
     The saved unanswered-question model and its scores.
 ``streams/<job>``
     Each streaming job's output and checkpoint.
+``activity/<table>``
+    The cleaned tables behind the repository panel; those with dated rows can be corrected year by year
+    (see :mod:`langpulse.operators.yearly`).
 
 Every write overwrites, so a rerun after a stop replaces what a stopped run
 left behind. A job that writes returns its result read back from what it
@@ -36,8 +39,9 @@ from pyspark.sql.types import StructType
 
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.operators import cleaning, forks, profiling, trend, versions
+from langpulse.operators.yearly import YearlyTable
 from langpulse.plans import languages as lang
-from langpulse.plans import communities, model, quality, questions, repositories, weblog
+from langpulse.plans import communities, friendliness, model, quality, questions, repositories, weblog
 from langpulse.sources import dump, sinks
 from langpulse.sources.raw import raw_path, read_raw
 from langpulse.sources.dumpcsv import read_metric_csv
@@ -48,7 +52,7 @@ from langpulse.streaming import jobs as streams
 Years = tuple[int, int]
 
 HELPERS = ("read_raw", "output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts",
-           "language_users")
+           "language_users", "activity_table")
 """Functions here that build inputs for jobs rather than run one."""
 
 PROFILE_SCHEMA = (
@@ -301,8 +305,12 @@ def merge_metric_reports(spark: SparkSession, root: str, out: str | None = None,
 def repository_metrics(spark: SparkSession, root: str, out: str | None = None,
                        years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Write the language list, the five single-metric reports and the merged panel."""
-    analysis = f"{output_root(spark, root, out)}/analysis"
     tables = cleaned_tables(spark, root, years, repositories.METRIC_TABLES)
+    return write_repository_panel(spark, tables, f"{output_root(spark, root, out)}/analysis", n)
+
+
+def write_repository_panel(spark: SparkSession, tables: dict[str, DataFrame], analysis: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Write the same reports as :func:`repository_metrics`, from cleaned tables, under ``analysis``."""
     write_key_list(lang.top_languages(tables["projects"], n), f"{analysis}/languages")
     languages = read_language_list(spark, f"{analysis}/languages")
     write_metric_reports(spark, tables, languages, analysis)
@@ -317,6 +325,55 @@ def changes_since_last_dump(spark: SparkSession, root: str, previous: str, out:
     return repositories.panel_changes(old, repository_metrics(spark, root, out, years, n))
 
 
+YEARLY_TABLES = ("commits", "pull_request_history", "issues", "issue_events")
+"""The tables behind the repository panel that are stored by year; projects and pull requests are stored whole."""
+
+
+def activity_table(spark: SparkSession, base: str, table: str) -> YearlyTable:
+    """The stored cleaned ``table`` (one of ``YEARLY_TABLES``) of the output zone ``base``."""
+    schema = cleaning.clean_table(spark.createDataFrame([], RAW_SCHEMAS[table]), table).schema
+    return YearlyTable(spark, f"{base}/activity/{table}", schema)
+
+
+def store_activity(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS) -> DataFrame:
+    """Store the cleaned tables behind the repository panel so that single years can be corrected; return rows per table."""
+    base = output_root(spark, root, out)
+
+    def write(table: str) -> DataFrame:
+        rows = cleaned(spark, root, table, years)
+        if table in YEARLY_TABLES:
+            activity_table(spark, base, table).write(rows)
+            stored = activity_table(spark, base, table).read()
+        else:
+            stored = _table(spark, rows, f"{base}/activity/{table}")
+        return stored.agg(F.lit(table).alias("table_name"), F.count(F.lit(1)).alias("num_rows"))
+
+    return reduce(DataFrame.union, sinks.run_concurrently([(lambda t=t: write(t)) for t in repositories.METRIC_TABLES]))
+
+
+def reload_one_year(spark: SparkSession, root: str, year: int, out: str, years: Years = DEFAULT_YEARS,
+                    n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Put a new delivery of one year's raw rows in place of the stored ones, and write the repository panel anew.
+
+    ``root`` holds the delivery, the raw ``YEARLY_TABLES``, and ``out`` what :func:`store_activity` stored. Other
+    years' files stay untouched. After a stop midway each table holds the year either as it was or as
+    delivered, never in part; running the job again completes it.
+    """
+    base = out.rstrip("/")
+    sinks.run_concurrently([(lambda t=t: activity_table(spark, base, t).replace_year(cleaned(spark, root, t, years), year))
+                            for t in YEARLY_TABLES])
+    tables = {t: activity_table(spark, base, t).read() if t in YEARLY_TABLES else spark.read.parquet(f"{base}/activity/{t}")
+              for t in repositories.METRIC_TABLES}
+    return write_repository_panel(spark, tables, f"{base}/analysis", n)
+
+
+def open_issue_backlog(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Issues open at the end of each year, per listed language, whenever they were created."""
+    projects = cleaned(spark, root, "projects")
+    return repositories.open_issue_backlog(read_raw(spark, root, "issues"), read_raw(spark, root, "issue_events"),
+                                           projects, lang.top_languages(projects, n), years)
+
+
 def active_users_per_year(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS) -> DataFrame:
     """Distinct contributors, commit authors and pull-request openers per year, all languages."""
     t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests"))
@@ -532,6 +589,32 @@ def first_question_reception(spark: SparkSession, root: str, n: int = DEFAULT_TO
     return communities.first_question_reception(read_raw(spark, root, "posts"), language_list(spark, root, n))
 
 
+def answering_community(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Answers and answerers per year and listed language, and how many of them ask there too."""
+    return communities.answering_community(read_raw(spark, root, "posts"), language_list(spark, root, n))
+
+
+def first_pull_request_reception(spark: SparkSession, root: str, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """People's first and later pull requests that were merged or ignored, per year and listed language."""
+    t = cleaned_tables(spark, root, tables=("pull_requests", "projects"))
+    return communities.first_pull_request_reception(read_raw(spark, root, "pull_request_history"), *t.values(),
+                                                    lang.top_languages(t["projects"], n))
+
+
+def contributor_networks(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Groups of contributors that shared projects connect, per listed language."""
+    t = cleaned_tables(spark, root, years, ("commits", "pull_request_history", "pull_requests", "projects"))
+    active = repositories.activity(t["commits"], t["pull_request_history"], t["pull_requests"])
+    return communities.contributor_networks(active, t["projects"], lang.top_languages(t["projects"], n))
+
+
+def language_friendliness(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
+                          n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Rank the listed languages by how friendly their communities are, from both panels."""
+    ranking = friendliness.language_friendliness(language_panel(spark, root, out, years, n))
+    return _report(spark, ranking, f"{output_root(spark, root, out)}/analysis/language_friendliness", ["rank"])
+
+
 # Web log ------------------------------------------------------------------------------------
 
 def requests_per_user(spark: SparkSession, root: str) -> DataFrame:

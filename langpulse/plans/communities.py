@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 
 from langpulse import DEFAULT_YEARS
 from langpulse.functions.columns import as_timestamp, calendar_year, tag_items
+from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
+from langpulse.operators.components import connected_components
 from langpulse.operators.versions import latest_versions
 from langpulse.plans.languages import listed_projects
 from langpulse.plans.repositories import ACTIVITY_CTE, KEYS
@@ -160,6 +162,75 @@ def first_question_reception(raw_posts: DataFrame, languages: DataFrame) -> Data
         F.avg("score").alias("avg_score"))
 
 
+def answering_community(raw_posts: DataFrame, languages: DataFrame) -> DataFrame:
+    """Answers per year and listed language tag of their question, who wrote them, and how many of those ask there too.
+
+    The year is the answer's own. Someone asks there too if they own a question with the tag from
+    that year or an earlier one. Answers are counted per question, person and year before they
+    meet the question, and people are counted from one row per year, language and person.
+    """
+    columns = ["id", "post_type_id", "parent_id", "owner_user_id", "creation_date", "tags", "last_activity_date"]
+    posts = (latest_versions(raw_posts.select(*columns), ["id"], "last_activity_date")
+             .withColumn("year", calendar_year(as_timestamp("creation_date"))).where("year is not null"))
+    questions = (posts.where("post_type_id = 1")
+                 .select("id", "owner_user_id", "year", F.explode(F.array_distinct(tag_items("tags"))).alias("language"))
+                 .join(F.broadcast(languages.select("language")), "language", "left_semi"))
+    asked = (questions.where("owner_user_id is not null").groupBy("language", "owner_user_id")
+             .agg(F.min("year").alias("asked_since")))
+    answers = (posts.where("post_type_id = 2 and parent_id is not null")
+               .groupBy(F.col("parent_id").alias("id"), "owner_user_id", "year").agg(F.count(F.lit(1)).alias("n")))
+    people = (answers.join(questions.select("id", "language"), "id")
+              .groupBy(*KEYS, "owner_user_id").agg(F.sum("n").alias("n")))
+    return people.join(asked, ["language", "owner_user_id"], "left").groupBy(*KEYS).agg(
+        F.sum("n").alias("num_answers"), F.count("owner_user_id").alias("num_answerers"),
+        F.count_if(F.col("asked_since") <= F.col("year")).alias("num_also_asked"))
+
+
+def first_pull_request_reception(raw_history: DataFrame, pull_requests: DataFrame, projects: DataFrame,
+                                 languages: DataFrame) -> DataFrame:
+    """How people's first pull requests fare against later ones, per opening year and language of the base project.
+
+    The earliest opening event names the opener. A pull request is ignored if nobody else ever
+    acted on it: the least and the greatest actor are both the opener, so no list of actors is
+    kept. A person's first pull request may be in any known pull request's project, listed or not.
+    """
+    events = raw_history.where(cleaning.keep_condition(cleaning.cleaning_specs()["pull_request_history"]))
+    opening = F.when(F.col("action") == "opened", F.struct("created_at", "id", "actor_id"))
+    opened = (events.groupBy(F.col("pull_request_id").alias("pr_id"))
+              .agg(F.min(opening).alias("o"), F.max(F.col("action") == "merged").alias("merged"),
+                   F.min("actor_id").alias("least"), F.max("actor_id").alias("greatest")).where("o is not null")
+              .select("pr_id", "merged", F.col("o.created_at").alias("opened_at"), F.col("o.actor_id").alias("opener"),
+                      (F.col("least") == F.col("greatest")).alias("ignored"))
+              .join(pull_requests.select("pr_id", "project_id").distinct(), "pr_id"))
+    first = (opened.groupBy("opener").agg(F.min(F.struct("opened_at", "pr_id")).alias("p"))
+             .select(F.col("p.pr_id").alias("pr_id"), F.lit(True).alias("is_first")))
+    placed = opened.join(first, "pr_id", "left").join(listed_projects(projects, languages), "project_id")
+    return placed.groupBy(calendar_year("opened_at").alias("year"), "language",
+                          F.coalesce("is_first", F.lit(False)).alias("is_first")).agg(
+        F.count(F.lit(1)).alias("num_pull_requests"), F.count_if("merged").alias("num_merged"),
+        F.count_if("ignored").alias("num_ignored"))
+
+
+def contributor_networks(activity: DataFrame, projects: DataFrame, languages: DataFrame) -> DataFrame:
+    """Groups of each listed language's contributors that shared projects connect, directly or through others.
+
+    ``activity`` has ``user_id`` and ``project_id``. A person links all their projects of a language to
+    the least of them. So the graph has projects as its nodes and no pairs of people, and a person
+    belongs to the network of their least project.
+    """
+    member = ["language", "user_id"]
+    active = activity.select("user_id", "project_id").distinct().join(listed_projects(projects, languages), "project_id")
+    home = active.groupBy(*member).agg(F.min("project_id").alias("home"))
+    links = active.join(home, member).where("project_id != home").select(F.col("home").alias("a"), F.col("project_id").alias("b"))
+    networks = connected_components(links).select(F.col("node").alias("home"), "component")
+    # People are counted per project first, so a popular project brings one row.
+    sizes = (home.groupBy("language", "home").agg(F.count(F.lit(1)).alias("n")).join(networks, "home", "left")
+             .groupBy("language", F.coalesce("component", "home").alias("network")).agg(F.sum("n").alias("n")))
+    return sizes.groupBy("language").agg(
+        F.sum("n").alias("num_users"), F.count(F.lit(1)).alias("num_networks"), F.max("n").alias("largest_network"),
+        F.count_if(F.col("n") == 1).alias("num_alone"))
+
+
 # Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 MEMBERS_CTE = """
@@ -227,3 +298,43 @@ FROM main a JOIN main b ON a.author_id = b.author_id AND b.year = a.year + 1
 GROUP BY 1, 2, 3""", """main AS (
     SELECT author_id, c.year, p.language FROM cl_commits c JOIN listed_projects p USING (project_id) WHERE author_id IS NOT NULL
     GROUP BY 1, 2, 3 QUALIFY row_number() OVER (PARTITION BY author_id, c.year ORDER BY count(*) DESC, p.language) = 1)""")
+
+ANSWERING_COMMUNITY_SQL = with_cleaned_sql("""
+SELECT a.year, q.language, count(*) AS num_answers, count(DISTINCT a.owner_user_id) AS num_answerers,
+       count(DISTINCT a.owner_user_id) FILTER (WHERE EXISTS (
+         SELECT 1 FROM asked o WHERE o.language = q.language AND o.owner_user_id = a.owner_user_id AND o.year <= a.year))
+         AS num_also_asked
+FROM dated a JOIN asked q ON q.id = a.parent_id WHERE a.post_type_id = 2 GROUP BY 1, 2""",
+    """dated AS (SELECT *, CAST(year(TRY_CAST(creation_date AS TIMESTAMP)) AS INT) AS year FROM posts
+      WHERE TRY_CAST(creation_date AS TIMESTAMP) IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY id ORDER BY last_activity_date DESC) = 1)""",
+    """asked AS (SELECT * FROM (SELECT id, owner_user_id, year,
+        unnest(list_distinct(regexp_extract_all(tags, '<([^<>]+)>', 1))) AS language FROM dated
+        WHERE post_type_id = 1 AND tags IS NOT NULL) WHERE language IN (SELECT language FROM top_langs))""")
+
+FIRST_PULL_REQUEST_RECEPTION_SQL = with_cleaned_sql("""
+SELECT CAST(year(created_at) AS INT) AS year, language, is_first, count(*) AS num_pull_requests,
+       count(*) FILTER (WHERE pr_id IN (SELECT pr_id FROM cl_pull_request_history WHERE action = 'merged')) AS num_merged,
+       count(*) FILTER (WHERE NOT EXISTS (SELECT 1 FROM cl_pull_request_history h WHERE h.pr_id = r.pr_id
+                                          AND h.actor_id <> r.actor_id)) AS num_ignored
+FROM (SELECT *, row_number() OVER (PARTITION BY actor_id ORDER BY created_at, pr_id) = 1 AS is_first FROM opened) r
+JOIN listed_projects USING (project_id) GROUP BY 1, 2, 3""",
+    """opened AS (SELECT p.pr_id, p.project_id, h.actor_id, h.created_at
+      FROM (SELECT DISTINCT pr_id, project_id FROM cl_pull_requests) p
+      JOIN pull_request_history h ON h.pull_request_id = p.pr_id
+      WHERE h.action = 'opened' AND h.id IS NOT NULL AND h.actor_id IS NOT NULL AND h.created_at IS NOT NULL
+      QUALIFY row_number() OVER (PARTITION BY p.pr_id ORDER BY h.created_at, h.id) = 1)""")
+
+CONTRIBUTOR_NETWORKS_SQL = with_cleaned_sql("""
+SELECT language, CAST(sum(n) AS BIGINT) AS num_users, count(*) AS num_networks, max(n) AS largest_network,
+       count(*) FILTER (WHERE n = 1) AS num_alone
+FROM (SELECT language, network, count(*) AS n
+      FROM (SELECT m.language, m.user_id, min(r.target) AS network FROM m JOIN reach r ON r.source = m.project_id GROUP BY 1, 2)
+      GROUP BY 1, 2)
+GROUP BY 1""", ACTIVITY_CTE,
+    "m AS (SELECT DISTINCT p.language, a.user_id, a.project_id FROM acts a JOIN listed_projects p USING (project_id))",
+    """links AS (SELECT DISTINCT a.project_id AS source, b.project_id AS target
+      FROM m a JOIN m b ON a.language = b.language AND a.user_id = b.user_id)""",
+    """reach AS (SELECT * FROM links
+      UNION SELECT r.source, l.target FROM reach r JOIN links l ON l.source = r.target)""",
+).replace("WITH", "WITH RECURSIVE", 1)

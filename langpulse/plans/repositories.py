@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from langpulse import DEFAULT_YEARS
-from langpulse.functions.columns import date_boundaries
+from langpulse.functions.columns import calendar_year, date_boundaries
 from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
 from langpulse.plans.languages import listed_projects
@@ -380,6 +380,38 @@ def issue_close_time(raw_issues: DataFrame, raw_events: DataFrame, projects: Dat
     )
 
 
+def open_issue_backlog(raw_issues: DataFrame, raw_events: DataFrame, projects: DataFrame, languages: DataFrame,
+                       years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """Issues of each listed language that are open at the end of each year, whenever created.
+
+    The latest ``closed`` or ``reopened`` event up to then decides; at the same moment, closed wins.
+    Per issue, the years that end with a closing and those that end with a reopening are the bits
+    of two numbers. Up to any year, the larger number has the latest event. Issues with equal
+    numbers are then counted together, so that only counts are spread over the years.
+    """
+    first, last = years
+    specs = cleaning.cleaning_specs()
+    issues = raw_issues.where(cleaning.keep_condition(specs["issues"], years)).select(
+        F.col("id").alias("issue_id"), F.col("repo_id").alias("project_id"), calendar_year("created_at").alias("since")).distinct()
+    is_closing = F.col("action") == "closed"
+    yearly = (raw_events.where(cleaning.keep_condition(specs["issue_events"], years) & F.col("action").isin("closed", "reopened"))
+              .groupBy("issue_id", calendar_year("created_at").alias("year"))
+              .agg(F.max(F.struct("created_at", is_closing.alias("closed"))).alias("latest")))
+    bit = F.call_function("shiftleft", F.lit(1), F.col("year") - first)
+    ends = yearly.groupBy("issue_id").agg(F.sum(F.when(F.col("latest.closed"), bit)).alias("closed"),
+                                          F.sum(F.when(~F.col("latest.closed"), bit)).alias("reopened"))
+    none = F.lit(0).cast("long")
+    history = ["since", "closed", "reopened"]
+    alike = (issues.join(ends, "issue_id", "left")
+             .groupBy("project_id", "since", F.coalesce("closed", none).alias("closed"), F.coalesce("reopened", none).alias("reopened"))
+             .agg(F.count(F.lit(1)).alias("n"))
+             .join(listed_projects(projects, languages), "project_id").groupBy("language", *history).agg(F.sum("n").alias("n")))
+    until = F.call_function("shiftleft", F.lit(2), F.col("year") - first) - 1
+    by_year = alike.select("*", F.explode(F.sequence("since", F.lit(last))).alias("year"))
+    still_open = by_year.where(F.col("closed").bitwiseAND(until) <= F.col("reopened").bitwiseAND(until))
+    return still_open.groupBy(*KEYS).agg(F.sum("n").alias("num_open_issues"))
+
+
 # Equivalent SQL (DuckDB) over the raw tables, for tests -------------------------------------
 
 ACTIVITY_CTE = """
@@ -528,3 +560,12 @@ JOIN listed_projects p ON p.project_id = i.repo_id
 WHERE i.id IS NOT NULL AND i.repo_id IS NOT NULL AND i.created_at IS NOT NULL AND i.issue_id IS NOT NULL
   AND year(i.created_at) BETWEEN 2007 AND 2019
 GROUP BY 1, 2""")
+
+OPEN_ISSUE_BACKLOG_SQL = with_cleaned_sql("""
+SELECT CAST(y.year AS INT) AS year, p.language, count(DISTINCT i.issue_id) AS num_open_issues
+FROM cl_issues i JOIN range(2007, 2020) y(year) ON y.year >= i.year JOIN listed_projects p USING (project_id)
+WHERE coalesce((SELECT arg_max(e.action, (e.created_at, e.action = 'closed')) FROM changes e
+                WHERE e.issue_id = i.issue_id AND year(e.created_at) <= y.year), 'reopened') = 'reopened'
+GROUP BY 1, 2""",
+    """changes AS (SELECT * FROM issue_events WHERE event_id IS NOT NULL AND issue_id IS NOT NULL
+      AND action IN ('closed', 'reopened') AND year(created_at) BETWEEN 2007 AND 2019)""")

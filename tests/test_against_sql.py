@@ -8,7 +8,7 @@ import pytest
 
 from langpulse import jobs
 from langpulse.operators import cleaning, forks, profiling, trend, versions
-from langpulse.plans import communities, languages, quality, questions, repositories, weblog
+from langpulse.plans import communities, friendliness, languages, quality, questions, repositories, weblog
 from tests.conftest import assert_same, duck_over
 
 CASES = [
@@ -81,8 +81,14 @@ CASES = [
     (jobs.language_share_of_activity, repositories.LANGUAGE_SHARE_OF_ACTIVITY_SQL),
     (jobs.pull_request_merge_rate, repositories.PULL_REQUEST_MERGE_RATE_SQL),
     (jobs.issue_close_time, repositories.ISSUE_CLOSE_TIME_SQL),
+    (jobs.open_issue_backlog, repositories.OPEN_ISSUE_BACKLOG_SQL),
+    (jobs.answering_community, communities.ANSWERING_COMMUNITY_SQL),
+    (jobs.first_pull_request_reception, communities.FIRST_PULL_REQUEST_RECEPTION_SQL),
+    (jobs.contributor_networks, communities.CONTRIBUTOR_NETWORKS_SQL),
+    (jobs.language_friendliness, friendliness.LANGUAGE_FRIENDLINESS_SQL),
 ]
 
+
 def _run(job, spark, root, out):
     if "out" in inspect.signature(job).parameters:
         return job(spark, root, out=out)

@@ -387,3 +387,36 @@ def test_project_lifetime_counts_imported_history_as_negative(spark):
     commits = cleaned_df(spark, "commits", [(1, 5, 5, 10, 2012), (2, 5, 5, 11, 2015), (3, 5, 5, 11, 2017)])
     rows = communities.project_lifetime(commits, projects, langs(spark, "go")).collect()
     assert [tuple(r) for r in rows] == [(2014, "go", 2, 0.5)]
+
+
+def _raw(spark, table, rows):
+    """Raw rows of a table from dictionaries; columns that a row leaves out are null."""
+    schema = spark.createDataFrame([], RAW_SCHEMAS[table]).schema
+    return spark.createDataFrame([tuple(r.get(f.name) for f in schema) for r in rows], schema)
+
+
+def _at(text):
+    return datetime.fromisoformat(text)
+
+
+def test_backlog_follows_closing_and_reopening(spark):
+    projects = spark.createDataFrame([(1, "velo")], "project_id long, language string")
+    languages = projects.select("language")
+    issues = _raw(spark, "issues", [{"id": i, "repo_id": 1, "issue_id": str(i), "created_at": _at("2016-05-01")} for i in range(4)])
+    event = lambda i, action, time: {"event_id": f"{i}{time}{action}", "issue_id": i, "action": action, "created_at": _at(time)}
+    events = _raw(spark, "issue_events", [
+        event(1, "closed", "2017-02-01"), event(1, "reopened", "2019-01-01"),
+        event(2, "reopened", "2018-03-01T10:00:00"), event(2, "closed", "2018-03-01T10:00:00"),
+        event(3, "closed", "2016-06-01"), event(3, "reopened", "2016-07-01"), event(3, "closed", "2016-08-01"),
+        event(3, "closed", "2016-08-01"), event(0, "labeled", "2016-06-01")])
+    got = {r.year: r.num_open_issues for r in repositories.open_issue_backlog(issues, events, projects, languages).collect()}
+    assert got == {2016: 3, 2017: 2, 2018: 1, 2019: 2}
+
+
+def test_networks_link_people_through_shared_projects_of_one_language(spark):
+    projects = spark.createDataFrame([(i, "velo") for i in range(1, 8)] + [(20, "opal")], "project_id long, language string")
+    # A chain of people through projects 1 to 5, two people apart from it, and a project of another language that links nobody.
+    pairs = [(u, p) for u in range(1, 5) for p in (u, u + 1)] + [(8, 6), (9, 7), (8, 20), (9, 20), (8, 6), (5, 99)]
+    active = spark.createDataFrame(pairs, "user_id long, project_id long")
+    got = {r.language: tuple(r)[1:] for r in communities.contributor_networks(active, projects, projects.select("language").distinct()).collect()}
+    assert got == {"velo": (6, 3, 4, 2), "opal": (2, 1, 2, 0)}
