@@ -18,6 +18,8 @@ session's ``spark.checkpoint.dir``, one per raw root):
     The saved unanswered-question model and its scores.
 ``streams/<job>``
     Each streaming job's output and checkpoint.
+``analysis/activity``
+    Parquet: commits and opened pull requests per year, project and person, which three reports are made from.
 ``activity/<table>``
     The cleaned tables behind the repository panel; those with dated rows can be corrected year by year
     (see :mod:`langpulse.operators.yearly`).
@@ -280,11 +282,22 @@ num_pending_issues = _metric_job("num_pending_issues")
 
 def write_metric_reports(spark: SparkSession, tables: dict[str, DataFrame], languages: DataFrame,
                          analysis: str) -> None:
-    """Write the five single-metric reports under ``analysis``, as concurrent jobs."""
-    metrics = repositories.all_metrics(tables, languages)
-    sinks.run_concurrently([
-        (lambda name=name: sinks.write_report(metrics[name], f"{analysis}/{name}", _largest_first(name)))
-        for name in metrics])
+    """Write the five single-metric reports under ``analysis``, as concurrent jobs.
+
+    Three of them share the stored table ``activity``, so commits and pull requests are read once.
+    """
+    def write(metrics: dict[str, DataFrame]) -> list[Callable[[], None]]:
+        return [(lambda name=name, metric=metric: sinks.write_report(metric, f"{analysis}/{name}", _largest_first(name)))
+                for name, metric in metrics.items()]
+
+    def write_activity() -> None:
+        counts = repositories.activity_counts(tables["commits"], tables["pull_request_history"], tables["pull_requests"])
+        activity = _table(spark, counts, f"{analysis}/activity")
+        sinks.run_concurrently(write(repositories.activity_metrics(activity, tables["projects"], languages)))
+
+    others = {name: metric for name, metric in repositories.all_metrics(tables, languages).items()
+              if name in ("num_projects", "num_pending_issues")}
+    sinks.run_concurrently([write_activity, *write(others)])
 
 
 def read_metric_reports(spark: SparkSession, analysis: str) -> dict[str, DataFrame]:

@@ -159,6 +159,34 @@ def all_metrics(tables: dict[str, DataFrame], languages: DataFrame) -> dict[str,
     }
 
 
+def activity_counts(commits: DataFrame, history: DataFrame, pull_requests: DataFrame) -> DataFrame:
+    """Commits and pull-request openings per year, project and person: ``num_commits`` and ``num_openings``.
+
+    Far smaller than the commits, and enough for all metrics of commits, contributors and openings.
+    """
+    key = ["year", "project_id", "user_id"]
+    authored = commits.groupBy("year", "project_id", F.col("author_id").alias("user_id")).agg(F.count(F.lit(1)).alias("num_commits"))
+    opened = opened_events(history, pull_requests).groupBy(*key).agg(F.count(F.lit(1)).alias("num_openings"))
+    both = authored.unionByName(opened, allowMissingColumns=True).groupBy(*key)
+    return both.agg(*(F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in ("num_commits", "num_openings")))
+
+
+def activity_metrics(activity: DataFrame, projects: DataFrame, languages: DataFrame) -> dict[str, DataFrame]:
+    """The three metrics that :func:`activity_counts` holds all facts for."""
+    listed = listed_projects(projects, languages)
+
+    def total(count: str, name: str) -> DataFrame:
+        per_project = activity.where(F.col(count) > 0).groupBy("year", "project_id").agg(F.sum(count).alias("n"))
+        return per_project.join(listed, "project_id").groupBy(*KEYS).agg(F.sum("n").alias(name))
+
+    people = activity.select("year", "project_id", "user_id").join(listed, "project_id")
+    return {
+        "num_commits": total("num_commits", "num_commits"),
+        "num_users": people.groupBy(*KEYS).agg(F.count_distinct("user_id").alias("num_users")),
+        "num_pull_requests": total("num_openings", "num_pull_requests"),
+    }
+
+
 def active_users_per_year(commits: DataFrame, history: DataFrame, pull_requests: DataFrame) -> DataFrame:
     """Distinct active users per year over all languages, with authors and openers apart.
 

@@ -72,3 +72,14 @@ def test_no_plan_has_cartesian_products_or_python_nodes(spark, sf001):
     for name, df in plans.items():
         text = plan_text(df)
         assert not any(node in text for node in FORBIDDEN), name
+
+
+def test_three_metrics_read_the_commits_once(spark, sf001, out):
+    t = jobs.cleaned_tables(spark, sf001)
+    counts = repositories.activity_counts(t["commits"], t["pull_request_history"], t["pull_requests"])
+    text = plan_text(counts)
+    assert text.count("/commits.parquet") == 1 and text.count("/pull_request_history.parquet") == 1
+    langs = languages.top_languages(t["projects"])
+    jobs.write_metric_reports(spark, t, langs, out)
+    stored = repositories.activity_metrics(spark.read.parquet(f"{out}/activity"), t["projects"], langs)
+    assert stored and all("/commits.parquet" not in plan_text(metric) for metric in stored.values())
