@@ -28,6 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from langpulse.llm.frequent_keys import join_split
 from langpulse.llm.storage import saved
 from langpulse.llm.words import as_signed, chunks, find_words, mix, ragged, sequence_hashes, sliding_extreme
 
@@ -56,14 +57,17 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
     known = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
 
     digests = known.select("doc_id", F.unhex(F.md5("text")).alias("digest"))
-    originals = digests.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1")
-    copies = saved(digests.join(originals, "digest").where("copy_of < doc_id").select("doc_id", "copy_of"), "copies")
+    originals = saved(digests.groupBy("digest").agg(F.min("doc_id").alias("copy_of"), F.count("*").alias("n")).where("n > 1"),
+                      "originals")
+    copies = saved(join_split(digests, originals, "digest", "doc_id").where("copy_of < doc_id").select("doc_id", "copy_of"), "copies")
 
     pieces = known.select("doc_id", "text", F.hash("text").alias("tag")).mapInArrow(
         lambda batches: _least_pieces(batches, window), "piece long, doc_id long, tag int, again boolean")
-    repeated = saved(pieces.groupBy("piece").agg(F.min("tag").alias("a"), F.max("tag").alias("b"), F.max("again").alias("again"))
-                     .where("a < b or again").select("piece"), "pieces")
-    around = (pieces.select("piece", "doc_id").join(repeated, "piece").groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
+    repeated = saved(pieces.groupBy("piece")
+                     .agg(F.min("tag").alias("a"), F.max("tag").alias("b"), F.max("again").alias("again"), F.count("*").alias("n"))
+                     .where("a < b or again").select("piece", "n"), "pieces")
+    around = (join_split(pieces.select("piece", "doc_id"), repeated, "piece", "doc_id")
+              .groupBy("doc_id").agg(F.collect_set("piece").alias("pieces"))
               .join(copies, "doc_id", "left_anti"))
 
     phrases = saved(
@@ -71,9 +75,10 @@ def cut_repeated_passages(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             lambda batches: _phrases(batches, window), "phrase long, doc_id long, again boolean"),
         "phrases")
     index = saved(phrases.groupBy("phrase")
-                  .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.max("again").alias("within"))
-                  .where("source < last or within").select("phrase", "source"), "index")
-    found = (phrases.join(index, "phrase").where("source < doc_id or again")
+                  .agg(F.min("doc_id").alias("source"), F.max("doc_id").alias("last"), F.max("again").alias("within"),
+                       F.count("*").alias("n"))
+                  .where("source < last or within").select("phrase", "source", "n"), "index")
+    found = (join_split(phrases, index, "phrase", "doc_id").where("source < doc_id or again")
              .groupBy("doc_id").agg(F.collect_set(F.struct("phrase", "source")).alias("found")))
     found = found.select(F.col("doc_id").alias("found_in"), "found", F.lit(None).cast("long").alias("copy_of")).union(
         copies.select("doc_id", F.array().cast(found.schema["found"].dataType), "copy_of"))
