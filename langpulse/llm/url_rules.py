@@ -6,13 +6,15 @@ the same key ranges and sorted; one sweep over a range opens a rule where its
 interval begins and drops it where it ends. Intervals of hosts are nested or
 disjoint, so the open rules are a stack, and only they are tried on a page.
 
-Ranges are cut at sampled keys. A key with more pages than a range should hold is a
-border several times over, and its pages are dealt over all the ranges between. A
-rule is copied to every range that its interval touches.
+Ranges are cut at sampled keys, and their number grows with the pages. A key with more
+pages than a range should hold is a border several times over, and its pages are dealt
+over all the ranges between. A rule is copied to every range that its interval touches.
 """
 
 from __future__ import annotations
 
+import math
+from bisect import bisect_left, bisect_right
 from collections.abc import Iterator
 
 import numpy as np
@@ -21,7 +23,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 RANGES = 32
-SAMPLE = 20_000
+"""The least number of ranges."""
+RANGE_ROWS = 1_000_000
+"""Pages in a range, where there are more than fit into ``RANGES`` of this size."""
+SAMPLED = 600
+"""Keys sampled for each range."""
 
 
 def url_host(url: Column) -> Column:
@@ -42,7 +48,8 @@ def host_key(host: Column) -> Column:
     return F.concat(F.array_join(F.reverse(F.split(host, r"\.")), "\u0001"), F.lit("\u0001"))
 
 
-def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", ranges: int = RANGES) -> DataFrame:
+def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", ranges: int = RANGES,
+               range_rows: int = RANGE_ROWS) -> DataFrame:
     """Each page's ``page_id``, ``host``, ``path``, the ``rule`` that decides, and the ``verdict``.
 
     ``rules`` has ``verdict``, ``host`` and ``path``. A rule fits its host and all
@@ -55,15 +62,21 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range
     """
     keyed = pages.select("page_id", url_host(F.col("url")).alias("host"), url_path(F.col("url")).alias("path"))
     keyed = keyed.withColumn("key", host_key(F.col("host")))
-    borders = _borders(keyed, ranges)
-    at = lambda key, closed: F.size(F.filter(F.lit(borders), lambda b: (b <= key) if closed else (b < key)))
-    spread = F.pmod(F.xxhash64("page_id", "path"), at(F.col("key"), True) - at(F.col("key"), False) + 1)
-    pages_in = keyed.select((at(F.col("key"), False) + spread).cast("int").alias("range"), "key", F.lit(1).alias("is_page"),
+    borders = _borders(keyed, ranges, range_rows)
+
+    @F.pandas_udf("first int, last int")
+    def places(keys: pd.Series) -> pd.DataFrame:
+        """The first and last range that pages with a key may lie in."""
+        return pd.DataFrame({"first": [bisect_left(borders, k) for k in keys], "last": [bisect_right(borders, k) for k in keys]})
+
+    keyed = keyed.withColumn("at", places("key"))
+    spread = F.pmod(F.xxhash64("page_id", "path"), F.col("at.last") - F.col("at.first") + 1)
+    pages_in = keyed.select((F.col("at.first") + spread).cast("int").alias("range"), "key", F.lit(1).alias("is_page"),
                             F.struct("page_id").alias("id"), "host", "path", F.lit(None).cast("string").alias("verdict"))
     rule_key = host_key(F.translate(F.coalesce("host", F.lit("")), *_CASES))
-    places = F.sequence(at(rule_key, False), at(F.concat(rule_key, F.lit("\U0010ffff")), True))
+    interval = F.sequence(places(rule_key)["first"], places(F.concat(rule_key, F.lit("\U0010ffff")))["last"])
     rules_in = rules.where("host != ''").select(
-        F.explode(places).alias("range"), rule_key.alias("key"), F.lit(0).alias("is_page"),
+        F.explode(interval).alias("range"), rule_key.alias("key"), F.lit(0).alias("is_page"),
         F.lit(None).cast(pages_in.schema["id"].dataType).alias("id"), F.coalesce("host", F.lit("")).alias("host"),
         F.coalesce("path", F.lit("")).alias("path"), "verdict")
     both = (pages_in.union(rules_in).repartition(len(borders) + 1, "range")
@@ -74,11 +87,12 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow", range
                               f"page_id {id_type}, host string, path string, rule string, verdict string")
 
 
-def _borders(keyed: DataFrame, ranges: int) -> list[str]:
-    """At most ``ranges - 1`` keys that cut the pages into parts of about equal size, from a bounded sample."""
+def _borders(keyed: DataFrame, ranges: int, range_rows: int) -> list[str]:
+    """Sorted keys that cut the pages into parts of about equal size, from a sample in proportion to the number of parts."""
     n = keyed.count()
-    sample = keyed.select("key").sample(min(1.0, SAMPLE / max(n, 1)), seed=7).limit(2 * SAMPLE).toPandas()["key"]
-    ordered = sorted(sample, key=lambda k: k.encode())
+    ranges = max(ranges, math.ceil(n / range_rows))
+    size = SAMPLED * ranges
+    ordered = sorted(keyed.select("key").sample(min(1.0, size / max(n, 1)), seed=7).limit(2 * size).toPandas()["key"])
     return [ordered[i * len(ordered) // ranges] for i in range(1, ranges)] if ordered else [""]
 
 
