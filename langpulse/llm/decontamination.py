@@ -13,7 +13,8 @@ once, leaves few to search; block-max WAND then walks their posting lists. A ret
 least ``percent`` per cent of the five-word shingles of its question and answer.
 
 Items reach the tasks in shards of at most ``SHARD_ITEMS`` item parts, each searched
-in a pass of its own, so a benchmark of any size fits in memory.
+in a pass of its own. Where there are several, the leaks of one are stored before the
+next is indexed, so a benchmark of any size fits in memory.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from langpulse.llm.storage import saved
 from langpulse.llm.words import (
     LETTER_OR_DIGIT, LOWER_VALUES, HashTable, as_signed, chunks, find_words, ragged, sequence_hashes)
 
@@ -77,6 +79,8 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
     repeated rows give one result. Different texts with the same id are all searched for,
     and the one found best gives the row.
     """
+    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    schema = "doc_id long, item_id long, bm25 double, question_overlap double, answer_overlap double"
     words = (items.where("item_id is not null")
              .select(F.col("item_id").cast("long").alias("item_id"), F.coalesce("question", F.lit("")).alias("question"),
                      F.coalesce("answer", F.lit("")).alias("answer")).distinct()
@@ -85,17 +89,16 @@ def find_leaks(docs: DataFrame, items: DataFrame, percent: int = PERCENT) -> Dat
         n_parts = words.count()
         terms = words.select(F.explode(F.array_distinct(F.concat("question", "answer"))).alias("term"))
         n_shards = max(1, math.ceil(n_parts / SHARD_ITEMS))
-        shards = []
+        found = []
         for shard in range(n_shards):
             own = words.where(F.pmod(F.xxhash64("item_id", "part", "question", "answer"), F.lit(n_shards)) == shard)
             held = own.select(F.explode(F.concat("question", "answer")).alias("term")).distinct()
             in_parts = terms.join(held, "term").groupBy("term").count().toPandas()
-            shards.append(build_index(own.toPandas(), in_parts, n_parts))
+            index = build_index(own.toPandas(), in_parts, n_parts)
+            leaks = texts.mapInArrow(lambda batches, index=index: _search(batches, index, percent), schema)
+            found.append(saved(leaks, "leaks") if n_shards > 1 else leaks)
     finally:
         words.unpersist()
-    texts = docs.where("doc_id is not null and text is not null").select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    schema = "doc_id long, item_id long, bm25 double, question_overlap double, answer_overlap double"
-    found = [texts.mapInArrow(lambda batches, index=index: _search(batches, index, percent), schema) for index in shards]
     best = F.max(F.struct("bm25", "question_overlap", "answer_overlap")).alias("best")
     return reduce(DataFrame.union, found).groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "best.*")
 
