@@ -11,10 +11,15 @@ write is never read, and rewriting a snapshot number with the same input is
 idempotent. Streaming sinks use the micro-batch id as the snapshot number,
 which makes a replayed batch overwrite its own snapshot instead of applying
 twice.
+
+:class:`IncrementalTable` stores only the changed rows of most batches, for
+tables that are much larger than what a batch touches.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -36,14 +41,6 @@ def merge_versions(current: DataFrame, incoming: DataFrame, keys: list[str], ver
     return latest_versions(current.unionByName(incoming), keys, version)
 
 
-def replace_rows(current: DataFrame, updates: DataFrame, keys: list[str]) -> DataFrame:
-    """Rows of ``updates`` replace rows of ``current`` with the same keys (nulls match nulls); others stay."""
-    incoming = updates.select(*[F.col(k).alias(f"__{k}") for k in keys])
-    same = [current[k].eqNullSafe(incoming[f"__{k}"]) for k in keys]
-    kept = current.join(incoming, same, "left_anti")
-    return kept.unionByName(updates.select(*current.columns))
-
-
 class VersionedTable:
     """A Parquet table kept as committed, numbered snapshots under ``path``."""
 
@@ -77,6 +74,9 @@ class VersionedTable:
         version = self.latest_version(before)
         if version is None:
             return self.spark.createDataFrame([], self.schema)
+        return self.snapshot(version)
+
+    def snapshot(self, version: int) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(self._snapshot(version))
 
     def write(self, df: DataFrame, version: int) -> None:
@@ -101,6 +101,43 @@ class VersionedTable:
         return 0 if latest is None else latest + 1
 
 
+class IncrementalTable:
+    """A keyed table to which numbered batches of new and changed rows are added.
+
+    A batch is written as it comes, so it costs its own rows and not the table's.
+    Every ``merge_every``-th one is merged with all before it into a full snapshot.
+    Readers take the newest snapshot and the batches after it: of rows with equal
+    ``keys``, the one with the greatest ``version`` counts, or without a ``version``
+    the one of the latest batch, in which no key may repeat. Writing a batch again
+    replaces it.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType | str, keys: list[str], version: str | None = None,
+                 merge_every: int = 16):
+        self.merged = VersionedTable(spark, path, schema)
+        self.changes = VersionedTable(spark, f"{path.rstrip('/')}/changes", schema, keep=2 * merge_every)
+        self.keys, self.version, self.merge_every = keys, version, merge_every
+
+    def _parts(self, before: int | None = None) -> list[DataFrame]:
+        start = self.merged.latest_version(before)
+        later = [v for v in self.changes.versions() if (start is None or v > start) and (before is None or v < before)]
+        return [self.merged.read(before), *(self.changes.snapshot(v) for v in later)]
+
+    def _merge(self, parts: list[DataFrame]) -> DataFrame:
+        rows = reduce(DataFrame.unionByName, [part.withColumn("__batch", F.lit(i)) for i, part in enumerate(parts)])
+        return latest_versions(rows, self.keys, self.version or "__batch").drop("__batch")
+
+    def read(self) -> DataFrame:
+        parts = self._parts()
+        return self._merge(parts) if len(parts) > 1 else parts[0]
+
+    def write(self, batch: DataFrame, number: int) -> None:
+        if number % self.merge_every:
+            self.changes.write(batch, number)
+        else:
+            self.merged.write(self._merge([*self._parts(before=number), batch.select(*self.merged.schema.names)]), number)
+
+
 # Equivalent SQL (DuckDB) over the raw posts table, for tests --------------------------------
 
 UPSERT_POSTS_SQL = """

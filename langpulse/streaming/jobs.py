@@ -6,8 +6,9 @@ writes each micro-batch's result with a sink that is idempotent per batch id:
 
 * appends go to Spark's file sink, whose metadata log commits each batch once;
 * aggregates whose state is small or must be exact per key (distinct owners,
-  per-user counts) run in ``update`` mode on Spark's state store and are
-  merged into a :class:`~langpulse.operators.versions.VersionedTable`;
+  per-user counts) run in ``update`` mode on Spark's state store, and the rows
+  that a batch changed are added to an
+  :class:`~langpulse.operators.versions.IncrementalTable`, as post versions are;
 * additive totals (commit counts) are pre-aggregated inside each micro-batch
   and added to the previous snapshot, keeping the state store out of the path.
 
@@ -33,7 +34,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.functions.columns import log_request_instant, space_fields, utc_wall_clock
 from langpulse.operators import cleaning
-from langpulse.operators.versions import VersionedTable, latest_versions, replace_rows
+from langpulse.operators.versions import IncrementalTable, VersionedTable, latest_versions
 from langpulse.plans import languages as lang
 from langpulse.plans import weblog
 from langpulse.plans.questions import response_days
@@ -77,14 +78,6 @@ def language_list_once(spark: SparkSession, projects: DataFrame, path: str, n: i
     return spark.read.parquet(path)
 
 
-def _upsert_sink(table: VersionedTable, keys: list[str]):
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        table.write(replace_rows(current, batch, keys), batch_id)
-
-    return merge
-
-
 def clean_commits_writer(spark: SparkSession, source: str, out: str, years=DEFAULT_YEARS,
                          max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """The unstarted stream that cleans commits as dump files arrive and appends them to ``out/cleaned``."""
@@ -142,13 +135,17 @@ def stream_num_commits(spark: SparkSession, source: str, projects: DataFrame, ou
 REQUESTS_PER_USER_SCHEMA = "user_id string, num_requests bigint"
 
 
+def requests_table(spark: SparkSession, out: str) -> IncrementalTable:
+    """The stored request counts of :func:`requests_per_user_writer`."""
+    return IncrementalTable(spark, f"{out}/table", REQUESTS_PER_USER_SCHEMA, ["user_id"])
+
+
 def requests_per_user_writer(spark: SparkSession, source: str, out: str,
                              max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """The unstarted stream that maintains request counts per user field in ``out/table``."""
     counts = weblog.requests_per_user(stream_source(spark, source, "weblog", max_files_per_trigger))
-    table = VersionedTable(spark, f"{out}/table", REQUESTS_PER_USER_SCHEMA)
     return (counts.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-            .foreachBatch(_upsert_sink(table, ["user_id"])))
+            .foreachBatch(requests_table(spark, out).write))
 
 
 def stream_requests_per_user(spark: SparkSession, source: str, out: str,
@@ -156,7 +153,7 @@ def stream_requests_per_user(spark: SparkSession, source: str, out: str,
     """Process the log lines that have arrived and return request counts per user field."""
     run_available(requests_per_user_writer(spark, source, out, max_files_per_trigger)
                   .trigger(availableNow=True).start())
-    return snapshot_table(spark, f"{out}/table", REQUESTS_PER_USER_SCHEMA)
+    return requests_table(spark, out).read()
 
 
 def requests_per_hour_writer(spark: SparkSession, source: str, out: str, lateness: str = "3 hours",
@@ -200,6 +197,11 @@ QA_OWNER_SCHEMA = ("year int, language string, owner_id bigint, q bigint, a bigi
                    "d bigint, c bigint")
 
 
+def qa_owner_table(spark: SparkSession, out: str) -> IncrementalTable:
+    """The stored state of :func:`qa_metrics_writer`."""
+    return IncrementalTable(spark, f"{out}/table", QA_OWNER_SCHEMA, ["year", "language", "owner_id"])
+
+
 def qa_metrics_writer(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,
                       max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """The unstarted stream that maintains the per-owner Q&A state behind the panel in ``out/table``.
@@ -220,9 +222,8 @@ def qa_metrics_writer(spark: SparkSession, source: str, projects: DataFrame, out
         F.sum(response_days()).alias("d"),
         F.count(response_days()).alias("c"),
     )
-    table = VersionedTable(spark, f"{out}/table", QA_OWNER_SCHEMA)
     return (per_owner.writeStream.outputMode("update").option("checkpointLocation", f"{out}/checkpoint")
-            .foreachBatch(_upsert_sink(table, ["year", "language", "owner_id"])))
+            .foreachBatch(qa_owner_table(spark, out).write))
 
 
 def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out: str, n: int = DEFAULT_TOP_N,
@@ -230,7 +231,7 @@ def stream_qa_metrics(spark: SparkSession, source: str, projects: DataFrame, out
     """Process the posts that have arrived and return the Q&A panel."""
     run_available(qa_metrics_writer(spark, source, projects, out, n, max_files_per_trigger)
                   .trigger(availableNow=True).start())
-    state = snapshot_table(spark, f"{out}/table", QA_OWNER_SCHEMA)
+    state = qa_owner_table(spark, out).read()
     return state.groupBy("year", "language").agg(
         F.nullif(F.sum("q"), F.lit(0)).cast("bigint").alias("so_num_questions"),
         F.sum("a").cast("bigint").alias("so_num_answers"),
@@ -245,23 +246,27 @@ CURRENT_POSTS_SCHEMA = ("id bigint, post_type_id bigint, score bigint, answer_co
                         "last_activity_date string, tags string, body string")
 
 
+def current_posts_table(spark: SparkSession, out: str) -> IncrementalTable:
+    """The stored current posts of :func:`upsert_posts_writer`."""
+    return IncrementalTable(spark, f"{out}/table", CURRENT_POSTS_SCHEMA, ["id"], "last_activity_date")
+
+
 def upsert_posts_writer(spark: SparkSession, source: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataStreamWriter:
     """The unstarted stream that merges arriving post versions into the current-state table ``out/table``."""
     cols = ["id", "post_type_id", "score", "answer_count", "last_activity_date", "tags", "body"]
     versions = stream_source(spark, source, "posts", max_files_per_trigger).select(*cols)
-    table = VersionedTable(spark, f"{out}/table", CURRENT_POSTS_SCHEMA)
+    table = current_posts_table(spark, out)
 
-    def merge(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(before=batch_id)
-        table.write(latest_versions(current.unionByName(batch), ["id"], "last_activity_date"), batch_id)
+    def add(batch: DataFrame, batch_id: int) -> None:
+        table.write(latest_versions(batch, ["id"], "last_activity_date"), batch_id)
 
-    return versions.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(merge)
+    return versions.writeStream.option("checkpointLocation", f"{out}/checkpoint").foreachBatch(add)
 
 
 def stream_upsert_posts(spark: SparkSession, source: str, out: str,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Merge the post versions that have arrived; newer ``last_activity_date`` wins. Returns the current table."""
     run_available(upsert_posts_writer(spark, source, out, max_files_per_trigger).trigger(availableNow=True).start())
-    return snapshot_table(spark, f"{out}/table", CURRENT_POSTS_SCHEMA)
+    return current_posts_table(spark, out).read()
 

@@ -113,5 +113,5 @@ def test_writer_runs_as_a_continuous_stream(spark, sf001):
         query.processAllAvailable()
     finally:
         query.stop()
-    result = streams.snapshot_table(spark, f"{scratch}/out/table", streams.REQUESTS_PER_USER_SCHEMA)
+    result = streams.requests_table(spark, f"{scratch}/out").read()
     assert rows_of(result) == rows_of(weblog.requests_per_user(read_raw(spark, sf001, "weblog")))
