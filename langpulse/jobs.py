@@ -41,6 +41,7 @@ from pyspark.sql.types import StructType
 
 from langpulse import DEFAULT_TOP_N, DEFAULT_YEARS
 from langpulse.operators import cleaning, forks, profiling, trend, versions
+from langpulse.operators.idsets import id_sets
 from langpulse.operators.yearly import YearlyTable
 from langpulse.plans import languages as lang
 from langpulse.plans import communities, friendliness, model, quality, questions, repositories, weblog
@@ -54,7 +55,7 @@ from langpulse.streaming import jobs as streams
 Years = tuple[int, int]
 
 HELPERS = ("read_raw", "output_root", "cleaned", "cleaned_tables", "language_list", "cleaned_posts",
-           "language_users", "activity_table")
+           "language_users", "activity_table", "contributor_sets")
 """Functions here that build inputs for jobs rather than run one."""
 
 PROFILE_SCHEMA = (
@@ -570,6 +571,22 @@ def contributors_per_period(spark: SparkSession, root: str, years: Years = DEFAU
     return communities.contributors_per_period(language_users(spark, root, years, n), years)
 
 
+CONTRIBUTOR_SETS = "year int, language string, bucket bigint, members binary"
+
+
+def contributor_sets(spark: SparkSession, base: str) -> YearlyTable:
+    """The stored contributors of each year and language in the output zone ``base``."""
+    return YearlyTable(spark, f"{base}/activity/contributor_sets", spark.createDataFrame([], CONTRIBUTOR_SETS).schema)
+
+
+def recent_contributors(spark: SparkSession, root: str, out: str | None = None, years: Years = DEFAULT_YEARS,
+                        n: int = DEFAULT_TOP_N) -> DataFrame:
+    """Store each year's contributors per listed language as sets, and count those of every three years from them."""
+    stored = contributor_sets(spark, output_root(spark, root, out))
+    stored.write(id_sets(language_users(spark, root, years, n), ["year", "language"], "user_id"))
+    return communities.recent_contributors(stored.read(), years=years)
+
+
 def language_migration(spark: SparkSession, root: str, years: Years = DEFAULT_YEARS, n: int = DEFAULT_TOP_N) -> DataFrame:
     """Authors per year by their main language and the one they had the year before."""
     t = cleaned_tables(spark, root, years, ("commits", "projects"))

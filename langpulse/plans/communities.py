@@ -15,6 +15,7 @@ from langpulse.functions.columns import as_timestamp, calendar_year, tag_items
 from langpulse.operators import cleaning
 from langpulse.operators.cleaning import with_cleaned_sql
 from langpulse.operators.components import connected_components
+from langpulse.operators.idsets import merged_sets, num_members
 from langpulse.operators.versions import latest_versions
 from langpulse.plans.languages import listed_projects
 from langpulse.plans.repositories import ACTIVITY_CTE, KEYS
@@ -67,6 +68,20 @@ def contributors_per_period(users: DataFrame, years: tuple[int, int] = DEFAULT_Y
             .groupBy("language", "period.first_year", "period.last_year").agg(F.sum("n").alias("num_users")))
 
 
+def recent_contributors(sets: DataFrame, span: int = 3, years: tuple[int, int] = DEFAULT_YEARS) -> DataFrame:
+    """Distinct contributors per language in each year and in the ``span`` years that end with it.
+
+    ``sets`` has the contributors of each ``year`` and ``language`` (see :func:`langpulse.operators.idsets.id_sets`).
+    A year without contributors has a row if one of the years before it in the span has some. Activity outside
+    ``years`` doesn't count.
+    """
+    sets = sets.where(F.col("year").between(*years))
+    own = sets.groupBy(*KEYS).agg(num_members().alias("num_users"))
+    ends = F.explode(F.sequence(F.col("year"), F.least(F.col("year") + span - 1, F.lit(years[1])))).alias("year")
+    recent = merged_sets(sets.select(ends, "language", "bucket", "members"), KEYS).groupBy(*KEYS).agg(num_members().alias("num_recent_users"))
+    return recent.join(own, KEYS, "left").select(*KEYS, F.coalesce("num_users", F.lit(0)).alias("num_users"), "num_recent_users")
+
+
 def language_migration(commits: DataFrame, projects: DataFrame, languages: DataFrame) -> DataFrame:
     """Authors by their main language in one year and in the year before: ``year``, ``from_language``, ``to_language``.
 
@@ -292,6 +307,12 @@ SELECT language, CAST(a.y AS INTEGER) AS first_year, CAST(b.y AS INTEGER) AS las
 FROM members JOIN range(2007, 2020) a(y) ON year >= a.y JOIN range(2007, 2020) b(y) ON year <= b.y AND b.y >= a.y
 GROUP BY 1, 2, 3""", ACTIVITY_CTE, MEMBERS_CTE)
 
+RECENT_CONTRIBUTORS_SQL = with_cleaned_sql("""
+SELECT CAST(y AS INTEGER) AS year, language, count(DISTINCT user_id) FILTER (WHERE members.year = y) AS num_users,
+       count(DISTINCT user_id) AS num_recent_users
+FROM members JOIN range(2007, 2020) r(y) ON members.year BETWEEN y - 2 AND y
+GROUP BY y, language""", ACTIVITY_CTE, MEMBERS_CTE)
+
 LANGUAGE_MIGRATION_SQL = with_cleaned_sql("""
 SELECT b.year, a.language AS from_language, b.language AS to_language, count(*) AS num_authors
 FROM main a JOIN main b ON a.author_id = b.author_id AND b.year = a.year + 1

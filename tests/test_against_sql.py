@@ -49,6 +49,7 @@ CASES = [
     (jobs.merge_metric_reports, repositories.REPOSITORY_METRICS_SQL),
     (jobs.language_panel, repositories.LANGUAGE_PANEL_SQL),
     (jobs.contributors_per_period, communities.CONTRIBUTORS_PER_PERIOD_SQL),
+    (jobs.recent_contributors, communities.RECENT_CONTRIBUTORS_SQL),
     (jobs.language_migration, communities.LANGUAGE_MIGRATION_SQL),
     (jobs.commit_year_histogram, repositories.COMMIT_YEAR_HISTOGRAM_SQL),
     (jobs.project_commits_per_year, repositories.PROJECT_COMMITS_PER_YEAR_SQL),
