@@ -4,7 +4,8 @@ Spark splits a text file into blocks of whole lines. Whether a line break ends a
 depends on the number of quotes before it in the file. A first pass counts the quotes of
 each block, so every task knows whether its block begins inside a quoted field. Tasks then
 join the lines of a record. Only records that cross a block's border are put together
-afterwards, from their parts.
+afterwards, from their parts. Where every line has an even number of quotes, lines are
+records, and there is nothing to join.
 
 A record that can't be read is kept as it stands, with its ``problem``, instead of being
 turned into nulls.
@@ -12,7 +13,7 @@ turned into nulls.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -33,12 +34,16 @@ def read_records(spark: SparkSession, path: str, escape: str = '"') -> DataFrame
     """Every record under ``path`` as it stands in its file, as ``record``; empty lines between records are left out."""
     lines = (spark.read.option("lineSep", "\n").text(path)
              .select(F.col("_metadata.file_path").alias("file"), F.col("_metadata.file_block_start").alias("block"), "value"))
-    unescaped = F.regexp_replace("value", r"\\.", "") if escape == "\\" else F.col("value")
+    unescaped = _where_held("value", '\\"', lambda x: F.regexp_replace(x, r"\\.", "")) if escape == "\\" else F.col("value")
     quotes = F.length(unescaped) - F.length(F.replace(unescaped, F.lit('"'), F.lit("")))
     before = F.sum("quotes").over(Window.partitionBy("file").orderBy("block").rowsBetween(Window.unboundedPreceding, -1))
-    # One entry for each block that begins inside a field: fewer than the file blocks that the driver lists anyway.
-    inside = {(r.file, r.block) for r in lines.groupBy("file", "block").agg(F.sum(quotes).alias("quotes"))
-              .withColumn("before", before).where("before % 2 = 1").select("file", "block").collect()}
+    # One entry for each block with a break inside a field: no more than the file blocks that the driver lists anyway.
+    broken = (lines.select("file", "block", quotes.alias("quotes")).groupBy("file", "block")
+              .agg(F.sum("quotes").alias("quotes"), F.max(F.col("quotes") % 2).alias("odd"))
+              .withColumn("before", before).where("before % 2 = 1 or odd = 1").select("file", "block", "before").collect())
+    if not broken:
+        return _records(lines.select(F.col("value").alias("record")))
+    inside = {(r.file, r.block) for r in broken if (r.before or 0) % 2}
     parts = lines.mapInArrow(lambda batches: _join_lines(batches, escape, inside), "file string, block long, part int, record string")
     whole = parts.where(F.col("part") == WHOLE).select("record")
     if inside:
@@ -46,7 +51,26 @@ def read_records(spark: SparkSession, path: str, escape: str = '"') -> DataFrame
         cut = parts.where(F.col("part") != WHOLE).withColumn("number", F.sum((F.col("part") == HEAD).cast("int")).over(place))
         pieces = F.sort_array(F.collect_list(F.struct("block", "record")))
         whole = whole.union(cut.groupBy("file", "number").agg(F.array_join(F.transform(pieces, lambda x: x["record"]), "\n")).drop("file", "number"))
-    return whole.select(F.regexp_replace("record", r"\r$", "").alias("record")).where("record != ''")
+    return _records(whole)
+
+
+def _records(lines: DataFrame) -> DataFrame:
+    """Records without the carriage return of their last line; empty ones are left out."""
+    return lines.select(_where_held("record", "\r", lambda x: F.regexp_replace(x, r"\r$", "")).alias("record")).where("record != ''")
+
+
+def _where_held(name: str, part: str, change: Callable[[Column], Column]) -> Column:
+    """The changed text where it holds ``part``; the search for it costs much less than a regular expression."""
+    return F.when(F.contains(F.col(name), F.lit(part)), change(F.col(name))).otherwise(F.col(name))
+
+
+def parsed_once(value: Column) -> Column:
+    """``value``, worked out once for each row.
+
+    Spark moves a filter on fields of a parsed record below the step that parses it, and then parses
+    the record anew for every field that the filter names. It moves none below ``explode``.
+    """
+    return F.explode(F.array(value))
 
 
 def parse_records(records: DataFrame, schema: StructType, escape: str = '"') -> DataFrame:
@@ -57,9 +81,10 @@ def parse_records(records: DataFrame, schema: StructType, escape: str = '"') ->
     """
     text = F.col("record")
     if escape == "\\":
-        text = F.regexp_replace(text, r'(?<!\\)((?:\\\\)*)\\"', '$1""')
+        text = _where_held("record", '\\"', lambda x: F.regexp_replace(x, r'(?<!\\)((?:\\\\)*)\\"', '$1""'))
     fields = StructType([StructField(name, StringType()) for name in (*schema.names, "_unread")])
-    rows = records.select("record", F.from_csv(text, fields.simpleString()[len("struct<"):-1].replace(":", " "), READ_OPTIONS).alias("r"))
+    parsed = F.from_csv(text, fields.simpleString()[len("struct<"):-1].replace(":", " "), READ_OPTIONS)
+    rows = records.select("record", parsed_once(parsed).alias("r"))
     given = lambda name: F.replace(F.col(f"r.{name}"), F.lit("\\\\"), F.lit("\\"))
     return with_problems(rows, schema, given, F.when(F.col("r._unread").isNotNull(), "fields"))
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from langpulse.sources.csvrecords import with_problems
+from langpulse.sources.csvrecords import parsed_once, with_problems
 from langpulse.sources.schemas import POST_XML_ATTRIBUTES, RAW_SCHEMAS
 
 _LONG_ATTRIBUTES = {"Id", "PostTypeId", "OwnerUserId", "Score", "AnswerCount"}
@@ -38,11 +38,12 @@ def read_xml_records(spark: SparkSession, path: str, schema: StructType, row_tag
     """
     # What stands before a file's first element may begin with white space too, but then another tag follows.
     pieces = spark.read.option("lineSep", f"<{row_tag}").text(path).where(F.col("value").rlike(r"^(\s+[^\s<]|/|>)"))
-    element = F.regexp_extract("value", rf"(?s)^(.*</{row_tag}\s*>|.*/>)", 1)
+    to_last_slash = F.expr("left(value, length(value) - length(substring_index(value, '/>', -1)))")
+    element = F.when(F.contains("value", F.lit(f"</{row_tag}")), F.regexp_extract("value", rf"(?s)^(.*</{row_tag}\s*>|.*/>)", 1)).otherwise(to_last_slash)
     record = F.concat(F.lit(f"<{row_tag}"), F.when(element != "", element).otherwise(F.regexp_replace("value", r"\s+$", "")))
     fields = StructType([StructField(c, StringType()) for c in (*schema.names, "_unread")])
-    rows = pieces.select(record.alias("record")).select(
-        "record", F.from_xml("record", fields, {"rowTag": row_tag, "columnNameOfCorruptRecord": "_unread"}).alias("r"))
+    parsed = F.from_xml("record", fields, {"rowTag": row_tag, "columnNameOfCorruptRecord": "_unread"})
+    rows = pieces.select(record.alias("record")).select("record", parsed_once(parsed).alias("r"))
     given = lambda name: F.col(f"r.{name}")
     broken = F.col("r._unread").isNotNull() & F.coalesce(*(given(c) for c in schema.names)).isNull()
     return with_problems(rows, schema, given, F.when(broken, "element"))

@@ -59,3 +59,18 @@ def test_quotes_escaped_by_a_backslash(spark):
 def test_a_folder_without_any_table_is_an_error(spark, out):
     with pytest.raises(ValueError, match="no table"):
         jobs.import_dump(spark, tempfile.mkdtemp(prefix="dump-"), out=out)
+
+
+def test_a_filter_on_parsed_records_parses_each_only_once(spark):
+    # Made-up records; the last of each kind can't be read.
+    root = tempfile.mkdtemp(prefix="dump-")
+    with open(os.path.join(root, "project_languages.csv"), "w") as file:
+        file.write('1,"c",5,\\N\n2,"d",x,\\N\n')
+    with open(os.path.join(root, "posts.xml"), "w") as file:
+        file.write('<posts>\n<row Id="1" Score="2" />\n<row Id="2" Score="x" />\n</posts>\n')
+    for table, parser in (("project_languages", "from_csv("), ("posts", "from_xml(")):
+        rows = read_dump_records(spark, root, table)
+        for test, records in (("problem is null", 1), ("problem = 'value'", 1)):
+            chosen = rows.where(test)
+            assert chosen.count() == records
+            assert chosen._jdf.queryExecution().optimizedPlan().toString().count(parser) == 1
