@@ -14,6 +14,8 @@ turned into nulls.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
+from operator import or_
 
 import numpy as np
 import pyarrow as pa
@@ -93,8 +95,7 @@ def with_problems(rows: DataFrame, schema: StructType, given, problem: Column) -
     """Cast each field's text, ``given(name)``, to its type; a text that doesn't fit is a problem of the record."""
     typed = rows.select("record", problem.alias("problem"), *(given(f.name).alias(f"{f.name}_text") for f in schema)).select(
         "record", "problem", *(F.col(f"{f.name}_text").try_cast(f.dataType).alias(f.name) for f in schema),
-        F.exists(F.array(*(F.col(f"{f.name}_text").isNotNull() & F.col(f"{f.name}_text").try_cast(f.dataType).isNull() for f in schema)),
-                 lambda x: x).alias("unfit"))
+        reduce(or_, (F.col(f"{f.name}_text").isNotNull() & F.col(f"{f.name}_text").try_cast(f.dataType).isNull() for f in schema)).alias("unfit"))
     problem = F.coalesce("problem", F.when(F.col("unfit"), "value"))
     return typed.select(*schema.names, problem.alias("problem"), F.when(problem.isNotNull(), F.col("record")).alias("record"))
 

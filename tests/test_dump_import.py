@@ -74,3 +74,14 @@ def test_a_filter_on_parsed_records_parses_each_only_once(spark):
             chosen = rows.where(test)
             assert chosen.count() == records
             assert chosen._jdf.queryExecution().optimizedPlan().toString().count(parser) == 1
+
+
+def test_values_that_do_not_fit_are_found_in_compiled_code(spark):
+    # Made-up records: a wrong number, a wrong date, both, and none.
+    root = tempfile.mkdtemp(prefix="dump-")
+    with open(os.path.join(root, "project_languages.csv"), "w") as file:
+        file.write('1,"c",x,\\N\n2,"c",5,never\n3,"c",x,never\n4,"c",5,2015-01-02 03:04:05\n')
+    rows = read_dump_records(spark, root, "project_languages").orderBy("project_id")
+    assert [r.problem for r in rows.collect()] == ["value", "value", "value", None]
+    # Spark compiles no expression that holds a lambda function.
+    assert "lambdafunction" not in rows._jdf.queryExecution().optimizedPlan().toString()
